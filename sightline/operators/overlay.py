@@ -112,23 +112,24 @@ def _breakpoints(edges: DataFrame, keys: list[str], cell: float) -> DataFrame:
                        F.least("y1", "y2").alias("ymin"), F.greatest("y1", "y2").alias("ymax"))
     cells = (box.withColumn("cx", F.explode(F.sequence(F.floor(F.col("xmin") / cell), F.floor(F.col("xmax") / cell))))
              .withColumn("cy", F.explode(F.sequence(F.floor(F.col("ymin") / cell), F.floor(F.col("ymax") / cell)))))
-    a = cells.alias("a")
-    b = cells.alias("b")
-    on = [F.col(f"a.{k}").eqNullSafe(F.col(f"b.{k}")) for k in keys] + [
-        F.col("a.cx") == F.col("b.cx"), F.col("a.cy") == F.col("b.cy")]
+    cols = [*keys, "x1", "y1", "x2", "y2", "xmin", "xmax", "ymin", "ymax", "cx", "cy"]
+    a = cells.select(*[F.col(c).alias("a_" + c) for c in cols])
+    b = cells.select(*[F.col(c).alias("b_" + c) for c in cols])
+    on = [F.col(f"a_{k}").eqNullSafe(F.col(f"b_{k}")) for k in keys] + [
+        F.col("a_cx") == F.col("b_cx"), F.col("a_cy") == F.col("b_cy")]
     pairs = a.join(b, on).where(
-        (F.col("a.xmin") < F.col("b.xmax")) & (F.col("b.xmin") < F.col("a.xmax"))
-        & (F.struct("a.x1", "a.y1", "a.x2", "a.y2") < F.struct("b.x1", "b.y1", "b.x2", "b.y2")))
+        (F.col("a_xmin") < F.col("b_xmax")) & (F.col("b_xmin") < F.col("a_xmax"))
+        & (F.struct("a_x1", "a_y1", "a_x2", "a_y2") < F.struct("b_x1", "b_y1", "b_x2", "b_y2")))
     # keep each pair only in the cell of the lower-left corner of its box overlap
-    owner = ((F.floor(F.greatest("a.xmin", "b.xmin") / cell) == F.col("a.cx"))
-             & (F.floor(F.greatest("a.ymin", "b.ymin") / cell) == F.col("a.cy")))
-    dx1, dy1 = F.col("a.x2") - F.col("a.x1"), F.col("a.y2") - F.col("a.y1")
-    dx2, dy2 = F.col("b.x2") - F.col("b.x1"), F.col("b.y2") - F.col("b.y1")
+    owner = ((F.floor(F.greatest("a_xmin", "b_xmin") / cell) == F.col("a_cx"))
+             & (F.floor(F.greatest("a_ymin", "b_ymin") / cell) == F.col("a_cy")))
+    dx1, dy1 = F.col("a_x2") - F.col("a_x1"), F.col("a_y2") - F.col("a_y1")
+    dx2, dy2 = F.col("b_x2") - F.col("b_x1"), F.col("b_y2") - F.col("b_y1")
     den = dx1 * dy2 - dy1 * dx2
-    t = ((F.col("b.x1") - F.col("a.x1")) * dy2 - (F.col("b.y1") - F.col("a.y1")) * dx2) / den
-    u = ((F.col("b.x1") - F.col("a.x1")) * dy1 - (F.col("b.y1") - F.col("a.y1")) * dx1) / den
+    t = ((F.col("b_x1") - F.col("a_x1")) * dy2 - (F.col("b_y1") - F.col("a_y1")) * dx2) / den
+    u = ((F.col("b_x1") - F.col("a_x1")) * dy1 - (F.col("b_y1") - F.col("a_y1")) * dx1) / den
     cross = pairs.where(owner & (den != 0) & (t > 0) & (t < 1) & (u > 0) & (u < 1)).select(
-        *[F.col(f"a.{k}").alias(k) for k in keys], (F.col("a.x1") + t * dx1).alias("x"))
+        *[F.col(f"a_{k}").alias(k) for k in keys], (F.col("a_x1") + t * dx1).alias("x"))
     return verts.unionByName(cross).distinct()
 
 
@@ -161,12 +162,14 @@ def covered_areas(edges: DataFrame, keys: list[str], measures: dict[str, Column]
              .select(*keys, "strip", F.col("x").alias("xl"), "xr"))
     es = (e.withColumn("emin", F.least("x1", "x2")).withColumn("emax", F.greatest("x1", "x2"))
           .withColumn("strip", F.explode(F.sequence(F.floor(F.col("emin") / strip), F.floor(F.col("emax") / strip)))))
-    on = [es[k].eqNullSafe(slabs[k]) for k in keys] + [es["strip"] == slabs["strip"]]
-    spanned = es.join(slabs, on).where((slabs["xl"] >= es["emin"]) & (slabs["xr"] <= es["emax"])).select(
-        *[slabs[k] for k in keys], slabs["xl"], slabs["xr"], es["tag"],
-        (es["y1"] + ((slabs["xl"] + slabs["xr"]) / 2 - es["x1"]) * (es["y2"] - es["y1"]) / (es["x2"] - es["x1"]))
-        .alias("ym"),
-        F.when(es["x2"] > es["x1"], F.lit(1)).otherwise(F.lit(-1)).alias("d"))
+    # rename the slab side so the self-join on the group keys is unambiguous
+    sl = slabs.select(*[F.col(k).alias("_s_" + k) for k in keys], F.col("strip").alias("_s_strip"), "xl", "xr")
+    on = [F.col(k).eqNullSafe(F.col("_s_" + k)) for k in keys] + [F.col("strip") == F.col("_s_strip")]
+    spanned = es.join(sl, on).where((F.col("xl") >= F.col("emin")) & (F.col("xr") <= F.col("emax"))).select(
+        *keys, "xl", "xr", "tag",
+        (F.col("y1") + ((F.col("xl") + F.col("xr")) / 2 - F.col("x1")) * (F.col("y2") - F.col("y1"))
+         / (F.col("x2") - F.col("x1"))).alias("ym"),
+        F.when(F.col("x2") > F.col("x1"), F.lit(1)).otherwise(F.lit(-1)).alias("d"))
     ws = Window.partitionBy(*keys, "xl").orderBy("ym", "tag", "d").rowsBetween(Window.unboundedPreceding, 0)
     wn = Window.partitionBy(*keys, "xl").orderBy("ym", "tag", "d")
     layered = spanned
