@@ -34,7 +34,7 @@ def visits_extract(spark: SparkSession, root: str, out: str | None = None) -> Da
     """Visits snapshot, partitioned by species group and year."""
     path = _out(spark, out, "visits_extract")
     write_snapshot(extracts.visits_extract(_t(spark, root)), path, ["species_group", "year"])
-    return read_snapshot(spark, path)
+    return read_snapshot(spark, path).select(*extracts.VISITS_COLUMNS)
 
 
 def counts_extract(spark: SparkSession, root: str, out: str | None = None,

@@ -18,6 +18,12 @@ from sightline.functions.expressions import full_name, is_main_site, one_line
 from sightline.plans import base
 from sightline.sources.tables import SourceTables
 
+VISITS_COLUMNS = [
+    "visit_id", "species_group", "scheme", "protocol", "location", "sublocation", "year", "date",
+    "day_of_year", "visit_status", "validation_status", "for_targets", "for_analysis",
+    "lead_observer", "notes",
+]
+
 COUNTS_COLUMNS = [
     "sample_id", "observation_id", "visit_id", "species_group", "scheme", "protocol", "location",
     "sublocation", "year", "date", "not_counted", "species_id", "common_name", "scientific_name",
@@ -136,8 +142,9 @@ def plant_validation_extract(t: SourceTables) -> DataFrame:
         "observation_id", "visit_id", "scheme", "date", "species_id",
         codes.visit_validation_label(F.col("visit_vs")).alias("visit_validation"),
         codes.observation_validation_label(F.col("validation_status")).alias("observation_validation"),
-        ~(F.coalesce(F.col("visit_vs") == codes.REJECTED_VISIT, F.lit(False))
-          | F.coalesce(F.col("validation_status") == codes.REJECTED_OBSERVATION, F.lit(False))).alias("usable"),
+        (~(F.coalesce(F.col("visit_vs") == codes.REJECTED_VISIT, F.lit(False))
+           | F.coalesce(F.col("validation_status") == codes.REJECTED_OBSERVATION, F.lit(False)))
+         ).alias("usable"),
         F.when(own, F.col("x")).when(smp, F.col("sx")).when(site, F.col("cx")).alias("x"),
         F.when(own, F.col("y")).when(smp, F.col("sy")).when(site, F.col("cy")).alias("y"),
         F.when(own, F.lit("observation")).when(smp, F.lit("sample")).when(site, F.lit("site"))
