@@ -18,6 +18,8 @@ how the outline was written.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -39,6 +41,41 @@ LINE_KINDS = ("LINESTRING", "MULTILINESTRING")
 POINT_KINDS = ("POINT", "MULTIPOINT")
 
 
+def let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` as a lambda variable.
+
+    Expressions that use one sub-result several times would otherwise repeat
+    its whole expression tree at every use; binding it keeps plans small and
+    evaluates it once per row.
+    """
+    return F.aggregate(F.array(F.lit(0)), value, lambda acc, _: acc, body)
+
+
+def bound(fn):
+    """Decorator: bind the Column arguments of a geometry function once.
+
+    The functions use their inputs many times; when an input is itself a
+    large expression (a parse, an edge list) the optimizer would otherwise
+    copy it into every use, and plans grow with the product of the nesting.
+    """
+    @functools.wraps(fn)
+    def wrapper(*args, **kwargs):
+        at = [i for i, a in enumerate(args) if isinstance(a, Column)]
+        if not at:
+            return fn(*args, **kwargs)
+        packed = F.struct(*[args[i].alias(f"a{i}") for i in at])
+
+        def body(s):
+            new = list(args)
+            for i in at:
+                new[i] = s[f"a{i}"]
+            return fn(*new, **kwargs)
+
+        return let(packed, body)
+
+    return wrapper
+
+
 def _no_ints() -> Column:
     return F.array().cast("array<int>")
 
@@ -88,6 +125,7 @@ def _strip_parens(s: Column) -> Column:
     return F.regexp_replace(s, r"^\(+|\)+$", "")
 
 
+@bound
 def parse_wkt(wkt: Column) -> Column:
     """Geometry struct from WKT text; NULL when missing or unparsable."""
     kind, body = _kind_and_body(wkt)
@@ -148,6 +186,7 @@ def _ring_signed_area(ring: Column) -> Column:
     ) / 2.0
 
 
+@bound
 def edges(g: Column) -> Column:
     """Edges as ``array<struct<p, r, s, x1, y1, x2, y2>>``.
 
@@ -170,6 +209,7 @@ def edges(g: Column) -> Column:
         g["parts"], lambda part, pi: F.flatten(F.transform(part, lambda ring, ri: ring_edges(ring, ri, pi)))))
 
 
+@bound
 def bbox(g: Column) -> Column:
     """``struct<xmin, ymin, xmax, ymax>`` of a geometry."""
     v = vertices(g)
@@ -183,6 +223,7 @@ def bbox(g: Column) -> Column:
 # measures
 # --------------------------------------------------------------------------
 
+@bound
 def area(g: Column) -> Column:
     """Polygon area with holes subtracted; 0 for points and lines."""
     per_part = F.transform(g["parts"], lambda part: F.aggregate(
@@ -196,60 +237,64 @@ def _edge_length(e: Column) -> Column:
     return F.sqrt((e["x2"] - e["x1"]) * (e["x2"] - e["x1"]) + (e["y2"] - e["y1"]) * (e["y2"] - e["y1"]))
 
 
+@bound
 def length(g: Column) -> Column:
     """Line length, or polygon perimeter over all rings; 0 for points."""
     return F.when(is_point(g), F.lit(0.0)).otherwise(
         F.aggregate(edges(g), F.lit(0.0), lambda acc, e: acc + _edge_length(e)))
 
 
+def _sum3(items: Column, names: tuple[str, str, str]) -> Column:
+    zero = F.struct(*[F.lit(0.0).alias(n) for n in names])
+    return F.aggregate(items, zero, lambda acc, t: F.struct(*[(acc[n] + t[n]).alias(n) for n in names]))
+
+
+@bound
 def centroid(g: Column) -> Column:
     """``struct<x, y>``: area centroid of polygons, length-weighted centroid of
     lines, the point (or mean of points) for points."""
-    o = vertices(g)[0]
-    ox, oy = o["x"], o["y"]
-
-    def ring_terms(ring, ri):
-        idx = F.when(F.size(ring) >= 2, F.sequence(F.lit(0), F.size(ring) - 2)).otherwise(_no_ints())
-
-        def term(i):
-            x0, y0 = ring[i]["x"] - ox, ring[i]["y"] - oy
-            x1, y1 = ring[i + 1]["x"] - ox, ring[i + 1]["y"] - oy
-            c = x0 * y1 - x1 * y0
-            return F.struct((c / 2.0).alias("a"), ((x0 + x1) * c / 6.0).alias("mx"),
-                            ((y0 + y1) * c / 6.0).alias("my"))
-
-        sums = F.aggregate(F.transform(idx, term),
-                           F.struct(F.lit(0.0).alias("a"), F.lit(0.0).alias("mx"), F.lit(0.0).alias("my")),
-                           lambda acc, t: F.struct((acc["a"] + t["a"]).alias("a"),
-                                                   (acc["mx"] + t["mx"]).alias("mx"),
-                                                   (acc["my"] + t["my"]).alias("my")))
-        sign = F.when(sums["a"] < 0, F.lit(-1.0)).otherwise(F.lit(1.0)) * \
-            F.when(ri == 0, F.lit(1.0)).otherwise(F.lit(-1.0))
-        return F.struct((sums["a"] * sign).alias("a"), (sums["mx"] * sign).alias("mx"),
-                        (sums["my"] * sign).alias("my"))
-
-    terms = F.flatten(F.transform(g["parts"], lambda part: F.transform(part, lambda ring, ri: ring_terms(ring, ri))))
-    poly = F.aggregate(terms, F.struct(F.lit(0.0).alias("a"), F.lit(0.0).alias("mx"), F.lit(0.0).alias("my")),
-                       lambda acc, t: F.struct((acc["a"] + t["a"]).alias("a"), (acc["mx"] + t["mx"]).alias("mx"),
-                                               (acc["my"] + t["my"]).alias("my")))
-    es = edges(g)
-    line = F.aggregate(
-        es, F.struct(F.lit(0.0).alias("l"), F.lit(0.0).alias("mx"), F.lit(0.0).alias("my")),
-        lambda acc, e: F.struct(
-            (acc["l"] + _edge_length(e)).alias("l"),
-            (acc["mx"] + _edge_length(e) * ((e["x1"] + e["x2"]) / 2.0 - ox)).alias("mx"),
-            (acc["my"] + _edge_length(e) * ((e["y1"] + e["y2"]) / 2.0 - oy)).alias("my")))
-    v = vertices(g)
-    n = F.size(v)
-    pts = F.aggregate(v, F.struct(F.lit(0.0).alias("x"), F.lit(0.0).alias("y")),
-                      lambda acc, p: F.struct((acc["x"] + p["x"] - ox).alias("x"), (acc["y"] + p["y"] - oy).alias("y")))
-    cx = (F.when(is_polygon(g) & (poly["a"] != 0), ox + poly["mx"] / poly["a"])
-          .when(is_line(g) & (line["l"] > 0), ox + line["mx"] / line["l"])
-          .when(n > 0, ox + pts["x"] / n))
-    cy = (F.when(is_polygon(g) & (poly["a"] != 0), oy + poly["my"] / poly["a"])
-          .when(is_line(g) & (line["l"] > 0), oy + line["my"] / line["l"])
-          .when(n > 0, oy + pts["y"] / n))
-    return F.when(g.isNotNull(), F.struct(cx.alias("x"), cy.alias("y")))
+    def with_origin(o):
+        ox, oy = o["x"], o["y"]
+
+        def ring_terms(ring, ri):
+            idx = F.when(F.size(ring) >= 2, F.sequence(F.lit(0), F.size(ring) - 2)).otherwise(_no_ints())
+
+            def term(i):
+                x0, y0 = ring[i]["x"] - ox, ring[i]["y"] - oy
+                x1, y1 = ring[i + 1]["x"] - ox, ring[i + 1]["y"] - oy
+                return let(x0 * y1 - x1 * y0, lambda c: F.struct(
+                    (c / 2.0).alias("a"), ((x0 + x1) * c / 6.0).alias("mx"), ((y0 + y1) * c / 6.0).alias("my")))
+
+            def oriented(sums):
+                sign = (F.when(sums["a"] < 0, F.lit(-1.0)).otherwise(F.lit(1.0))
+                        * F.when(ri == 0, F.lit(1.0)).otherwise(F.lit(-1.0)))
+                return F.struct((sums["a"] * sign).alias("a"), (sums["mx"] * sign).alias("mx"),
+                                (sums["my"] * sign).alias("my"))
+
+            return let(_sum3(F.transform(idx, term), ("a", "mx", "my")), oriented)
+
+        terms = F.flatten(F.transform(g["parts"], lambda part: F.transform(part, ring_terms)))
+        poly = _sum3(terms, ("a", "mx", "my"))
+
+        def edge_term(e):
+            return let(_edge_length(e), lambda ln: F.struct(
+                ln.alias("l"), (ln * ((e["x1"] + e["x2"]) / 2.0 - ox)).alias("mx"),
+                (ln * ((e["y1"] + e["y2"]) / 2.0 - oy)).alias("my")))
+
+        line = _sum3(F.transform(edges(g), edge_term), ("l", "mx", "my"))
+        v = vertices(g)
+        pts = F.struct(F.size(v).cast("double").alias("n"),
+                       F.aggregate(v, F.lit(0.0), lambda acc, p: acc + p["x"] - ox).alias("sx"),
+                       F.aggregate(v, F.lit(0.0), lambda acc, p: acc + p["y"] - oy).alias("sy"))
+        return let(F.struct(poly.alias("poly"), line.alias("line"), pts.alias("pts")), lambda m: F.struct(
+            (F.when(is_polygon(g) & (m["poly"]["a"] != 0), ox + m["poly"]["mx"] / m["poly"]["a"])
+             .when(is_line(g) & (m["line"]["l"] > 0), ox + m["line"]["mx"] / m["line"]["l"])
+             .when(m["pts"]["n"] > 0, ox + m["pts"]["sx"] / m["pts"]["n"])).alias("x"),
+            (F.when(is_polygon(g) & (m["poly"]["a"] != 0), oy + m["poly"]["my"] / m["poly"]["a"])
+             .when(is_line(g) & (m["line"]["l"] > 0), oy + m["line"]["my"] / m["line"]["l"])
+             .when(m["pts"]["n"] > 0, oy + m["pts"]["sy"] / m["pts"]["n"])).alias("y")))
+
+    return F.when(g.isNotNull(), let(vertices(g)[0], with_origin))
 
 
 # --------------------------------------------------------------------------
@@ -278,6 +323,7 @@ def _ray_crosses(px: Column, py: Column, e: Column) -> Column:
             & (px < e["x1"] + (py - e["y1"]) * (e["x2"] - e["x1"]) / (e["y2"] - e["y1"])))
 
 
+@bound
 def point_in_polygon(px: Column, py: Column, poly_edges: Column, poly_parts: Column) -> Column:
     """True when the point lies inside or on the boundary of a polygon
     (even-odd rule per part, so holes are outside)."""
@@ -311,6 +357,7 @@ def edges_cross_properly(a: Column, b: Column) -> Column:
     return (o1 * o2 < 0) & (o3 * o4 < 0)
 
 
+@bound
 def intersects(ga: Column, ea: Column, gb: Column, eb: Column) -> Column:
     """Geometries ``ga`` and ``gb`` (with their edge arrays) share a point."""
     va, vb = vertices(ga), vertices(gb)
@@ -333,6 +380,7 @@ def point_edge_distance(px: Column, py: Column, e: Column) -> Column:
     return F.sqrt((px - qx) * (px - qx) + (py - qy) * (py - qy))
 
 
+@bound
 def point_distance(px: Column, py: Column, g: Column, ge: Column) -> Column:
     """Planar distance from a point to a geometry; 0 inside a polygon."""
     to_edges = F.array_min(F.transform(ge, lambda e: point_edge_distance(px, py, e)))
@@ -343,6 +391,7 @@ def point_distance(px: Column, py: Column, g: Column, ge: Column) -> Column:
             .otherwise(outside))
 
 
+@bound
 def distance(ga: Column, ea: Column, gb: Column, eb: Column) -> Column:
     """Minimum planar distance between two geometries; 0 when they meet."""
     a_to_b = F.array_min(F.transform(vertices(ga), lambda v: point_distance(v["x"], v["y"], gb, eb)))
@@ -350,6 +399,7 @@ def distance(ga: Column, ea: Column, gb: Column, eb: Column) -> Column:
     return F.when(intersects(ga, ea, gb, eb), F.lit(0.0)).otherwise(F.least(a_to_b, b_to_a))
 
 
+@bound
 def self_crossing(g: Column, ge: Column) -> Column:
     """A polygon ring has fewer than four positions, or two non-adjacent edges
     of one ring cross or touch."""
@@ -392,6 +442,7 @@ def _lower_integral(a: Column, b: Column, ox: Column, oy: Column) -> Column:
             .otherwise(split))
 
 
+@bound
 def overlap_area(ea: Column, eb: Column) -> Column:
     """Area shared by two polygons given their oriented edge arrays.
 
@@ -413,6 +464,7 @@ def overlap_area(ea: Column, eb: Column) -> Column:
                                           sigma(a) * sigma(b) * _lower_integral(a, b, ox, oy)).otherwise(F.lit(0.0))))
 
 
+@bound
 def length_inside(line_edges: Column, poly_edges: Column, poly_parts: Column) -> Column:
     """Length of a line lying inside (or on) a polygon."""
     def seg_inside(s):
@@ -438,6 +490,7 @@ def length_inside(line_edges: Column, poly_edges: Column, poly_parts: Column) ->
     return F.aggregate(line_edges, F.lit(0.0), lambda acc, s: acc + seg_inside(s))
 
 
+@bound
 def to_wkt(g: Column, digits: int = 1) -> Column:
     """WKT text of a geometry struct (coordinates rounded to ``digits``)."""
     fmt = lambda v: F.format_number(v, digits)

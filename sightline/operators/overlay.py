@@ -142,7 +142,10 @@ def covered_areas(edges: DataFrame, keys: list[str], measures: dict[str, Column]
     winding columns ``w0 .. w{n_tags-1}``, e.g. ``{"area": F.col("w0") > 0}``.
     ``clip`` (``keys + (cx0, cx1)``) restricts each group to an x-range.
     """
-    e = edges.where(F.col("x1") != F.col("x2"))
+    # the edge table feeds the crossings, the breakpoints and the slabs;
+    # storing it once in the checkpoint folder keeps each of them from
+    # recomputing the geometry that produced it and keeps plans short
+    e = edges.where(F.col("x1") != F.col("x2")).checkpoint()
     bp = _breakpoints(e, keys, cell)
     if clip is not None:
         bp = (bp.join(clip, keys).where(F.col("x").between(F.col("cx0"), F.col("cx1"))).select(*keys, "x")
