@@ -14,13 +14,14 @@ import re as _re
 def reference_sql() -> dict[str, str]:
     """Reference SQL (DuckDB dialect, tables as views by name) stating what a
     query returns, keyed by query name; the ``.sql`` files sit beside the
-    job modules in this folder.
+    modules that build each query.
 
     A file may use another query's result as a subquery by writing
     ``@name``; the text of ``name.sql`` is put in its place.  Files whose
     name starts with ``_`` are shared building blocks, not queries.
     """
-    raw = {p.stem: p.read_text() for p in sorted(_Path(__file__).parent.glob("*.sql"))}
+    package = _Path(__file__).resolve().parents[1]
+    raw = {p.stem: p.read_text() for p in sorted(package.rglob("*.sql"))}
 
     def expand(text: str, depth: int = 0) -> str:
         if depth > 5:

@@ -34,14 +34,23 @@ def status_class(status: F.Column) -> F.Column:
             .otherwise(F.lit("unassessed")))
 
 
-def typed_sightings(sightings: DataFrame, schemes: DataFrame) -> DataFrame:
+def typed_sightings(sightings: DataFrame, schemes: DataFrame, distinct: bool = True,
+                    keep_raw: bool = False) -> DataFrame:
     """Distinct delivered rows converted to the harmonised types, including
-    rows that lack a position or date (``problem`` names what is missing)."""
+    rows that lack a position or date (``problem`` names what is missing).
+
+    ``distinct=False`` skips the collapse of exact repeats (a stream drops
+    them with its own state); ``keep_raw`` adds the delivered text as the
+    struct ``raw``, for quarantine tables.
+    """
     by_name = schemes.groupBy(F.lower(F.col("name")).alias("_scheme_key")).agg(
         F.min("scheme_id").alias("scheme_id"))
-    rows = sightings.distinct().withColumn("_scheme_key", F.lower(F.trim(F.col("scheme"))))
+    rows = sightings.distinct() if distinct else sightings
+    if keep_raw:
+        rows = rows.withColumn("raw", F.struct(*[F.col(c) for c in sightings.columns]))
+    rows = rows.withColumn("_scheme_key", F.lower(F.trim(F.col("scheme"))))
     rows = rows.join(F.broadcast(by_name), "_scheme_key", "left")
-    typed = rows.select(
+    typed = rows.select(*(["raw"] if keep_raw else []),
         "record_id", "scheme_id", F.trim(F.col("common_name")).alias("common_name"),
         F.trim(F.col("scientific_name")).alias("scientific_name"), parse_date_text(F.col("date_text")).alias("date"),
         parse_decimal(F.col("x_text")).alias("x"), parse_decimal(F.col("y_text")).alias("y"),

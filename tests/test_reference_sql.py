@@ -11,7 +11,8 @@ from sightline.plans import reference_sql
 
 from compare import differences, duck
 
-SQL = reference_sql()
+# queries run by a library job of the same name; stream runs are checked apart
+SQL = {name: sql for name, sql in reference_sql().items() if hasattr(jobs, name)}
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
