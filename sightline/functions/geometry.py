@@ -230,7 +230,8 @@ def area(g: Column) -> Column:
         F.transform(part, lambda ring, ri: F.when(ri == 0, F.abs(_ring_signed_area(ring)))
                     .otherwise(-F.abs(_ring_signed_area(ring)))),
         F.lit(0.0), lambda acc, a: acc + a))
-    return F.when(is_polygon(g), F.aggregate(per_part, F.lit(0.0), lambda acc, a: acc + a)).otherwise(F.lit(0.0))
+    return (F.when(g.isNull(), F.lit(None).cast("double"))
+            .when(is_polygon(g), F.aggregate(per_part, F.lit(0.0), lambda acc, a: acc + a)).otherwise(F.lit(0.0)))
 
 
 def _edge_length(e: Column) -> Column:
@@ -473,8 +474,8 @@ def length_inside(line_edges: Column, poly_edges: Column, poly_parts: Column) ->
         def cut(e):
             ex, ey = e["x2"] - e["x1"], e["y2"] - e["y1"]
             den = dx * ey - dy * ex
-            t = ((e["x1"] - s["x1"]) * ey - (e["y1"] - s["y1"]) * ex) / den
-            u = ((e["x1"] - s["x1"]) * dy - (e["y1"] - s["y1"]) * dx) / den
+            t = F.try_divide((e["x1"] - s["x1"]) * ey - (e["y1"] - s["y1"]) * ex, den)
+            u = F.try_divide((e["x1"] - s["x1"]) * dy - (e["y1"] - s["y1"]) * dx, den)
             return F.when((den != 0) & (t > 0) & (t < 1) & (u >= 0) & (u <= 1), t)
 
         ts = F.array_sort(F.array_distinct(F.concat(

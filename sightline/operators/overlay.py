@@ -126,8 +126,9 @@ def _breakpoints(edges: DataFrame, keys: list[str], cell: float) -> DataFrame:
     dx1, dy1 = F.col("a_x2") - F.col("a_x1"), F.col("a_y2") - F.col("a_y1")
     dx2, dy2 = F.col("b_x2") - F.col("b_x1"), F.col("b_y2") - F.col("b_y1")
     den = dx1 * dy2 - dy1 * dx2
-    t = ((F.col("b_x1") - F.col("a_x1")) * dy2 - (F.col("b_y1") - F.col("a_y1")) * dx2) / den
-    u = ((F.col("b_x1") - F.col("a_x1")) * dy1 - (F.col("b_y1") - F.col("a_y1")) * dx1) / den
+    # parallel edges have den 0; try_divide keeps the filter safe in any order
+    t = F.try_divide((F.col("b_x1") - F.col("a_x1")) * dy2 - (F.col("b_y1") - F.col("a_y1")) * dx2, den)
+    u = F.try_divide((F.col("b_x1") - F.col("a_x1")) * dy1 - (F.col("b_y1") - F.col("a_y1")) * dx1, den)
     cross = pairs.where(owner & (den != 0) & (t > 0) & (t < 1) & (u > 0) & (u < 1)).select(
         *[F.col(f"a_{k}").alias(k) for k in keys], (F.col("a_x1") + t * dx1).alias("x"))
     return verts.unionByName(cross).distinct()
