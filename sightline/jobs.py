@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sightline.plans import deliveries, extracts, reports, sites, volunteers
+from sightline.plans import deliveries, extracts, metadata, reports, sites, volunteers
 from sightline.plans import storage
 from sightline.session import work_folder
 from sightline.sources.sinks import (delimited_lines, header_line, read_snapshot, write_layer,
@@ -414,3 +414,13 @@ def incremental_counts_refresh(spark: SparkSession, root: str, out: str | None =
     then all) and return the stored table."""
     return storage.incremental_counts_refresh(_t(spark, root), _out(spark, out, "incremental_counts_refresh"),
                                               first_cutoff)
+
+
+# --- scheme metadata ----------------------------------------------------------
+
+def counting_periods(spark, root, year: int = 2024, gap_days: int = 30):
+    return metadata.counting_periods(_t(spark, root), year, gap_days)
+
+
+def scheme_characteristics(spark, root):
+    return metadata.scheme_characteristics(_t(spark, root))
