@@ -424,3 +424,7 @@ def counting_periods(spark, root, year: int = 2024, gap_days: int = 30):
 
 def scheme_characteristics(spark, root):
     return metadata.scheme_characteristics(_t(spark, root))
+
+
+def reassign_visits(spark, root):
+    return sites.reassign_visits(_t(spark, root))

@@ -339,3 +339,44 @@ def visit_index(t: SourceTables) -> DataFrame:
     return v.select("visit_id", "main_site_id", F.col("year").cast("int").alias("year"),
                     average_rank(F.col("start_date"), "scheme_id", "protocol", "main_site_id", "year")
                     .alias("visit_index"))
+
+
+def reassign_visits(t: SourceTables, redrawn: DataFrame | None = None) -> DataFrame:
+    """Refile visits after sites are redrawn.
+
+    ``redrawn`` is the new site layer (``site_id``, ``scheme_id``,
+    ``geom_wkt``); by default the current main sites, which checks every
+    visit against the outlines it is filed under.  Each located sample goes
+    to the nearest redrawn site of the visit's scheme (distance 0 inside a
+    polygon, ties to the lowest id).  A sample is ``kept`` when that site is
+    the visit's main site, else ``moved``; unlocated samples stay.  A visit
+    whose samples all move to one site is ``renamed`` to it; one whose
+    samples partly move is ``split``, the moved samples forming a new visit
+    per new site (``new_visit_ref`` = visit id, underscore, site id).
+    """
+    if redrawn is None:
+        redrawn = t.sites.where(is_main_site(F.col("parent_id"))).select("site_id", "scheme_id", "geom_wkt")
+    feats = base.add_shape_columns(redrawn.withColumn("g", G.parse_wkt(F.col("geom_wkt")))).where(
+        F.col("g").isNotNull()).select(F.col("site_id").alias("new_site_id"), "scheme_id", "g", "e", *spatial.BOX)
+    v = base.visits_filed(t, ["visit_id", "scheme_id", "site_id", "start_date"]).select(
+        "visit_id", "scheme_id", "main_site_id")
+    s = t.samples.select("sample_id", "visit_id", "x", "y").join(v, "visit_id")
+    located = s.where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    near = spatial.nearest_feature(located.select("sample_id", "x", "y", "scheme_id"), feats, "sample_id",
+                                   "new_site_id", keys=("scheme_id",))
+    rows = s.join(near, "sample_id", "left").withColumn(
+        "new_site_id", F.coalesce(F.col("new_site_id"), F.col("main_site_id")))
+    moved = ~F.col("new_site_id").eqNullSafe(F.col("main_site_id"))
+    rows = rows.withColumn("sample_status", F.when(moved, F.lit("moved")).otherwise(F.lit("kept")))
+    per_visit = rows.groupBy("visit_id").agg(
+        F.count(F.lit(1)).alias("n_samples"), F.count_if(F.col("sample_status") == "moved").alias("n_moved"),
+        F.count_distinct(F.when(F.col("sample_status") == "moved", F.col("new_site_id"))).alias("n_targets"))
+    action = (F.when(F.col("n_moved") == 0, F.lit("unchanged"))
+              .when((F.col("n_moved") == F.col("n_samples")) & (F.col("n_targets") == 1), F.lit("renamed"))
+              .otherwise(F.lit("split")))
+    out = rows.join(per_visit.select("visit_id", action.alias("visit_action")), "visit_id")
+    ref = (F.when((F.col("visit_action") == "split") & (F.col("sample_status") == "moved"),
+                  F.concat_ws("_", F.col("visit_id").cast("string"), F.col("new_site_id").cast("string")))
+           .otherwise(F.col("visit_id").cast("string")))
+    return out.select("sample_id", "visit_id", F.col("main_site_id").alias("old_site_id"), "new_site_id",
+                      "distance_m", "sample_status", "visit_action", ref.alias("new_visit_ref"))
