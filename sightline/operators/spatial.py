@@ -20,7 +20,7 @@ each round's input is checkpointed to keep lineage short.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sightline.functions import geometry as G
@@ -101,9 +101,28 @@ def features_meeting(features: DataFrame, zones: DataFrame, id_col: str, cell: f
         id_col, F.col("r_zone_id").alias("zone_id"), F.col("r_zone").alias("zone"), "distance_m")
 
 
+def _pruned(pairs: DataFrame, point_id: str) -> DataFrame:
+    """Drop candidates that cannot be nearest before the exact distance runs.
+
+    The distance to a candidate's bounding box is a lower bound of its true
+    distance; the distance to its first vertex, a point of the shape, is an
+    upper bound.  A candidate whose lower bound exceeds the smallest upper
+    bound of the point's candidates is never the nearest, so only a few
+    candidates per point reach the costly edge-by-edge distance.
+    """
+    x, y = F.col("x"), F.col("y")
+    dx = F.greatest(F.col("r_xmin") - x, F.lit(0.0), x - F.col("r_xmax"))
+    dy = F.greatest(F.col("r_ymin") - y, F.lit(0.0), y - F.col("r_ymax"))
+    first = F.col("r_g")["parts"][0][0][0]
+    ub = F.sqrt((first["x"] - x) * (first["x"] - x) + (first["y"] - y) * (first["y"] - y))
+    w = Window.partitionBy(point_id)
+    return (pairs.withColumn("_lb", F.sqrt(dx * dx + dy * dy)).withColumn("_ub", F.min(ub).over(w))
+            .where(F.col("_lb") <= F.col("_ub")).drop("_lb", "_ub"))
+
+
 def nearest_feature(points: DataFrame, features: DataFrame, point_id: str, feature_id: str,
                     keys: tuple[str, ...] = (), start_radius: float = 500.0,
-                    growth: float = 4.0, checkpoint: bool = True) -> DataFrame:
+                    growth: float = 8.0, checkpoint: bool = True) -> DataFrame:
     """Nearest feature of each point, searched in rounds of growing radius.
 
     ``points``: ``point_id``, ``x``, ``y`` and the equality ``keys``.
@@ -116,6 +135,13 @@ def nearest_feature(points: DataFrame, features: DataFrame, point_id: str, featu
     feats = features.select(feature_id, "g", "e", *BOX, *keys)
     pts = point_box(points.select(point_id, "x", "y", *keys).where(
         F.col("x").isNotNull() & F.col("y").isNotNull()))
+    if keys:
+        # points whose keys no feature carries can never find one
+        pts = pts.join(feats.select(*keys).distinct(), list(keys), "left_semi")
+    if checkpoint:
+        # every round reads both tables again; store the parsed features and
+        # the points once instead of recomputing them per round
+        feats, pts = feats.checkpoint(), pts.checkpoint()
     # the search ends once the radius spans the extent of both tables
     pb = pts.select(F.min("xmin").alias("a"), F.min("ymin").alias("b"), F.max("xmax").alias("c"),
                     F.max("ymax").alias("d")).first()
@@ -131,7 +157,7 @@ def nearest_feature(points: DataFrame, features: DataFrame, point_id: str, featu
     remaining = pts
     while True:
         last = radius >= span
-        pairs = candidate_pairs(remaining, feats, cell=max(radius, 1.0), pad=radius, keys=keys)
+        pairs = _pruned(candidate_pairs(remaining, feats, cell=max(radius, 1.0), pad=radius, keys=keys), point_id)
         d = G.point_distance(F.col("x"), F.col("y"), F.col("r_g"), F.col("r_e"))
         best = (pairs.select(point_id, F.struct(d.alias("d"), F.col("r_" + feature_id).alias("f")).alias("c"))
                 .groupBy(point_id).agg(F.min("c").alias("b"))
