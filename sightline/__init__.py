@@ -7,7 +7,7 @@ collected to the driver.
 
 Sub-packages:
 
-* ``sources``   -- table schemas, readers and writers (Parquet, CSV, JDBC, snapshots)
+* ``sources``   -- table schemas, readers and writers (Parquet, semicolon text, JDBC, snapshots)
 * ``functions`` -- Column expressions: code lists, text repair, dates, geometry
 * ``operators`` -- reusable DataFrame operators: ranking, merges, spatial joins
 * ``plans``     -- the jobs themselves: extracts, reports, volunteers, sites,
