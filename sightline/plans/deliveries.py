@@ -74,11 +74,16 @@ def quarantined_sightings(t: SourceTables) -> DataFrame:
 
 def dedupe_sightings(t: SourceTables, rows: DataFrame | None = None) -> DataFrame:
     """One row per record id: the largest count wins, then the latest delivery,
-    then the smallest (date, x, y, scientific name)."""
+    then the smallest (date, x, y, scientific name), then the smallest scheme
+    id and remaining text, so the choice never depends on input order."""
     h = rows if rows is not None else harmonise_sightings(t)
     order = [F.col("count").desc_nulls_last(), F.col("delivered").desc_nulls_last(),
              F.col("date").asc_nulls_last(), F.col("x").asc_nulls_last(), F.col("y").asc_nulls_last(),
-             F.col("scientific_name").asc_nulls_last()]
+             F.col("scientific_name").asc_nulls_last(),
+             # rows equal in all of the above differ elsewhere; settle them too
+             F.col("scheme_id").asc_nulls_last(), F.col("common_name").asc_nulls_last(),
+             F.col("abundance_code").asc_nulls_last(), F.col("observer").asc_nulls_last(),
+             F.col("status_class").asc_nulls_last()]
     w = Window.partitionBy("record_id").orderBy(*order)
     ranked = h.withColumn("_k", F.row_number().over(w)).withColumn(
         "n_copies", F.count(F.lit(1)).over(Window.partitionBy("record_id")))
