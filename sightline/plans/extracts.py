@@ -58,16 +58,31 @@ def _usable_samples(t: SourceTables) -> DataFrame:
 COUNTS_EXTRA = ("scheme_id", "main_site_id", "sample_site_id", "validation_status", "for_analysis")
 
 
+def in_years(date: F.Column, years: tuple[int | None, int | None] | None) -> F.Column:
+    """``date`` within the inclusive range of years (either end open).
+
+    Written as a date range rather than on ``year(date)`` so the scan can
+    skip files and row groups by their date statistics."""
+    cond = F.lit(True)
+    if years is not None and years[0] is not None:
+        cond = cond & (date >= F.make_date(F.lit(years[0]), F.lit(1), F.lit(1)))
+    if years is not None and years[1] is not None:
+        cond = cond & (date <= F.make_date(F.lit(years[1]), F.lit(12), F.lit(31)))
+    return cond
+
+
 def counts_extract(t: SourceTables, excluded_schemes: list[str] | None = None,
-                   extra: tuple[str, ...] = ()) -> DataFrame:
+                   extra: tuple[str, ...] = (), years: tuple[int | None, int | None] | None = None) -> DataFrame:
     """The animal count table: one row per observation, or per empty sample.
 
     Plant schemes, rejected visits and placeholder samples are left out.
     The count is ``number_min`` as stored; adult dragonflies become ``imago``.
-    ``extra`` names columns of ``COUNTS_EXTRA`` to keep for later steps.
+    ``extra`` names columns of ``COUNTS_EXTRA`` to keep for later steps;
+    ``years`` (first, last; inclusive) limits the visits read.
     """
     v = base.visits_filed(t, ["visit_id", "scheme_id", "site_id", "protocol", "start_date",
                               "validation_status", "for_analysis"])
+    v = v.where(in_years(F.col("start_date"), years))
     v = v.where(codes.not_rejected(F.col("validation_status")) & (F.col("species_group") != "plants"))
     if excluded_schemes:
         v = v.where(~F.col("scheme").isin(list(excluded_schemes)))
@@ -96,12 +111,15 @@ def counts_extract(t: SourceTables, excluded_schemes: list[str] | None = None,
     )
 
 
-def plant_counts_extract(t: SourceTables, extra: tuple[str, ...] = ()) -> DataFrame:
+def plant_counts_extract(t: SourceTables, extra: tuple[str, ...] = (),
+                         years: tuple[int | None, int | None] | None = None) -> DataFrame:
     """Plant observations with abundance class and bounds, observer and
     has-point and has-track flags.  Rejected visits stay.  ``extra`` keeps
-    further columns (``scheme_id``, ``main_site_id``, ``year``, ``x``, ``y``)."""
+    further columns (``scheme_id``, ``main_site_id``, ``year``, ``x``, ``y``);
+    ``years`` limits the visits read."""
     v = base.visits_filed(t, ["visit_id", "scheme_id", "site_id", "protocol", "start_date",
                               "validation_status", "person_id", "track_wkt"])
+    v = v.where(in_years(F.col("start_date"), years))
     v = v.where(F.col("species_group") == "plants").withColumn("has_track", F.col("track_wkt").isNotNull())
     s = t.samples.select("sample_id", "visit_id")
     o = t.observations.select("observation_id", "sample_id", "species_id", "abundance_code",

@@ -36,10 +36,10 @@ def report_rows(t: SourceTables, year: int) -> DataFrame:
     life stage, a maximum-type count, a NULL or placeholder count or no
     species are dropped; dormice are counted as nests.
     """
-    animals = counts_extract(t, extra=("main_site_id",)).where(F.col("year") == year).select(
+    animals = counts_extract(t, extra=("main_site_id",), years=(year, year)).where(F.col("year") == year).select(
         "visit_id", "main_site_id", "location", "scheme", "life_stage", "species_id", "common_name",
         "is_target_species", F.col("count").cast("double").alias("count"), "count_type")
-    plants = (plant_counts_extract(t, extra=("main_site_id", "year"))
+    plants = (plant_counts_extract(t, extra=("main_site_id", "year"), years=(year, year))
               .where((F.col("year") == year) & codes.not_rejected(F.col("validation_status")))
               .select("visit_id", "main_site_id", "location", "scheme",
                       F.when(F.col("protocol").contains("(area)"), F.lit("patch"))
@@ -107,7 +107,7 @@ def visit_frequency(t: SourceTables, cap: int = 3) -> DataFrame:
 def species_occupancy(t: SourceTables, from_year: int = 2016) -> DataFrame:
     """Per scheme, year and species: total count and the share of surveyed
     sites and sections where the species was recorded."""
-    rows = counts_extract(t).where(F.col("year") >= from_year)
+    rows = counts_extract(t, years=(from_year, None)).where(F.col("year") >= from_year)
     denom = rows.groupBy("scheme", "year").agg(F.count_distinct("location").alias("n_loc"),
                                                F.count_distinct("sublocation").alias("n_sub"))
     per_species = rows.where(F.col("species_id").isNotNull()).groupBy("scheme", "year", "species_id").agg(
@@ -142,7 +142,7 @@ def data_request(t: SourceTables, schemes: list[str] | None = None, first_year:
                  site_name_pattern: str | None = None) -> DataFrame:
     """Record-level extract for an outside data request, with visit details
     and the centroid of the main site."""
-    rows = counts_extract(t, extra=("main_site_id",)).where(
+    rows = counts_extract(t, extra=("main_site_id",), years=(first_year, last_year)).where(
         F.col("species_id").isNotNull() & F.col("year").between(first_year, last_year))
     if schemes is not None:
         rows = rows.where(F.col("scheme").isin(list(schemes)))
@@ -173,7 +173,8 @@ def prefer_point_counts(t: SourceTables) -> DataFrame:
 
 def species_totals(t: SourceTables, from_year: int = 2016) -> DataFrame:
     """Total count per scheme and target species since a start year."""
-    rows = counts_extract(t).where((F.col("year") >= from_year) & F.col("is_target_species"))
+    rows = counts_extract(t, years=(from_year, None)).where((F.col("year") >= from_year)
+                                                            & F.col("is_target_species"))
     return rows.groupBy("scheme", "species_id", "common_name").agg(
         total_count(F.col("count")).alias("total"), F.count(F.lit(1)).alias("n_records"))
 
