@@ -253,7 +253,9 @@ def _sum3(items: Column, names: tuple[str, str, str]) -> Column:
 @bound
 def centroid(g: Column) -> Column:
     """``struct<x, y>``: area centroid of polygons, length-weighted centroid of
-    lines, the point (or mean of points) for points."""
+    lines, the point (or mean of points) for points.  A polygon whose outline
+    encloses no net area (a bow tie) falls back to the centroid of its
+    outline, and a shape of zero length to the mean of its vertices."""
     def with_origin(o):
         ox, oy = o["x"], o["y"]
 
@@ -289,10 +291,10 @@ def centroid(g: Column) -> Column:
                        F.aggregate(v, F.lit(0.0), lambda acc, p: acc + p["y"] - oy).alias("sy"))
         return let(F.struct(poly.alias("poly"), line.alias("line"), pts.alias("pts")), lambda m: F.struct(
             (F.when(is_polygon(g) & (m["poly"]["a"] != 0), ox + m["poly"]["mx"] / m["poly"]["a"])
-             .when(is_line(g) & (m["line"]["l"] > 0), ox + m["line"]["mx"] / m["line"]["l"])
+             .when(~is_point(g) & (m["line"]["l"] > 0), ox + m["line"]["mx"] / m["line"]["l"])
              .when(m["pts"]["n"] > 0, ox + m["pts"]["sx"] / m["pts"]["n"])).alias("x"),
             (F.when(is_polygon(g) & (m["poly"]["a"] != 0), oy + m["poly"]["my"] / m["poly"]["a"])
-             .when(is_line(g) & (m["line"]["l"] > 0), oy + m["line"]["my"] / m["line"]["l"])
+             .when(~is_point(g) & (m["line"]["l"] > 0), oy + m["line"]["my"] / m["line"]["l"])
              .when(m["pts"]["n"] > 0, oy + m["pts"]["sy"] / m["pts"]["n"])).alias("y")))
 
     return F.when(g.isNotNull(), let(vertices(g)[0], with_origin))

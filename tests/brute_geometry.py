@@ -87,15 +87,17 @@ def _centroid(g):
                     a += sign * c / 2
                     mx += sign * (x0 + x1) * c / 6
                     my += sign * (y0 + y1) * c / 6
-        return (mx / a, my / a) if a else None
-    if "LINE" in kind:
+        if a:
+            return (mx / a, my / a)
+    if "POINT" not in kind:
         tot = sx = sy = 0.0
         for (x0, y0), (x1, y1) in edges(g):
             ln = math.hypot(x1 - x0, y1 - y0)
             tot += ln
             sx += ln * (x0 + x1) / 2
             sy += ln * (y0 + y1) / 2
-        return (sx / tot, sy / tot) if tot else None
+        if tot:
+            return (sx / tot, sy / tot)
     pts = [v for p in parts for r in p for v in r]
     return (sum(p[0] for p in pts) / len(pts), sum(p[1] for p in pts) / len(pts))
 
@@ -163,3 +165,13 @@ def point_distance(p, g):
         return 0.0
     ds = [math.dist(p, v) for v in vertices(g)] + [point_segment_distance(p, a, b) for a, b in edges(g)]
     return min(ds)
+
+
+def distance(g, h):
+    """Minimum distance between two shapes; 0 when they meet."""
+    if intersects(g, h):
+        return 0.0
+    ds = [math.dist(v, w) for v in vertices(g) for w in vertices(h)]
+    ds += [point_segment_distance(v, a, b) for v in vertices(g) for a, b in edges(h)]
+    ds += [point_segment_distance(v, a, b) for v in vertices(h) for a, b in edges(g)]
+    return min(ds)

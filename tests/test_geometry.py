@@ -173,3 +173,38 @@ def test_corridor_of_a_point_is_a_disc(spark):
     r = site_jobs.transect_corridors(t).collect()
     assert r[0].used_sections is False
     assert r[0].area_m2 == pytest.approx(math.pi * 30 * 30, rel=0.01)
+
+
+def test_sites_near_zones_matches_brute_force(spark, data_dir):
+    folder = str(data_dir / "sf0.001")
+    got = {(r.site_id, r.zone_id): r.distance_m for r in jobs.sites_near_zones(spark, folder).collect()}
+    sites = spark.read.parquet(f"{folder}/sites.parquet").collect()
+    zones = spark.read.parquet(f"{folder}/zones.parquet").where(
+        "layer IN ('reserve', 'estate', 'public_parcel')").collect()
+    want = {}
+    for s in sites:
+        g = B.parse(s.geom_wkt)
+        if g is None or not (s.parent_id is None or s.parent_id == -1):
+            continue
+        for z in zones:
+            d = B.distance(g, B.parse(z.geom_wkt))
+            if d <= 100.0:
+                want[(s.site_id, z.zone_id)] = d
+    assert set(got) == set(want)
+    for k, d in want.items():
+        assert got[k] == pytest.approx(d, rel=1e-9, abs=1e-9)
+
+
+def test_province_of_centroid_matches_brute_force(spark, data_dir):
+    from sightline.plans.reports import site_zone_by_centroid
+    from sightline.sources.tables import load_tables
+
+    folder = str(data_dir / "sf0.001")
+    got = {r.site_id: r.province for r in site_zone_by_centroid(load_tables(spark, folder), "province").collect()}
+    zones = sorted(spark.read.parquet(f"{folder}/zones.parquet").where("layer = 'province'").collect(),
+                   key=lambda z: z.zone_id)
+    for s in spark.read.parquet(f"{folder}/sites.parquet").collect():
+        g = B.parse(s.geom_wkt)
+        c = B.centroid(g) if g is not None else None
+        hit = next((z.name for z in zones if c is not None and B.point_in_polygon(c, B.parse(z.geom_wkt))), None)
+        assert got.get(s.site_id) == hit, s.site_id
