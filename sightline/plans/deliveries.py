@@ -114,16 +114,24 @@ def _main_site_features(t: SourceTables) -> DataFrame:
     return g.where(is_main_site(F.col("parent_id")) & F.col("g").isNotNull())
 
 
-def nearest_sites(points: DataFrame, sites: DataFrame, start_radius: float = 250.0) -> DataFrame:
+def nearest_sites(points: DataFrame, sites: DataFrame, start_radius: float = 250.0,
+                  by: tuple[str, ...] = ()) -> DataFrame:
     """For distinct (scheme_id, x, y) points, the nearest site of the same scheme.
 
-    Returns ``scheme_id, x, y, site_id, distance_m`` (only points of schemes with a site).
+    ``by`` names further site columns to search within separately (for
+    example ``is_active``: one nearest site per value), in one search.
+    Returns ``scheme_id, x, y, *by, site_id, distance_m`` (only points of
+    schemes with a site).
     """
     pts = points.select("scheme_id", "x", "y").where(
         F.col("scheme_id").isNotNull() & F.col("x").isNotNull() & F.col("y").isNotNull()).distinct()
-    pts = pts.withColumn("pid", F.struct("scheme_id", "x", "y"))
-    found = spatial.nearest_feature(pts, sites, "pid", "site_id", keys=("scheme_id",), start_radius=start_radius)
-    return found.select(F.col("pid.scheme_id").alias("scheme_id"), F.col("pid.x").alias("x"),
+    for col in by:
+        values = sites.select(col).distinct()
+        pts = pts.crossJoin(F.broadcast(values))
+    keys = ("scheme_id", *by)
+    pts = pts.withColumn("pid", F.struct(*keys, "x", "y"))
+    found = spatial.nearest_feature(pts, sites, "pid", "site_id", keys=keys, start_radius=start_radius)
+    return found.select(*[F.col(f"pid.{k}").alias(k) for k in keys], F.col("pid.x").alias("x"),
                         F.col("pid.y").alias("y"), "site_id", "distance_m")
 
 
@@ -174,10 +182,10 @@ def match_visits(t: SourceTables) -> DataFrame:
     at its nearest inactive site, else to none."""
     h = harmonise_sightings(t).where(F.col("scheme_id").isNotNull())
     feats = _main_site_features(t)
-    act = nearest_sites(h, feats.where(F.col("is_active")), 1000.0).select(
-        "scheme_id", "x", "y", F.col("site_id").alias("active_site_id"))
-    ina = nearest_sites(h, feats.where(~F.col("is_active")), 1000.0).select(
-        "scheme_id", "x", "y", F.col("site_id").alias("inactive_site_id"))
+    # one search finds the nearest active and the nearest inactive site
+    both = nearest_sites(h, feats.where(F.col("is_active").isNotNull()), 1000.0, by=("is_active",))
+    act = both.where(F.col("is_active")).select("scheme_id", "x", "y", F.col("site_id").alias("active_site_id"))
+    ina = both.where(~F.col("is_active")).select("scheme_id", "x", "y", F.col("site_id").alias("inactive_site_id"))
     v = base.visits_filed(t, ["visit_id", "scheme_id", "site_id", "start_date"]).groupBy(
         "scheme_id", "main_site_id", "date").agg(F.min("visit_id").alias("visit_id"))
     va = v.select("scheme_id", F.col("main_site_id").alias("active_site_id"), "date",

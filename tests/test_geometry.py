@@ -208,3 +208,36 @@ def test_province_of_centroid_matches_brute_force(spark, data_dir):
         c = B.centroid(g) if g is not None else None
         hit = next((z.name for z in zones if c is not None and B.point_in_polygon(c, B.parse(z.geom_wkt))), None)
         assert got.get(s.site_id) == hit, s.site_id
+
+
+def test_match_visits_matches_brute_force(spark, data_dir):
+    folder = str(data_dir / "sf0.001")
+    got = sorted(((r.record_id, r.active_site_id, r.inactive_site_id, r.visit_id, r.matched_on)
+                  for r in jobs.match_visits(spark, folder).collect()), key=repr)
+    h = [r for r in jobs.harmonise_sightings(spark, folder).collect() if r.scheme_id is not None]
+    sites = spark.read.parquet(f"{folder}/sites.parquet").collect()
+    by_id = {s.site_id: s for s in sites}
+    mains = [s for s in sites if (s.parent_id is None or s.parent_id == -1) and B.parse(s.geom_wkt) is not None]
+    visits = {}
+    for v in spark.read.parquet(f"{folder}/visits.parquet").collect():
+        s = by_id.get(v.site_id)
+        main = s.parent_id if s and s.parent_id not in (None, -1) and s.parent_id in by_id else v.site_id
+        key = (v.scheme_id, main, v.start_date)
+        visits[key] = min(visits.get(key, v.visit_id), v.visit_id)
+
+    def nearest(r, active):
+        best = None
+        for s in mains:
+            if s.scheme_id == r.scheme_id and s.is_active == active:
+                d = B.point_distance((r.x, r.y), B.parse(s.geom_wkt))
+                if best is None or (d, s.site_id) < best:
+                    best = (d, s.site_id)
+        return best[1] if best else None
+
+    want = []
+    for r in h:
+        a, i = nearest(r, True), nearest(r, False)
+        va, vi = visits.get((r.scheme_id, a, r.date)), visits.get((r.scheme_id, i, r.date))
+        want.append((r.record_id, a, i, va if va is not None else vi,
+                     "active" if va is not None else "inactive" if vi is not None else "none"))
+    assert got == sorted(want, key=repr)
