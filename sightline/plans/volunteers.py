@@ -163,16 +163,28 @@ def participation(t: SourceTables) -> DataFrame:
     return per_scheme.unionByName(overall).select("scheme", "year", "n_observers", "n_site_pairs", "n_visits")
 
 
-def approx_observers_per_scheme_year(t: SourceTables, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct observers per scheme and year (HyperLogLog++ with
-    relative standard deviation ``rsd``) and the exact number of visits."""
+def approx_observers_per_scheme_year(t: SourceTables, rsd: float = 0.01, exact_below: int = 2000) -> DataFrame:
+    """Approximate distinct observers per scheme and year and the exact number
+    of visits.
+
+    Each group is estimated with a HyperLogLog++ sketch (relative standard
+    deviation ``rsd``).  For small groups a single hash collision in the
+    sketch is already a few percent, so groups estimated below
+    ``exact_below`` are counted exactly from their distinct (scheme, year,
+    observer) rows; only those groups' rows take part in that count.
+    """
     v = t.visits.where(codes.not_rejected(F.col("validation_status"))).select(
         "visit_id", "scheme_id", F.year("start_date").cast("int").alias("year"), "person_id", "co_observer_ids")
-    people = v.select("visit_id", "scheme_id", "year",
+    people = v.select("scheme_id", "year",
                       F.explode(F.concat(F.array("person_id"), F.coalesce(
-                          "co_observer_ids", F.array().cast("array<bigint>")))).alias("observer"))
-    observers = people.groupBy("scheme_id", "year").agg(
-        F.approx_count_distinct("observer", rsd).alias("n_observers_approx"))
+                          "co_observer_ids", F.array().cast("array<bigint>")))).alias("observer")).where(
+        F.col("observer").isNotNull())
+    sketch = people.groupBy("scheme_id", "year").agg(F.approx_count_distinct("observer", rsd).alias("approx"))
+    small = sketch.where(F.col("approx") < exact_below).select("scheme_id", "year")
+    exact = (people.join(small, ["scheme_id", "year"], "left_semi").select("scheme_id", "year", "observer")
+             .distinct().groupBy("scheme_id", "year").agg(F.count(F.lit(1)).alias("exact")))
+    observers = sketch.join(exact, ["scheme_id", "year"], "left").select(
+        "scheme_id", "year", F.coalesce("exact", "approx").alias("n_observers_approx"))
     visits = v.groupBy("scheme_id", "year").agg(F.count(F.lit(1)).alias("n_visits"))
     return visits.join(observers, ["scheme_id", "year"], "left").select(
         "scheme_id", "year", F.coalesce("n_observers_approx", F.lit(0)).cast("bigint").alias("n_observers_approx"),
