@@ -175,3 +175,23 @@ def distance(g, h):
     ds += [point_segment_distance(v, a, b) for v in vertices(g) for a, b in edges(h)]
     ds += [point_segment_distance(v, a, b) for v in vertices(h) for a, b in edges(g)]
     return min(ds)
+
+
+def self_crossing(g):
+    """A polygon ring with fewer than four positions, or two non-adjacent
+    edges of one ring that meet."""
+    if "POLYGON" not in g[0]:
+        return False
+    for part in g[1]:
+        for r in part:
+            if len(r) < 4:
+                return True
+            es = [(r[i], r[i + 1]) for i in range(len(r) - 1)]
+            n = len(es)
+            for i in range(n):
+                for j in range(i + 2, n):
+                    if i == 0 and j == n - 1:
+                        continue
+                    if segments_meet(*es[i], *es[j]):
+                        return True
+    return False
