@@ -162,3 +162,36 @@ def test_locate_observations_points_lie_on_their_site(spark, folder):
         g = B.parse(shape.get(where[r.observation_id]))
         assert g is not None
         assert B.point_distance((r.x, r.y), g) <= 1e-6
+
+
+def test_flag_invalid_sites(spark, folder, con):
+    facts = dict((r[0], r[1]) for r in con.execute("SELECT site_id, geom_wkt FROM sites").fetchall())
+    got = {r.site_id: (r.problem, r.valid) for r in jobs.flag_invalid_sites(spark, str(folder)).collect()}
+    assert set(got) == set(facts)
+    for sid, wkt in facts.items():
+        g = B.parse(wkt)
+        if wkt is None:
+            want = "missing"
+        elif g is None:
+            want = "unparsable"
+        else:
+            want = "self_crossing" if B.self_crossing(g) else None
+        if want == "unparsable":
+            assert got[sid][0] == "unparsable"
+        else:
+            assert got[sid] == (want, want is None), (sid, wkt)
+
+
+def test_data_request(spark, folder, con):
+    sql = _sql(f"""
+    WITH {SITE_MAIN}
+    SELECT c.observation_id, c.visit_id, c.scheme, c.location, c.sublocation, c.date, ve.visit_status,
+           ve.lead_observer, ve.notes, c.species_id, c.common_name, c.life_stage, c.count, c.x, c.y,
+           f.cx AS site_x, f.cy AS site_y
+    FROM (COUNTS) c JOIN visits v ON c.visit_id = v.visit_id JOIN site_main sm ON v.site_id = sm.site_id
+    LEFT JOIN site_fact f ON f.site_id = sm.main_site_id
+    LEFT JOIN (VISITS) ve ON ve.visit_id = c.visit_id
+    WHERE c.species_id IS NOT NULL AND c.year BETWEEN 2016 AND 2025 AND c.is_target_species""").replace(
+        "VISITS", reference_sql()["visits_extract"])
+    problems = differences(jobs.data_request(spark, str(folder)), con, sql)
+    assert not problems, "\n".join(problems)
