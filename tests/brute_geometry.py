@@ -195,3 +195,72 @@ def self_crossing(g):
                     if segments_meet(*es[i], *es[j]):
                         return True
     return False
+
+
+def _oriented_edges(g):
+    """Polygon edges with outer rings counter-clockwise and holes clockwise."""
+    out = []
+    for p in g[1]:
+        for k, r in enumerate(p):
+            ccw = shoelace(r) > 0
+            ring = r if ccw == (k == 0) else r[::-1]
+            out += [(ring[i], ring[i + 1]) for i in range(len(ring) - 1)]
+    return out
+
+
+def _cuts(a, b, edges_of):
+    ts = {0.0, 1.0}
+    dx, dy = b[0] - a[0], b[1] - a[1]
+    for c, d in edges_of:
+        ex, ey = d[0] - c[0], d[1] - c[1]
+        den = dx * ey - dy * ex
+        if den == 0:
+            continue
+        t = ((c[0] - a[0]) * ey - (c[1] - a[1]) * ex) / den
+        u = ((c[0] - a[0]) * dy - (c[1] - a[1]) * dx) / den
+        if 0 < t < 1 and 0 <= u <= 1:
+            ts.add(t)
+    return sorted(ts)
+
+
+def _boundary_inside(g, h):
+    """Integral of x dy over the parts of g's oriented outline inside h."""
+    total = 0.0
+    h_edges = edges(h)
+    for a, b in _oriented_edges(g):
+        ts = _cuts(a, b, h_edges)
+        for t0, t1 in zip(ts, ts[1:]):
+            p = (a[0] + t0 * (b[0] - a[0]), a[1] + t0 * (b[1] - a[1]))
+            q = (a[0] + t1 * (b[0] - a[0]), a[1] + t1 * (b[1] - a[1]))
+            mid = ((p[0] + q[0]) / 2, (p[1] + q[1]) / 2)
+            if point_in_polygon(mid, h):
+                total += (p[0] + q[0]) / 2 * (q[1] - p[1])
+    return total
+
+
+def overlap_area(g, h):
+    """Area shared by two polygon shapes (holes excluded), from the parts of
+    each outline that lie inside the other."""
+    return _boundary_inside(g, h) + _boundary_inside(h, g)
+
+
+def _strictly_inside(p, g):
+    return point_in_polygon(p, g) and not any(on_segment(p, a, b) for a, b in edges(g))
+
+
+def union_area(shapes):
+    """Area of the union of polygon shapes, from the parts of every outline
+    that lie inside no other shape."""
+    total = 0.0
+    for i, g in enumerate(shapes):
+        others = [h for j, h in enumerate(shapes) if j != i]
+        other_edges = [e for h in others for e in edges(h)]
+        for a, b in _oriented_edges(g):
+            ts = _cuts(a, b, other_edges)
+            for t0, t1 in zip(ts, ts[1:]):
+                p = (a[0] + t0 * (b[0] - a[0]), a[1] + t0 * (b[1] - a[1]))
+                q = (a[0] + t1 * (b[0] - a[0]), a[1] + t1 * (b[1] - a[1]))
+                mid = ((p[0] + q[0]) / 2, (p[1] + q[1]) / 2)
+                if not any(_strictly_inside(mid, h) for h in others):
+                    total += (p[0] + q[0]) / 2 * (q[1] - p[1])
+    return total
