@@ -264,3 +264,16 @@ def union_area(shapes):
                 if not any(_strictly_inside(mid, h) for h in others):
                     total += (p[0] + q[0]) / 2 * (q[1] - p[1])
     return total
+
+
+def length_inside(g, h):
+    """Length of the lines of g lying inside or on polygon h."""
+    total = 0.0
+    h_edges = edges(h)
+    for a, b in edges(g):
+        ts = _cuts(a, b, h_edges)
+        for t0, t1 in zip(ts, ts[1:]):
+            mid = (a[0] + (t0 + t1) / 2 * (b[0] - a[0]), a[1] + (t0 + t1) / 2 * (b[1] - a[1]))
+            if point_in_polygon(mid, h):
+                total += (t1 - t0) * math.dist(a, b)
+    return total

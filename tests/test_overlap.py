@@ -66,3 +66,36 @@ def test_scheme_footprint(spark, data_dir, name):
         assert r.n_shapes == len(shapes)
         assert r.area_sum_m2 == pytest.approx(sum(B.area(g) for g in shapes), rel=1e-9)
         assert r.union_area_m2 == pytest.approx(B.union_area(shapes), rel=1e-6)
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_publish_sites_provinces(spark, data_dir, name):
+    folder = data_dir / name
+    con = duck(folder)
+    provinces = sorted(((z, n, B.parse(w)) for z, n, w in con.execute(
+        "SELECT zone_id, name, geom_wkt FROM zones WHERE layer = 'province'").fetchall()), key=lambda p: p[0])
+    rows = con.execute("""
+        SELECT s.site_id, sc.scheme_type, s.geom_wkt FROM sites s JOIN schemes sc USING (scheme_id)
+        WHERE s.is_active AND (s.parent_id IS NULL OR s.parent_id = -1)""").fetchall()
+    want = {}
+    for sid, kind, w in rows:
+        g = B.parse(w)
+        if g is None or B.self_crossing(g):
+            continue
+        if kind == "catch-up":
+            c = B.centroid(g)
+            want[sid] = next((n for z, n, h in provinces if B.point_in_polygon(c, h)), None)
+            continue
+        best = None
+        for z, n, h in provinces:
+            if "POLYGON" in g[0]:
+                score = B.overlap_area(g, h)
+            elif "LINE" in g[0]:
+                score = B.length_inside(g, h)
+            else:
+                score = 1.0 if B.point_in_polygon(B.vertices(g)[0], h) else 0.0
+            if score > 1e-9 and (best is None or score > best[0] + 1e-6):
+                best = (score, n)
+        want[sid] = best[1] if best else None
+    got = {r.site_id: r.province for r in jobs.publish_sites(spark, str(folder), version="v1").collect()}
+    assert got == want
