@@ -227,10 +227,10 @@ def transect_corridors(t: SourceTables, metres: float = 30.0) -> DataFrame:
 PRIVATE_LAYERS = ("reserve", "estate", "public_parcel")
 
 
-def private_land(t: SourceTables, point_metres: float = 100.0, line_metres: float = 1.0,
-                 threshold: float = 85.0) -> DataFrame:
-    """Classify active main sites as private or public land and summarise per
-    species group.
+def private_land_sites(t: SourceTables, point_metres: float = 100.0, line_metres: float = 1.0,
+                       threshold: float = 85.0) -> DataFrame:
+    """Classify each active main site with a geometry as private land or not
+    (``site_id``, ``species_group``, ``private``).
 
     A point site is private when no reserve, estate or public parcel lies
     within ``point_metres``.  Another site (lines buffered by
@@ -274,7 +274,14 @@ def private_land(t: SourceTables, point_metres: float = 100.0, line_metres: floa
     shape_class = shapes.select("site_id", "species_group").join(areas, "site_id", "left").select(
         "site_id", "species_group", F.coalesce((share_a > threshold) & (share_b > threshold), F.lit(False))
         .alias("private"))
-    both = point_class.unionByName(shape_class)
+    return point_class.unionByName(shape_class)
+
+
+def private_land(t: SourceTables, point_metres: float = 100.0, line_metres: float = 1.0,
+                 threshold: float = 85.0) -> DataFrame:
+    """Share of active main sites on private land per species group (see
+    ``private_land_sites`` for the rule)."""
+    both = private_land_sites(t, point_metres, line_metres, threshold)
     per = both.groupBy("species_group").agg(F.count(F.lit(1)).alias("n_sites"),
                                             F.count_if(F.col("private")).alias("n_private"))
     return per.select("species_group", "n_sites", "n_private",

@@ -99,3 +99,40 @@ def test_publish_sites_provinces(spark, data_dir, name):
         want[sid] = best[1] if best else None
     got = {r.site_id: r.province for r in jobs.publish_sites(spark, str(folder), version="v1").collect()}
     assert got == want
+
+
+def test_private_land_points_and_polygons(spark, data_dir):
+    from sightline.plans.sites import private_land_sites
+    from sightline.sources.tables import load_tables
+
+    folder = data_dir / "sf0.001"
+    con = duck(folder)
+    zones = {}
+    for layer, w in con.execute("""SELECT layer, geom_wkt FROM zones
+                                   WHERE layer IN ('reserve', 'estate', 'public_parcel')""").fetchall():
+        zones.setdefault(layer, []).append(B.parse(w))
+    everything = [z for zs in zones.values() for z in zs]
+
+    def covered(g, layer):
+        near = [z for z in zones.get(layer, []) if B.distance(g, z) == 0.0]
+        if not near:
+            return 0.0
+        return B.area(g) + B.union_area(near) - B.union_area([g] + near)
+
+    got = {r.site_id: r.private for r in private_land_sites(load_tables(spark, str(folder))).collect()}
+    checked = 0
+    for sid, w in con.execute("""SELECT site_id, geom_wkt FROM sites
+                                WHERE is_active AND (parent_id IS NULL OR parent_id = -1)""").fetchall():
+        g = B.parse(w)
+        if g is None or "LINE" in g[0] or B.self_crossing(g):
+            continue
+        if "POINT" in g[0]:
+            want = all(B.distance(g, z) > 100.0 for z in everything)
+        else:
+            a = B.area(g)
+            share_a = round(100 * (1 - (covered(g, "reserve") + covered(g, "estate")) / a))
+            share_b = round(100 * (1 - covered(g, "public_parcel") / a))
+            want = share_a > 85 and share_b > 85
+        assert got[sid] == want, sid
+        checked += 1
+    assert checked > 0
