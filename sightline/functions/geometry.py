@@ -63,6 +63,12 @@ def bound(fn):
         at = [i for i, a in enumerate(args) if isinstance(a, Column)]
         if not at:
             return fn(*args, **kwargs)
+        # building an expression tree costs one call into the JVM per node;
+        # the same function of the same inputs is built once and reused
+        key = (fn.__name__, tuple(str(a) if isinstance(a, Column) else repr(a) for a in args),
+               tuple(sorted(kwargs.items())))
+        if key in _BUILT:
+            return _BUILT[key]
         packed = F.struct(*[args[i].alias(f"a{i}") for i in at])
 
         def body(s):
@@ -71,11 +77,18 @@ def bound(fn):
                 new[i] = s[f"a{i}"]
             return fn(*new, **kwargs)
 
-        return let(packed, body)
+        built = let(packed, body)
+        if len(_BUILT) < 512:
+            _BUILT[key] = built
+        return built
 
     return wrapper
 
 
+#: Expressions already built by ``bound`` functions, by function and inputs.
+_BUILT: dict = {}
+
+
 def _no_ints() -> Column:
     return F.array().cast("array<int>")
 
