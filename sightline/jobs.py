@@ -428,3 +428,11 @@ def scheme_characteristics(spark, root):
 
 def reassign_visits(spark, root):
     return sites.reassign_visits(_t(spark, root))
+
+
+def late_entries(spark, root, min_days: int = 365):
+    return reports.late_entries(_t(spark, root), min_days)
+
+
+def validation_overview(spark, root):
+    return reports.validation_overview(_t(spark, root))

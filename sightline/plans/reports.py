@@ -406,3 +406,45 @@ def approx_count_quantiles(t: SourceTables, accuracy: int = 10000) -> DataFrame:
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("number_min", 0.5, accuracy).cast("bigint").alias("q50"),
         F.percentile_approx("number_min", 0.9, accuracy).cast("bigint").alias("q90"))
+
+
+def late_entries(t: SourceTables, min_days: int = 365) -> DataFrame:
+    """Data-entry delay per scheme and year of the visit: visits, visits
+    entered at least ``min_days`` after their start date, their share, and
+    the median and largest delay in days.  Late entries change reports of
+    closed years, so they are worth watching per scheme."""
+    v = base.visits_filed(t, ["visit_id", "scheme_id", "site_id", "start_date", "created"]).select(
+        "scheme", F.col("year").cast("int").alias("year"),
+        F.datediff(F.to_date("created"), F.col("start_date")).alias("delay"))
+    # the exact median comes from the counts per delay (at most a few
+    # thousand distinct days per group), never from a group's raw values
+    per_day = v.groupBy("scheme", "year", "delay").agg(F.count(F.lit(1)).alias("k"))
+    w = Window.partitionBy("scheme", "year")
+    ranked = (per_day.withColumn("n", F.sum("k").over(w))
+              .withColumn("upto", F.sum("k").over(w.orderBy("delay").rowsBetween(Window.unboundedPreceding, 0))))
+    lo = F.floor((F.col("n") + 1) / 2)
+    hi = F.floor(F.col("n") / 2) + 1
+    per = ranked.groupBy("scheme", "year").agg(
+        F.first("n").alias("n_visits"), F.sum(F.when(F.col("delay") >= min_days, F.col("k"))).alias("n_late"),
+        ((F.min(F.when(F.col("upto") >= lo, F.col("delay"))) + F.min(F.when(F.col("upto") >= hi, F.col("delay"))))
+         / 2.0).alias("median_delay_days"),
+        F.max("delay").alias("max_delay_days"))
+    per = per.withColumn("n_late", F.coalesce(F.col("n_late"), F.lit(0)).cast("bigint"))
+    return per.select("scheme", "year", "n_visits", "n_late",
+                      round_even(F.col("n_late") / F.col("n_visits"), 3).alias("share_late"),
+                      "median_delay_days", F.col("max_delay_days").cast("bigint").alias("max_delay_days"))
+
+
+def validation_overview(t: SourceTables) -> DataFrame:
+    """Observations per scheme, year and validation label (as in the plant
+    validation extract), with the share of the scheme-year they make up."""
+    o = t.observations.select("sample_id", "validation_status")
+    s = t.samples.select("sample_id", "visit_id")
+    v = base.visits_filed(t, ["visit_id", "scheme_id", "site_id", "start_date"]).select("visit_id", "scheme", "year")
+    rows = o.join(s, "sample_id").join(v, "visit_id").select(
+        "scheme", F.col("year").cast("int").alias("year"),
+        codes.observation_validation_label(F.col("validation_status")).alias("validation"))
+    per = rows.groupBy("scheme", "year", "validation").agg(F.count(F.lit(1)).alias("n_observations"))
+    total = F.sum("n_observations").over(Window.partitionBy("scheme", "year"))
+    return per.select("scheme", "year", "validation", "n_observations",
+                      round_even(F.col("n_observations") / total, 3).alias("share"))
