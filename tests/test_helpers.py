@@ -16,6 +16,7 @@ from sightline.sources.readers import read_tsv_snapshot
 
 
 def test_apply_corrections(spark):
+    # made-up site names and corrections for the test
     df = spark.createDataFrame([(1, "Yenros ", 5), (2, "Noris", None), (3, "Varmar", 7)],
                                "site_id bigint, name string, n bigint")
     fixes = spark.createDataFrame([(1, "name", "Yenros"), (2, "n", "4"), (3, "n", None)],
