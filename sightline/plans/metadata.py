@@ -99,3 +99,41 @@ def scheme_characteristics(t: SourceTables, manual: DataFrame | None = None,
     if manual is not None:
         out = out.join(manual, "scheme_id", "left")
     return out
+
+
+def update_targets(stored: DataFrame, new: DataFrame, year: int) -> DataFrame:
+    """The stored monitoring targets with one year replaced by ``new``.
+
+    Rows of other years are untouched; all stored rows of ``year`` are
+    dropped and every row of ``new`` for that year is added, so several
+    targets of one scheme and year (different target types) stay apart.
+    Write the result with ``sources.sinks.write_snapshot`` to replace the
+    stored table.
+    """
+    from sightline.operators.merge import replace_partition
+
+    return replace_partition(stored, new, "year", year)
+
+
+def searched_area(parcels: DataFrame, season_start_month: int = 7) -> DataFrame:
+    """Hectares of parcels searched per season, as stated and as measured.
+
+    ``parcels`` holds one row per parcel search: ``parcel_id``,
+    ``survey_date``, ``stated_ha`` and the outline ``geom_wkt``.  A season
+    runs from ``season_start_month`` to the month before it a year later and
+    is named by the year it starts in.  Per season: parcels, survey days
+    (distinct dates), stated hectares (summed once per parcel, the largest
+    statement) and measured hectares (outline areas, once per parcel).
+    """
+    from sightline.functions import geometry as G
+
+    d = F.col("survey_date")
+    season = (F.year(d) - F.when(F.month(d) < season_start_month, 1).otherwise(0)).cast("int")
+    rows = parcels.select("parcel_id", d.alias("survey_date"), "stated_ha", season.alias("season"),
+                          (G.area(G.parse_wkt(F.col("geom_wkt"))) / 10000.0).alias("measured_ha"))
+    per_parcel = rows.groupBy("season", "parcel_id").agg(
+        F.max("stated_ha").alias("stated_ha"), F.max("measured_ha").alias("measured_ha"))
+    days = rows.groupBy("season").agg(F.count_distinct("survey_date").alias("survey_days"))
+    return per_parcel.groupBy("season").agg(
+        F.count(F.lit(1)).alias("n_parcels"), F.sum("stated_ha").alias("stated_ha"),
+        F.sum("measured_ha").alias("measured_ha")).join(days, "season")

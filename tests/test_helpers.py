@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -49,3 +51,31 @@ def test_average_rank_and_codes(spark):
     counts = spark.createDataFrame([(c,) for c in (0, 1, 5, 6, 25, 26, 50, 51, 500, 501, None)], "c bigint")
     classes = [r[0] for r in counts.select(codes.class_from_count(F.col("c"))).collect()]
     assert classes == ["0", "A", "B", "C", "C", "D", "D", "E", "E", "F", None]
+
+
+def test_update_targets_replaces_one_year(spark):
+    from sightline.plans.metadata import update_targets
+
+    # made-up targets for the test; scheme and year repeat with different target types
+    stored = spark.createDataFrame([(1, 2024, "sites", 10), (1, 2024, "visits", 30), (1, 2025, "sites", 12),
+                                    (2, 2025, "sites", 5)], "scheme_id bigint, year int, target string, value int")
+    new = spark.createDataFrame([(1, 2025, "sites", 14), (1, 2025, "visits", 40)],
+                                "scheme_id bigint, year int, target string, value int")
+    got = sorted(tuple(r) for r in update_targets(stored, new, 2025).collect())
+    assert got == [(1, 2024, "sites", 10), (1, 2024, "visits", 30), (1, 2025, "sites", 14), (1, 2025, "visits", 40)]
+
+
+def test_searched_area_per_season(spark):
+    from sightline.plans.metadata import searched_area
+
+    # made-up parcel searches for the test: a 1 ha and a 0.5 ha parcel
+    sq = "POLYGON ((0 0, 100 0, 100 100, 0 100, 0 0))"
+    half = "POLYGON ((0 0, 50 0, 50 100, 0 100, 0 0))"
+    rows = [(1, dt.date(2023, 8, 1), 1.2, sq), (1, dt.date(2024, 3, 1), 1.2, sq),
+            (2, dt.date(2024, 3, 1), 0.4, half), (2, dt.date(2024, 9, 1), 0.5, half)]
+    df = spark.createDataFrame(rows, "parcel_id bigint, survey_date date, stated_ha double, geom_wkt string")
+    got = {r.season: (r.n_parcels, r.survey_days, r.stated_ha, r.measured_ha)
+           for r in searched_area(df).collect()}
+    assert set(got) == {2023, 2024}
+    assert got[2023][:2] == (2, 2) and got[2023][2:] == pytest.approx((1.6, 1.5))
+    assert got[2024][:2] == (1, 1) and got[2024][2:] == pytest.approx((0.5, 0.5))
