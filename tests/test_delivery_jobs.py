@@ -137,3 +137,17 @@ def test_combined_plant_data(spark, folder, con):
     SELECT * FROM migrated UNION ALL SELECT * FROM native"""
     problems = differences(jobs.combined_plant_data(spark, str(folder)), con, sql)
     assert not problems, "\n".join(problems)
+
+
+def test_burrow_records(spark, folder, con):
+    sql = f"""
+    WITH a AS ({ASSIGNED.replace('CUTOFF', CUTOFF)}),
+    b AS (SELECT a.* FROM a JOIN schemes s ON s.scheme_id = a.scheme_id
+          WHERE regexp_matches(lower(s.name), 'hamster|badger') AND a.site_id IS NOT NULL)
+    SELECT 'burrow_' || CAST(dense_rank() OVER (ORDER BY scheme_id, site_id, date) AS VARCHAR) AS visit_ref,
+           scheme_id, site_id, date, record_id, count, CASE WHEN count > 0 THEN 1 ELSE 0 END AS presence
+    FROM b"""
+    got = jobs.burrow_records(spark, str(folder))
+    assert got.count() > 0 or con.execute(f"SELECT count(*) FROM ({sql})").fetchone()[0] == 0
+    problems = differences(got, con, sql)
+    assert not problems, "\n".join(problems)
