@@ -195,3 +195,32 @@ def test_data_request(spark, folder, con):
         "VISITS", reference_sql()["visits_extract"])
     problems = differences(jobs.data_request(spark, str(folder)), con, sql)
     assert not problems, "\n".join(problems)
+
+
+def test_area_observations(spark, folder, con):
+    sql = _sql(f"""
+    WITH {SITE_MAIN},
+    chosen AS ({AREA_SITES}),
+    a AS (
+      SELECT 'animal' AS kind, c.observation_id, c.visit_id, c.scheme, c.location, c.sublocation, c.date,
+             c.species_id, c.life_stage, CAST(c.count AS DOUBLE) AS count,
+             CASE WHEN c.x IS NOT NULL AND c.y IS NOT NULL THEN c.x ELSE f.cx END AS x,
+             CASE WHEN c.x IS NOT NULL AND c.y IS NOT NULL THEN c.y ELSE f.cy END AS y,
+             CASE WHEN c.x IS NOT NULL AND c.y IS NOT NULL THEN 'observation' ELSE 'centroid' END AS position_source
+      FROM (COUNTS) c JOIN visits v ON c.visit_id = v.visit_id JOIN site_main sm ON v.site_id = sm.site_id
+      JOIN samples sa ON sa.sample_id = c.sample_id
+      LEFT JOIN site_fact f ON f.site_id = coalesce(sa.site_id, sm.main_site_id)
+      WHERE c.observation_id IS NOT NULL AND c.count IS NOT NULL AND c.count <> 999
+        AND sm.main_site_id IN (SELECT site_id FROM chosen)
+    ),
+    p AS (
+      SELECT 'plant', p.observation_id, p.visit_id, p.scheme, p.location, CAST(NULL AS VARCHAR), p.date,
+             p.species_id, CAST(NULL AS VARCHAR), (p.class_min + p.class_max) / 2.0, o.x, o.y, 'observation'
+      FROM (PLANTS) p JOIN visits v ON p.visit_id = v.visit_id JOIN site_main sm ON v.site_id = sm.site_id
+      JOIN observations o ON o.observation_id = p.observation_id
+      WHERE (p.validation_status IS NULL OR p.validation_status <> -1) AND p.has_point
+        AND sm.main_site_id IN (SELECT site_id FROM chosen)
+    )
+    SELECT *, count > 0 AS present FROM (SELECT * FROM a WHERE x IS NOT NULL UNION ALL SELECT * FROM p)""")
+    problems = differences(jobs.area_observations(spark, str(folder)), con, sql)
+    assert not problems, "\n".join(problems)
