@@ -66,19 +66,22 @@ def point_box(df: DataFrame, x: str = "x", y: str = "y") -> DataFrame:
 
 
 def zone_containing_point(points: DataFrame, zones: DataFrame, id_col: str,
-                          cell: float = 5000.0) -> DataFrame:
+                          cell: float = 5000.0, by: tuple[str, ...] = ()) -> DataFrame:
     """For each point (``id_col``, ``x``, ``y``), the lowest ``zone_id`` whose
     polygon contains it (boundary counts).  Points in no zone are absent.
 
-    ``zones`` carries ``zone_id``, ``zone``, ``g``, ``e`` and a bounding box.
+    ``zones`` carries ``zone_id``, ``zone``, ``g``, ``e``, a bounding box and
+    the columns ``by`` (for example ``layer``); with ``by`` the answer is per
+    point and value, so several layers are matched in one join.
     """
     pts = point_box(points.where(F.col("x").isNotNull() & F.col("y").isNotNull()))
     pairs = candidate_pairs(pts.select(id_col, "x", "y", *BOX),
-                            zones.select("zone_id", "zone", "g", "e", *BOX), cell)
+                            zones.select("zone_id", "zone", "g", "e", *BOX, *by), cell)
     hit = pairs.where(G.is_polygon(F.col("r_g"))
                       & G.point_in_polygon(F.col("x"), F.col("y"), F.col("r_e"), G.n_parts(F.col("r_g"))))
-    return hit.groupBy(id_col).agg(F.min(F.struct("r_zone_id", "r_zone")).alias("m")).select(
-        id_col, F.col("m.r_zone_id").alias("zone_id"), F.col("m.r_zone").alias("zone"))
+    keys = [id_col, *[F.col("r_" + b).alias(b) for b in by]]
+    return hit.groupBy(*keys).agg(F.min(F.struct("r_zone_id", "r_zone")).alias("m")).select(
+        id_col, *by, F.col("m.r_zone_id").alias("zone_id"), F.col("m.r_zone").alias("zone"))
 
 
 def features_meeting(features: DataFrame, zones: DataFrame, id_col: str, cell: float = 5000.0,

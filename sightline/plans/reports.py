@@ -223,6 +223,16 @@ def bycatch(t: SourceTables, species_id: int = 1001) -> DataFrame:
         F.min("date").alias("first_date"), F.max("date").alias("last_date"))
 
 
+def site_zones_by_centroid(t: SourceTables, layers: list[str], sites: DataFrame | None = None) -> DataFrame:
+    """(site_id, one column per layer): the zone of each layer containing the
+    site's centroid, found for all layers in one spatial join; boundary
+    counts as inside, ties go to the lowest zone id."""
+    c = base.site_centroids(t, sites).select("site_id", F.col("cx").alias("x"), F.col("cy").alias("y"))
+    hits = spatial.zone_containing_point(c, base.zone_geometry(t, layers), "site_id", by=("layer",))
+    return hits.groupBy("site_id").agg(*[
+        F.max(F.when(F.col("layer") == layer, F.col("zone"))).alias(layer) for layer in layers])
+
+
 def site_zone_by_centroid(t: SourceTables, layer: str, sites: DataFrame | None = None) -> DataFrame:
     """(site_id, zone) for the zone of ``layer`` containing each site's
     centroid; boundary counts as inside, ties go to the lowest zone id."""
@@ -274,10 +284,8 @@ def trap_effort(t: SourceTables, protocol_tag: str = "trap") -> DataFrame:
     sites = t.sites.join(base.schemes(t).select("scheme_id", "scheme"), "scheme_id", "left").select(
         "site_id", "scheme", F.col("name").alias("location"), "geom_wkt")
     sites_used = sites.join(per_day.select("site_id").distinct(), "site_id", "left_semi")
-    prov = site_zone_by_centroid(t, "province", sites_used)
-    eco = site_zone_by_centroid(t, "ecoregion", sites_used)
-    return (per_day.join(sites.drop("geom_wkt"), "site_id", "left").join(prov, "site_id", "left")
-            .join(eco, "site_id", "left")
+    zones = site_zones_by_centroid(t, ["province", "ecoregion"], sites_used)
+    return (per_day.join(sites.drop("geom_wkt"), "site_id", "left").join(zones, "site_id", "left")
             .select("site_id", "scheme", "location", "date", "province", "ecoregion", "catch",
                     F.when(F.col("all_per_protocol"), F.col("traps_all")).cast("bigint").alias("n_traps")))
 
