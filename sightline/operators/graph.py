@@ -34,7 +34,7 @@ def _small_star(e: DataFrame) -> DataFrame:
     return to_min.unionByName(self_to_min).where(F.col("src") != F.col("dst")).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100, checkpoint: bool = True) -> DataFrame:
+def connected_components(edges: DataFrame, checkpoint: bool = True) -> DataFrame:
     """``(node, component)`` for every node named in ``edges(src, dst)``;
     ``component`` is the smallest node id of the node's component.  Self
     loops only register a node."""
@@ -43,14 +43,13 @@ def connected_components(edges: DataFrame, max_rounds: int = 100, checkpoint: bo
         F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct()
     if checkpoint:
         e = e.checkpoint()
-    for _ in range(max_rounds):
+    changed = True
+    while changed:
         nxt = _small_star(_large_star(e))
         if checkpoint:
             nxt = nxt.checkpoint()
         changed = not nxt.exceptAll(e).isEmpty() or not e.exceptAll(nxt).isEmpty()
         e = nxt
-        if not changed:
-            break
     label = e.groupBy("src").agg(F.min("dst").alias("component"))
     return nodes.join(label.withColumnRenamed("src", "node"), "node", "left").select(
         "node", F.coalesce(F.col("component"), F.col("node")).alias("component"))
