@@ -5,10 +5,10 @@ Each function takes a session and the folder of the Parquet tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sightline.llm import decontamination, packing, sharding, simhash, substring_dedup, token_files
+from sightline.llm import decontamination, packing, quality, sharding, simhash, substring_dedup, token_files, toxicity
 from sightline.llm.token_ids import tokenizer_path
 from sightline.session import work_folder
 
@@ -36,6 +36,28 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
                         F.lit(None).cast("int").alias("grown_shard"))
 
 
+def _held_out(parts: int, part: int) -> Column:
+    """Documents kept out of learning: one in ``parts``, by a checksum of the id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == part, F.lit(False))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, learnt from two thirds of the labels."""
+    labels = _read(spark, folder, "labels").where(~_held_out(3, 1)).select("doc_id", F.col("quality").alias("label"))
+    scored = quality.score_quality(_read(spark, folder, "documents"), labels)
+    return scored.select("doc_id", _held_out(3, 1).alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learnt from three quarters of the labels."""
+    labels = _read(spark, folder, "labels").where(~_held_out(4, 2)).select("doc_id", F.col("toxic").alias("label"))
+    scored = toxicity.score_toxicity(_read(spark, folder, "documents"), labels)
+    return scored.select("document.doc_id", "score").select(
+        "doc_id", _held_out(4, 2).alias("held_out"), "score",
+        (F.col("score") >= toxicity.CUT_OFF).cast("int").alias("predicted"))
+
+
 def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Token ids of all documents, written to files and read back."""
     target = work_folder(spark, "token-files")
