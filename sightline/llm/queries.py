@@ -8,7 +8,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sightline.llm import decontamination, packing, quality, sharding, simhash, substring_dedup, token_files, toxicity
+from sightline.llm import (
+    decontamination,
+    language_model,
+    packing,
+    quality,
+    sharding,
+    simhash,
+    spot_signatures,
+    substring_dedup,
+    token_files,
+    toxicity,
+)
 from sightline.llm.token_ids import tokenizer_path
 from sightline.session import work_folder
 
@@ -49,6 +60,15 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
+def spot_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and of its half-edited copy, compared."""
+    digest = lambda name: F.sha2(F.array_join(name, " "), 256)
+    compared = spot_signatures.compare_with_edited(_read(spark, folder, "documents"))
+    return compared.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
+                           digest("signatures").alias("fingerprint"), digest("edited_signatures").alias("edited_fingerprint"),
+                           "near_edited", "near_next")
+
+
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learnt from three quarters of the labels."""
     labels = _read(spark, folder, "labels").where(~_held_out(4, 2)).select("doc_id", F.col("toxic").alias("label"))
@@ -76,3 +96,9 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("document.doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
                         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
                         (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How well each document's words can be told from the words around them."""
+    scored = language_model.score_documents(_read(spark, folder, "documents"))
+    return scored.select("document.doc_id", "n_words", "log_likelihood", "per_word")

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sightline.llm.words import ALPHANUMERIC, hash_words, keyed, split_words, text_chunks
+from sightline.llm.words import ALPHANUMERIC, WordTable, hash_words, keyed, split_words, text_chunks
 
 #: Scores from here on count as toxic.
 CUT_OFF = 0.3
@@ -29,7 +29,7 @@ CUT_OFF = 0.3
 SAMPLE_PER_CLASS, SAMPLE_WORDS = 4000, 20_000
 #: Words in fewer sample texts than this have no embedding.
 WORD_TEXTS = 5
-SLOTS, DIMENSIONS, WIDTHS, FILTERS = 1 << 21, 8, (1, 2, 3), 4
+DIMENSIONS, WIDTHS, FILTERS = 8, (1, 2, 3), 4
 EPOCHS, BATCH, RATE = 6, 64, 0.01
 #: Function words that tell languages apart.
 FUNCTION_WORDS = {
@@ -48,19 +48,8 @@ class Texts(NamedTuple):
     first: np.ndarray
 
 
-class Vocabulary(NamedTuple):
-    """Hash table from words to rows of the embeddings; row 0 is every other word."""
-
-    slots: np.ndarray
-    hashes: np.ndarray
-
-    def rows(self, texts: Texts) -> Texts:
-        row = self.slots[(texts.words % np.uint64(SLOTS)).astype(np.int64)]
-        return Texts(np.where(self.hashes[row] == texts.words, row, 0), texts.first)
-
-
 class Model(NamedTuple):
-    vocabulary: Vocabulary
+    vocabulary: WordTable
     embeddings: np.ndarray
     filters: list[np.ndarray]
     weights: np.ndarray
@@ -73,16 +62,17 @@ def _hashed(texts: list[str | None]) -> Texts:
     return Texts(hash_words(words), words.first)
 
 
-def _vocabulary(texts: Texts) -> Vocabulary:
+def _vocabulary(texts: Texts) -> WordTable:
     text_of = np.repeat(np.arange(len(texts.first) - 1), np.diff(texts.first))
     order = np.lexsort([text_of, texts.words])
     word, text = texts.words[order], text_of[order]
     fresh = np.append(True, (word[1:] != word[:-1]) | (text[1:] != text[:-1]))[:len(word)]
     words, count = np.unique(word[fresh], return_counts=True)
-    hashes = np.append(np.uint64(0), words[count >= WORD_TEXTS])
-    slots = np.zeros(SLOTS, np.int32)
-    slots[(hashes[1:] % np.uint64(SLOTS)).astype(np.int64)] = np.arange(1, len(hashes))
-    return Vocabulary(slots, hashes)
+    return WordTable.of(words[count >= WORD_TEXTS])
+
+
+def _rows(texts: Texts, vocabulary: WordTable) -> Texts:
+    return Texts(vocabulary.find(texts.words), texts.first)
 
 
 def _pooled(texts: Texts, responses: list[np.ndarray]) -> np.ndarray:
@@ -116,12 +106,12 @@ def _logits(texts: Texts, model: Model) -> np.ndarray:
     return np.maximum(top, 0) @ model.weights + model.bias
 
 
-def _language(texts: Texts, vocabulary: Vocabulary) -> np.ndarray:
+def _language(texts: Texts, vocabulary: WordTable) -> np.ndarray:
     """The language with most function words in each text; the number of languages if it has none."""
     counts = []
     for listed in FUNCTION_WORDS.values():
         known = np.zeros(len(vocabulary.hashes), np.int64)
-        known[vocabulary.rows(_hashed([listed])).words] = 1
+        known[vocabulary.find(_hashed([listed]).words)] = 1
         known[0] = 0
         total = np.append(0, np.cumsum(known[texts.words]))
         counts.append(total[texts.first[1:]] - total[texts.first[:-1]])
@@ -146,7 +136,7 @@ def _word_signal(texts: Texts, toxic: np.ndarray, words: int) -> np.ndarray:
 def fit(texts: Texts, toxic: np.ndarray, share: float) -> Model:
     """Fit the network; ``share`` is the share of toxic texts outside the sample."""
     vocabulary = _vocabulary(texts)
-    texts, size = vocabulary.rows(texts), len(vocabulary.hashes)
+    texts, size = _rows(texts, vocabulary), len(vocabulary.hashes)
     random = np.random.default_rng(7)
     order = random.permutation(len(toxic))
     held, own = order[:len(order) // 4], order[len(order) // 4:]
@@ -211,7 +201,7 @@ def _best_cut(logits: np.ndarray, toxic: np.ndarray, weight: np.ndarray) -> floa
 
 def score(texts: Texts, model: Model) -> np.ndarray:
     """Toxicity from 0 to 1; ``CUT_OFF`` is where each language's cut-off lies."""
-    texts = model.vocabulary.rows(texts)
+    texts = _rows(texts, model.vocabulary)
     shifted = _logits(texts, model) - model.cut_offs[_language(texts, model.vocabulary)] + np.log(CUT_OFF / (1 - CUT_OFF))
     return 1 / (1 + np.exp(-np.clip(shifted, -50, 50)))
 

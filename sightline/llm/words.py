@@ -105,6 +105,24 @@ def hash_runs(hashes: np.ndarray, length: int) -> np.ndarray:
     return total
 
 
+class WordTable(NamedTuple):
+    """Numbers for a list of words, found by hash; every other word is 0."""
+
+    slots: np.ndarray
+    hashes: np.ndarray
+
+    @classmethod
+    def of(cls, hashes: np.ndarray) -> WordTable:
+        """Number the words with these hashes from 1 on; of two that share a slot the first stays."""
+        slots = np.zeros(1 << 21, np.int32)
+        slots[(hashes[::-1] % np.uint64(len(slots))).astype(np.int64)] = np.arange(len(hashes), 0, -1)
+        return cls(slots, np.append(np.uint64(0), hashes))
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        row = self.slots[(hashes % np.uint64(len(self.slots))).astype(np.int64)]
+        return np.where(self.hashes[row] == hashes, row, 0)
+
+
 def text_chunks(batches: Iterable[pa.RecordBatch], column: str = "text",
                 limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches into slices of about ``limit`` bytes of text each."""
