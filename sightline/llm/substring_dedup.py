@@ -28,7 +28,7 @@ from sightline.llm.words import hash_runs, hash_words, input_parts, keyed, split
 SEED_WORDS = 4
 #: Buckets per input partition: keeps a bucket's text well below one partition's.
 BUCKETS_PER_PART = 16
-PACK_BYTES = 16_000_000
+PACK_BYTES = 6_000_000
 _WORD = re.compile(rb"[^ \t-\r]+[ \t-\r]*")
 _PACKED = "bucket long, runs binary, places binary, repeats binary"
 _SPANS = "key long, start long, windows long"
@@ -58,7 +58,7 @@ def _spans(places: np.ndarray) -> np.ndarray:
 def _pack(batches: Iterator[pa.RecordBatch], window: int, buckets: int) -> Iterator[pa.RecordBatch]:
     """Cut each text into runs of windows with one minimiser, by bucket."""
     seed = min(SEED_WORDS, window)
-    squeeze = zstandard.ZstdCompressor(level=1).compress
+    squeeze = zstandard.ZstdCompressor(level=3).compress
     for chunk in text_chunks(batches, limit=PACK_BYTES):
         chunk = chunk.take(pc.sort_indices(chunk.column("key")))
         keys = chunk.column("key").to_numpy()
