@@ -100,10 +100,9 @@ def egg_counts(spark, root, drop_rejected: bool = True):
 # --- reports ----------------------------------------------------------------
 
 def permit_report(spark: SparkSession, root: str, year: int = 2024, out: str | None = None) -> DataFrame:
-    """Permit report; with ``out`` also written as ``;``-separated text."""
+    """Permit report, also written as ``;``-separated text to ``out`` (default: a new work folder)."""
     df = reports.permit_report(_t(spark, root), year)
-    if out is not None:
-        write_semicolon_csv(df, out, na="")
+    write_semicolon_csv(df, out or work_folder(spark, "permit_report"), na="")
     return df
 
 
@@ -184,14 +183,13 @@ def approx_count_quantiles(spark, root):
 
 
 def counts_csv_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """The count table as sorted ``;``-separated lines (header not numbered);
-    with ``out`` also written as text files per species group."""
+    """The count table as sorted ``;``-separated lines (header not numbered),
+    also written as text files per species group to ``out`` (default: a new work folder)."""
     counts = extracts.counts_extract(_t(spark, root))
     order = [F.col(c).asc_nulls_last() for c in ("scheme", "date", "location", "sample_id", "observation_id")]
     lines = sequence_numbers(counts.select(*order_columns(counts), delimited_lines(counts).alias("line")),
                              order, "line_no")
-    if out is not None:
-        storage.write_lines_per_group(lines, out, header_line(counts))
+    storage.write_lines_per_group(lines, out or work_folder(spark, "counts_csv_export"), header_line(counts))
     return lines.select("line_no", "line")
 
 
@@ -336,13 +334,13 @@ def visit_index(spark, root):
 # --- deliveries -------------------------------------------------------------
 
 def harmonise_sightings(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Typed delivery; with ``out`` also the harmonised table and the
-    quarantine (rows without position or date, with the reason)."""
+    """Typed delivery.  Writes the harmonised table and the quarantine (rows
+    without position or date, with the reason) below ``out`` (default: a new work folder)."""
     t = _t(spark, root)
     df = deliveries.harmonise_sightings(t)
-    if out is not None:
-        write_snapshot(df, f"{out}/harmonised")
-        write_snapshot(deliveries.quarantined_sightings(t), f"{out}/quarantine")
+    out = out or work_folder(spark, "harmonise_sightings")
+    write_snapshot(df, f"{out}/harmonised")
+    write_snapshot(deliveries.quarantined_sightings(t), f"{out}/quarantine")
     return df
 
 
@@ -375,13 +373,15 @@ def abundance_class_from_count(spark, root):
 
 
 def migration_batch(spark: SparkSession, root: str, year: int = 2024, out: str | None = None) -> DataFrame:
-    """Migration batch; with ``out`` also written with separate review tables
-    for sightings without a site and late sightings."""
+    """Migration batch.  Writes it and separate review tables for sightings
+    without a site and late sightings below ``out`` (default: a new work folder)."""
     df = deliveries.migration_batch(_t(spark, root), year)
-    if out is not None:
-        write_snapshot(df.where(F.col("batch").isin("migrate", "unmatched")), f"{out}/batch")
-        write_snapshot(df.where(F.col("batch") == "no_site"), f"{out}/review_no_site")
-        write_snapshot(df.where(F.col("batch") == "late"), f"{out}/review_late")
+    out = out or work_folder(spark, "migration_batch")
+    write_snapshot(df, f"{out}/all")
+    df = spark.read.parquet(f"{out}/all").select(df.columns)  # so that the search runs once
+    write_snapshot(df.where(F.col("batch").isin("migrate", "unmatched")), f"{out}/batch")
+    write_snapshot(df.where(F.col("batch") == "no_site"), f"{out}/review_no_site")
+    write_snapshot(df.where(F.col("batch") == "late"), f"{out}/review_late")
     return df
 
 

@@ -1,9 +1,9 @@
 """Ordering operators without a single-partition window.
 
-``sequence_numbers`` numbers rows 1..n in a global order.  The rows are
-range-partitioned by the sort keys, each partition numbers its own rows, and
-per-partition offsets come from a tiny table of partition sizes.  No window
-over the whole table runs in one task.
+``sequence_numbers`` numbers rows 1..n in a global order.  The sorted rows are
+stored once below the session's shared work folder, so that the numbers and
+the sizes of the partitions before them come from the same cut of the rows.
+No window over the whole table runs in one task.
 """
 
 from __future__ import annotations
@@ -11,19 +11,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sightline.session import work_folder
+
 
 def sequence_numbers(df: DataFrame, order: list[Column], name: str = "row_no") -> DataFrame:
     """Add ``name`` = 1, 2, ... following ``order`` (which must be total)."""
-    sorted_df = df.sort(*order).withColumn("_part", F.spark_partition_id())
-    local = sorted_df.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
-    sizes = sorted_df.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.withColumn(
-        "_offset", F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(
-            Window.unboundedPreceding, -1)), F.lit(0)))
-    return (local.join(F.broadcast(offsets.select("_part", "_offset")), "_part")
-            .withColumn(name, (F.col("_offset") + F.col("_local")).cast("bigint"))
-            .drop("_part", "_local", "_offset"))
+    path = f"{work_folder(df.sparkSession, 'numbering')}/sorted"
+    df.sort(*order).withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    rows = df.sparkSession.read.parquet(path).withColumn("_part", F.shiftright("_row", 33))
+    sizes = rows.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.select("_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_offset"))
+    within = F.col("_row") - F.shiftleft("_part", 33)
+    return (rows.join(F.broadcast(offsets), "_part")  # one row per partition
+            .withColumn(name, F.col("_offset") + within + 1).drop("_part", "_row", "_offset"))
 
 
 def dense_ids(df: DataFrame, keys: list[str], order: list[Column] | None = None,

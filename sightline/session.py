@@ -3,11 +3,12 @@
 Jobs that must store intermediate or final tables (snapshots, merges,
 iterative searches) write below the cluster's checkpoint folder, which is
 read from the running session.  Callers set ``spark.checkpoint.dir`` once
-for the cluster; the library never falls back to a machine-local folder.
+for the cluster; only a session that runs on one machine may leave it out.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -33,14 +34,17 @@ def configure(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the session.
 
-    Raises ``RuntimeError`` when the session has none, because a
-    machine-local fallback would not survive the loss of an executor.
+    A session in local mode without one gets a temporary folder.  On a cluster
+    that raises ``RuntimeError``, because executors share no local folder.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
         if root:
             spark.sparkContext.setCheckpointDir(root)
+    if not root and spark.sparkContext.master.split("[")[0] == "local":
+        root = tempfile.mkdtemp(prefix="sightline-")
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         raise RuntimeError(
             "set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a "

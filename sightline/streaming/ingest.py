@@ -1,12 +1,9 @@
 """Streaming ingest of outside sightings deliveries.
 
 Raw rows arrive as text in order of delivery.  Each micro-batch is typed
-with the same rules as the batch harmonisation; exact repeats are dropped
-with streaming state keyed on the whole row.  The row's ``delivered``
-timestamp is part of that key and carries the watermark, so state for a
-delivery is released once later deliveries have moved the watermark past
-it.  Sightings delivered years after they were made are still kept: the
-watermark runs on delivery time, not on the date of the sighting.
+with the same rules as the batch harmonisation.  Exact repeats are dropped by
+comparing a batch with the stored rows of its own delivery months, so a row is
+kept exactly once however late it arrives.
 
 Valid rows and quarantined rows (no position or no date) go to their own
 folders.  Every micro-batch writes into a folder named by its batch id with
@@ -16,9 +13,11 @@ rows are neither lost nor repeated.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from sightline.plans.deliveries import typed_sightings
 from sightline.sources.tables import SCHEMAS
@@ -27,35 +26,51 @@ STREAM_COLUMNS = ["record_id", "scheme_id", "scientific_name", "date", "x", "y",
                   "delivered"]
 
 
-def deduplicated(raw: DataFrame, delay: str = "7 days") -> DataFrame:
-    """Drop exact repeats of raw delivery rows, keeping state only until the
-    delivery watermark passes."""
+def _unseen(batch: DataFrame, batch_id: int, seen: str) -> DataFrame:
+    """Rows of ``batch`` that no other batch has brought, each once.
+
+    Exact repeats share their ``delivered`` value, so a batch is compared only
+    with stored rows of its own delivery months, however old those are.  Rows
+    that an interrupted run of the same batch stored do not count.
+    """
     keys = SCHEMAS["sightings"].fieldNames()
-    # watermarks need a zoned timestamp; the copy is a function of
-    # ``delivered``, so adding it to the key does not change what repeats
-    rows = raw.withColumn("_event", F.col("delivered").cast("timestamp"))
-    return rows.withWatermark("_event", delay).dropDuplicates([*keys, "_event"]).drop("_event")
+    rows = batch.select(*keys).distinct().withColumn("month", F.trunc("delivered", "month"))
+    months = [row["month"] for row in rows.select("month").distinct().collect()]
+    schema = StructType([*rows.schema.fields, StructField("batch", LongType())])
+    try:
+        stored = batch.sparkSession.read.schema(schema).parquet(seen)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return rows
+    stored = stored.where(F.col("month").isin(months) & (F.col("batch") != batch_id)).select(
+        *(F.col(key).alias(f"seen_{key}") for key in keys))
+    same = [F.col(key).eqNullSafe(F.col(f"seen_{key}")) for key in keys]
+    return rows.join(stored, same, "left_anti")
 
 
 def start_sightings_ingest(raw: DataFrame, schemes: DataFrame, out: str, quarantine: str, checkpoint: str,
-                           available_now: bool = True, delay: str = "7 days") -> StreamingQuery:
+                           available_now: bool = True) -> StreamingQuery:
     """Start the ingest of a stream of raw sightings rows.
 
     ``out`` receives the harmonised rows and ``quarantine`` the rows without
     a position or date with their reason; both are Parquet folders with one
     sub-folder per micro-batch.  ``checkpoint`` holds the stream's progress
-    and dedup state and must sit on shared storage.
+    and must sit on shared storage; the raw rows that repeats are compared with
+    lie beside ``out``.
     """
-    rows = deduplicated(raw, delay)
+    seen = f"{out.rstrip('/')}-raw"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        typed = typed_sightings(batch, schemes, distinct=False, keep_raw=True)
+        _unseen(batch, batch_id, seen).write.mode("overwrite").partitionBy("month").parquet(f"{seen}/batch={batch_id}")
+        fresh = batch.sparkSession.read.schema(batch.schema).parquet(f"{seen}/batch={batch_id}")
+        typed = typed_sightings(fresh, schemes, distinct=False, keep_raw=True)
         good = typed.where(F.col("problem").isNull()).select(*STREAM_COLUMNS)
         bad = typed.where(F.col("problem").isNotNull()).select("raw.*", "problem")
         good.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
         bad.write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
 
-    writer = rows.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    writer = raw.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
