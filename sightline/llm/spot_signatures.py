@@ -7,15 +7,24 @@ with the same story share most signatures whatever surrounds it.  A document's
 fingerprint is the set of its signatures; the likeness of two documents is
 the Jaccard similarity of their sets.
 
+``near_copies`` finds all documents that are alike.  Most signatures occur in
+one set only and can never be shared, so a set is described by its core (the
+signatures that others hold too) and its size; sets that agree in both are
+compared as one.  Sets meet under their rarest signatures and only within
+neighbouring bands of size.
+
 Everything here is built from DataFrame functions.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sightline.llm.words import NO_ID
+from sightline.operators.graph import connected_components
 from sightline.session import work_folder
 
 #: Common words of English, French, German and Spanish that open a signature.
@@ -92,3 +101,86 @@ def compare_with_edited(docs: DataFrame) -> DataFrame:
     return rows.select(F.when(F.col("key") != NO_ID, F.col("key")).alias("doc_id"), "n_chars", "edited", "signatures",
                        "edited_signatures", likeness("signatures", "edited_signatures").alias("near_edited"),
                        likeness("signatures", "next_signatures").alias("near_next"))
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _with_cores(sets: DataFrame) -> DataFrame:
+    """``(set_id, copies, size, core)`` of the sets that share a signature with
+    another; ``core`` holds the shared ones, rarest first."""
+    spots = sets.select("set_id", F.explode("signatures").alias("signature"))
+    shared = spots.groupBy("signature").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    cores = spots.join(shared, "signature").groupBy("set_id").agg(
+        F.sort_array(F.collect_list(F.struct("n", "signature")))["signature"].alias("core"))
+    return sets.select("set_id", "copies", F.size("signatures").alias("size")).join(cores, "set_id")
+
+
+def _alike(classes: DataFrame, least: float) -> DataFrame:
+    """Pairs ``(src, dst)`` of classes whose sets have a likeness of ``least``
+    or more, a class with itself included if its own sets are that alike."""
+    slack = 1e-9  # rounding must not lose a pair that is exactly alike enough
+    band = lambda size: F.floor(F.log(size) / -math.log(least) + slack)
+    entries = classes.select("class_id", "size", "core", F.posexplode(F.slice("core", F.lit(1), F.col("reach"))).alias(
+        "place", "signature"))
+    short = entries.select("signature", band(F.col("size")).alias("band"), F.struct("size", "class_id").alias("b"),
+                           F.col("core").alias("b_core"), F.col("place").alias("b_place"))
+    long = entries.select("signature", F.explode(F.sequence(
+        F.greatest(band(F.col("size") * least - slack), F.lit(0)), band(F.col("size")))).alias("band"),
+        F.struct("size", "class_id").alias("a"), F.col("core").alias("a_core"), F.col("place").alias("a_place"))
+    sizes = F.col("a.size") + F.col("b.size")
+    room = F.least(F.size("a_core") - F.col("a_place"), F.size("b_core") - F.col("b_place"))
+    before = lambda side: F.slice(f"{side}_core", F.lit(1), F.col(f"{side}_place"))
+    common = F.size(F.array_intersect("a_core", "b_core"))
+    pairs = (long.join(short, ["signature", "band"])
+             .where((F.col("a") > F.col("b")) & (F.col("b.size") >= F.col("a.size") * least - slack)
+                    & (room >= sizes * (least / (1 + least)) - slack)
+                    & ~F.arrays_overlap(before("a"), before("b"))  # a pair counts where it first meets
+                    & (common / (sizes - common) >= least))
+             .select(F.col("a.class_id").alias("src"), F.col("b.class_id").alias("dst")))
+    core = F.size("core")
+    own = classes.where((F.col("sets") > 1) & (core / (2 * F.col("size") - core) >= least))
+    return pairs.unionByName(own.select(F.col("class_id").alias("src"), F.col("class_id").alias("dst")))
+
+
+def near_copies(docs: DataFrame, least: float = 0.8) -> DataFrame:
+    """Group the documents whose signature sets have a likeness of ``least`` or more.
+
+    Returns one row per row of ``docs``: ``doc_id``, ``signatures``,
+    ``group_id`` (the smallest id that a chain of such pairs reaches) and
+    ``n_near`` (how many other rows are alike the row itself).
+
+    Null texts count as empty, and all empty texts are copies of each other.
+    A null id counts as the smallest.  Repeated rows count as copies.
+    """
+    folder = f"{work_folder(docs.sparkSession, 'spot-signatures')}"
+    texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("key"),
+                        F.col("text").cast("string").alias("text"))
+    signed = _stored(with_signatures(texts, "text", "signatures").select("key", "signatures"), f"{folder}/signed")
+    sets = _stored(signed.groupBy("signatures").agg(F.min("key").alias("first"), F.count(F.lit(1)).alias("copies"))
+                   .withColumn("set_id", F.monotonically_increasing_id()), f"{folder}/sets")
+    # so many of a set's rarest signatures must hold one of any set alike; those outside the core never do
+    reach = F.size("core") + 1 - F.ceil(F.col("size") * least - 1e-9).cast("int")
+    cores = _stored(_with_cores(sets).withColumn("reach", reach).where("reach > 0"), f"{folder}/cores")
+    classes = cores.groupBy("core", "size", "reach").agg(
+        F.min("set_id").alias("class_id"), F.count(F.lit(1)).alias("sets"), F.sum("copies").alias("rows"))
+    classes = _stored(classes, f"{folder}/classes")
+    pairs = _stored(_alike(classes, least), f"{folder}/pairs")
+
+    turned = pairs.where("src <> dst").select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    near = (pairs.unionByName(turned).join(classes.select(F.col("class_id").alias("dst"), "rows"), "dst")
+            .groupBy(F.col("src").alias("class_id"))
+            .agg(F.sum("rows").alias("near"), F.max(F.col("src") == F.col("dst")).alias("inside")))
+    linked = (cores.join(classes.select("core", "size", "class_id"), ["core", "size"]).join(near, "class_id")
+              .join(connected_components(pairs).withColumnRenamed("node", "class_id"), "class_id")
+              .select("set_id", "component", "near", "inside"))
+    found = sets.join(linked, "set_id", "left")
+    smallest = found.where("component IS NOT NULL").groupBy("component").agg(F.min("first").alias("smallest"))
+    found = found.join(smallest, "component", "left").select(
+        "signatures", F.coalesce("smallest", "first").alias("group"),
+        (F.coalesce("near", F.lit(0)) + F.when(F.col("inside"), 0).otherwise(F.col("copies")) - 1).alias("n_near"))
+    real = lambda name: F.when(F.col(name) != NO_ID, F.col(name))
+    return signed.join(found, "signatures").select(
+        real("key").alias("doc_id"), "signatures", real("group").alias("group_id"), "n_near")

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import random
 from collections import defaultdict
 
 import numpy as np
+import pytest
 import xxhash
 from rows import documents, nothing, texts
 
 from sightline.llm.decontamination import find_benchmark
 from sightline.llm.simhash import keep_one_per_group, near_duplicate_groups
-from sightline.llm.spot_signatures import ANCHORS, compare_with_edited
+from sightline.llm.spot_signatures import ANCHORS, compare_with_edited, near_copies
 from sightline.llm.substring_dedup import remove_repeats
 from sightline.llm.words import ALPHANUMERIC
 
@@ -82,18 +84,22 @@ def test_benchmark_passages(spark):
     assert find_benchmark(documents(spark), spark.createDataFrame([], "item_id long, text string")).where("n_hit > 0").count() == 0
 
 
+def _spots(text):
+    chain, anchor, words = [], None, "".join(c if c.isalnum() else " " for c in (text or "").lower()).split()
+    for word in words:
+        if word in ANCHORS:
+            anchor = word
+        else:
+            chain.append((anchor, word))
+            anchor = None
+    return {(a, x, y) for (a, x), (_, y) in zip(chain, chain[1:], strict=False) if a} or {tuple(words)}
+
+
+def _likeness(a, b):
+    return len(a & b) / len(a | b)
+
+
 def test_spot_signatures(spark):
-    def spots(text):
-        chain, anchor, words = [], None, "".join(c if c.isalnum() else " " for c in text.lower()).split()
-        for word in words:
-            if word in ANCHORS:
-                anchor = word
-            else:
-                chain.append((anchor, word))
-                anchor = None
-        return {(a, x, y) for (a, x), (_, y) in zip(chain, chain[1:], strict=False) if a} or {tuple(words)}
-
-    likeness = lambda a, b: len(a & b) / len(a | b)
     ids = sorted(texts(), reverse=True)
     rows = {row["doc_id"]: row for row in compare_with_edited(documents(spark)).collect()}
     for i, following in zip(ids, [*ids[1:], ids[0]], strict=True):
@@ -101,7 +107,31 @@ def test_spot_signatures(spark):
         half = len(text) // 2
         edited = text[:len(text) - half] + after[:half]
         assert rows[i]["edited"] == edited
-        assert np.isclose(rows[i]["near_edited"], likeness(spots(text), spots(edited)))
-        assert np.isclose(rows[i]["near_next"], likeness(spots(text), spots(after)))
+        assert np.isclose(rows[i]["near_edited"], _likeness(_spots(text), _spots(edited)))
+        assert np.isclose(rows[i]["near_next"], _likeness(_spots(text), _spots(after)))
     assert rows[60]["signatures"] == rows[61]["signatures"]
     assert compare_with_edited(nothing(spark)).count() == 0
+
+
+@pytest.mark.parametrize("least", [0.5, 0.8])
+def test_near_copies(spark, least):
+    pick, given = random.Random(11), [*texts().items(), (3, texts()[3]), (None, texts()[4])]
+    for i in range(100, 220):  # made-up letters: one of three forms with some words exchanged, or shortened
+        words = texts()[94].split()[300 * (i % 3):300 * (i % 3) + pick.choice([40, 150, 180])]
+        for _ in range(pick.randint(0, 9)):
+            words[pick.randrange(len(words))] = pick.choice(["new", "other", f"own{i}"])
+        given.append((i, " ".join(words)))
+    spots = [_spots(text) for _, text in given]
+    near = [[b for b in range(len(given)) if b != a and _likeness(spots[a], spots[b]) >= least] for a in range(len(given))]
+    order = lambda i: (i is not None, i)
+    group, changed = [i for i, _ in given], True
+    while changed:
+        changed = False
+        for a, others in enumerate(near):
+            low = min([group[a], *(group[b] for b in others)], key=order)
+            changed, group[a] = changed or low != group[a], low
+    assert len(set(group)) < len(given) - 60
+    found = near_copies(spark.createDataFrame(given, "doc_id long, text string"), least).collect()
+    assert sorted(((row["doc_id"], row["group_id"], row["n_near"]) for row in found), key=str) == sorted(
+        ((i, own, len(others)) for (i, _), own, others in zip(given, group, near, strict=True)), key=str)
+    assert near_copies(nothing(spark)).count() == 0
