@@ -64,14 +64,13 @@ def spot_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of every document and of its half-edited copy, compared,
     with the group of documents that are alike and their number."""
     docs = _read(spark, folder, "documents")
-    digest = lambda name: F.sha2(F.array_join(name, " "), 256)
     compared = spot_signatures.compare_with_edited(docs).select(
-        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), digest("signatures").alias("fingerprint"),
-        digest("edited_signatures").alias("edited_fingerprint"), "near_edited", "near_next")
-    groups = spot_signatures.near_copies(docs).select(
-        F.col("doc_id").alias("id"), digest("signatures").alias("print"), "group_id", "n_near").distinct()
-    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("fingerprint") == F.col("print"))
-    return compared.join(groups, same).drop("id", "print")
+        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
+        spot_signatures.fingerprint("signatures").alias("fingerprint"),
+        spot_signatures.fingerprint("edited_signatures").alias("edited_fingerprint"), "near_edited", "near_next")
+    groups = spot_signatures.near_copies(docs).withColumnRenamed("fingerprint", "of")
+    # null-safe, as a plain equality would filter the texts by their fingerprints before anything else
+    return compared.join(groups, F.col("fingerprint").eqNullSafe(F.col("of"))).drop("of")
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -51,6 +51,11 @@ def with_signatures(rows: DataFrame, text: str, name: str) -> DataFrame:
         F.array(F.hash("_glued")))).drop("_glued", "_chain", "_spots")
 
 
+def fingerprint(name: str) -> Column:
+    """A digest of the signature set in column ``name``; equal sets have equal ones."""
+    return F.sha2(F.array_join(name, " "), 256)
+
+
 def likeness(a: str, b: str) -> Column:
     """Jaccard similarity of two signature sets."""
     shared = F.size(F.array_intersect(a, b))
@@ -148,19 +153,20 @@ def _alike(classes: DataFrame, least: float) -> DataFrame:
 def near_copies(docs: DataFrame, least: float = 0.8) -> DataFrame:
     """Group the documents whose signature sets have a likeness of ``least`` or more.
 
-    Returns one row per row of ``docs``: ``doc_id``, ``signatures``,
-    ``group_id`` (the smallest id that a chain of such pairs reaches) and
-    ``n_near`` (how many other rows are alike the row itself).
+    Returns one row per distinct set: its ``fingerprint``, ``group_id`` (the
+    smallest document id that a chain of such pairs reaches) and ``n_near``
+    (to how many other rows each of its documents is alike, copies included).
 
     Null texts count as empty, and all empty texts are copies of each other.
     A null id counts as the smallest.  Repeated rows count as copies.
     """
-    folder = f"{work_folder(docs.sparkSession, 'spot-signatures')}"
+    folder = work_folder(docs.sparkSession, "spot-signatures")
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("key"),
                         F.col("text").cast("string").alias("text"))
-    signed = _stored(with_signatures(texts, "text", "signatures").select("key", "signatures"), f"{folder}/signed")
-    sets = _stored(signed.groupBy("signatures").agg(F.min("key").alias("first"), F.count(F.lit(1)).alias("copies"))
-                   .withColumn("set_id", F.monotonically_increasing_id()), f"{folder}/sets")
+    sets = (with_signatures(texts, "text", "signatures").groupBy("signatures")
+            .agg(F.min("key").alias("first"), F.count(F.lit(1)).alias("copies"))
+            .select(F.monotonically_increasing_id().alias("set_id"), "*", fingerprint("signatures").alias("fingerprint")))
+    sets = _stored(sets, f"{folder}/sets")
     # so many of a set's rarest signatures must hold one of any set alike; those outside the core never do
     reach = F.size("core") + 1 - F.ceil(F.col("size") * least - 1e-9).cast("int")
     cores = _stored(_with_cores(sets).withColumn("reach", reach).where("reach > 0"), f"{folder}/cores")
@@ -178,9 +184,8 @@ def near_copies(docs: DataFrame, least: float = 0.8) -> DataFrame:
               .select("set_id", "component", "near", "inside"))
     found = sets.join(linked, "set_id", "left")
     smallest = found.where("component IS NOT NULL").groupBy("component").agg(F.min("first").alias("smallest"))
-    found = found.join(smallest, "component", "left").select(
-        "signatures", F.coalesce("smallest", "first").alias("group"),
-        (F.coalesce("near", F.lit(0)) + F.when(F.col("inside"), 0).otherwise(F.col("copies")) - 1).alias("n_near"))
-    real = lambda name: F.when(F.col(name) != NO_ID, F.col(name))
-    return signed.join(found, "signatures").select(
-        real("key").alias("doc_id"), "signatures", real("group").alias("group_id"), "n_near")
+    group = F.coalesce("smallest", "first")
+    alone = F.when(F.col("inside"), 0).otherwise(F.col("copies"))
+    return found.join(smallest, "component", "left").select(
+        "fingerprint", F.when(group != NO_ID, group).alias("group_id"),
+        (F.coalesce("near", F.lit(0)) + alone - 1).alias("n_near"))

@@ -12,7 +12,7 @@ from rows import documents, nothing, texts
 
 from sightline.llm.decontamination import find_benchmark
 from sightline.llm.simhash import keep_one_per_group, near_duplicate_groups
-from sightline.llm.spot_signatures import ANCHORS, compare_with_edited, near_copies
+from sightline.llm.spot_signatures import ANCHORS, compare_with_edited, fingerprint, near_copies, with_signatures
 from sightline.llm.substring_dedup import remove_repeats
 from sightline.llm.words import ALPHANUMERIC
 
@@ -131,7 +131,9 @@ def test_near_copies(spark, least):
             low = min([group[a], *(group[b] for b in others)], key=order)
             changed, group[a] = changed or low != group[a], low
     assert len(set(group)) < len(given) - 60
-    found = near_copies(spark.createDataFrame(given, "doc_id long, text string"), least).collect()
+    docs = spark.createDataFrame(given, "doc_id long, text string")
+    prints = with_signatures(docs, "text", "signatures").select("doc_id", fingerprint("signatures").alias("fingerprint"))
+    found = prints.join(near_copies(docs, least), "fingerprint").collect()
     assert sorted(((row["doc_id"], row["group_id"], row["n_near"]) for row in found), key=str) == sorted(
         ((i, own, len(others)) for (i, _), own, others in zip(given, group, near, strict=True)), key=str)
     assert near_copies(nothing(spark)).count() == 0
