@@ -128,23 +128,24 @@ def _alike(classes: DataFrame, least: float) -> DataFrame:
     or more, a class with itself included if its own sets are that alike."""
     slack = 1e-9  # rounding must not lose a pair that is exactly alike enough
     band = lambda size: F.floor(F.log(size) / -math.log(least) + slack)
-    entries = classes.select("class_id", "size", "core", F.posexplode(F.slice("core", F.lit(1), F.col("reach"))).alias(
-        "place", "signature"))
-    short = entries.select("signature", band(F.col("size")).alias("band"), F.struct("size", "class_id").alias("b"),
-                           F.col("core").alias("b_core"), F.col("place").alias("b_place"))
+    entries = classes.select(F.struct("size", "class_id").alias("set"), F.size("core").alias("held"), F.posexplode(
+        F.slice("core", F.lit(1), F.col("reach"))).alias("place", "signature"))
+    left = F.col("held") - F.col("place")  # so many of the core's signatures can still be shared
+    short = entries.select("signature", band(F.col("set.size")).alias("band"), F.col("set").alias("b"), left.alias("b_left"))
     long = entries.select("signature", F.explode(F.sequence(
-        F.greatest(band(F.col("size") * least - slack), F.lit(0)), band(F.col("size")))).alias("band"),
-        F.struct("size", "class_id").alias("a"), F.col("core").alias("a_core"), F.col("place").alias("a_place"))
-    sizes = F.col("a.size") + F.col("b.size")
-    room = F.least(F.size("a_core") - F.col("a_place"), F.size("b_core") - F.col("b_place"))
-    before = lambda side: F.slice(f"{side}_core", F.lit(1), F.col(f"{side}_place"))
-    common = F.size(F.array_intersect("a_core", "b_core"))
-    pairs = (long.join(short, ["signature", "band"])
-             .where((F.col("a") > F.col("b")) & (F.col("b.size") >= F.col("a.size") * least - slack)
-                    & (room >= sizes * (least / (1 + least)) - slack)
-                    & ~F.arrays_overlap(before("a"), before("b"))  # a pair counts where it first meets
-                    & (common / (sizes - common) >= least))
-             .select(F.col("a.class_id").alias("src"), F.col("b.class_id").alias("dst")))
+        F.greatest(band(F.col("set.size") * least - slack), F.lit(0)), band(F.col("set.size")))).alias("band"),
+        F.col("set").alias("a"), left.alias("a_left"))
+    needed = (F.col("a.size") + F.col("b.size")) * (least / (1 + least)) - slack
+    # only numbers travel here: cores follow once per pair, as long sets meet under many signatures
+    met = (long.join(short, ["signature", "band"])
+           .where((F.col("a") > F.col("b")) & (F.col("b.size") >= F.col("a.size") * least - slack)
+                  & (F.least("a_left", "b_left") >= needed))
+           .select(F.col("a.class_id").alias("src"), F.col("b.class_id").alias("dst")).distinct())
+    core_of = lambda node: classes.select(F.col("class_id").alias(node), F.col("size").alias(f"{node}_size"),
+                                          F.col("core").alias(f"{node}_core"))
+    common = F.size(F.array_intersect("src_core", "dst_core"))
+    pairs = (met.join(core_of("src"), "src").join(core_of("dst"), "dst")
+             .where(common / (F.col("src_size") + F.col("dst_size") - common) >= least).select("src", "dst"))
     core = F.size("core")
     own = classes.where((F.col("sets") > 1) & (core / (2 * F.col("size") - core) >= least))
     return pairs.unionByName(own.select(F.col("class_id").alias("src"), F.col("class_id").alias("dst")))
