@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sightline.plans import deliveries, extracts, metadata, reports, sites, volunteers
+from sightline.plans import deliveries, extracts, metadata, planning, reports, sites, volunteers
 from sightline.plans import storage
 from sightline.session import work_folder
 from sightline.sources.sinks import (delimited_lines, header_line, read_snapshot, write_layer,
@@ -418,12 +418,68 @@ def incremental_counts_refresh(spark: SparkSession, root: str, out: str | None =
 
 # --- scheme metadata ----------------------------------------------------------
 
-def counting_periods(spark, root, year: int = 2024, gap_days: int = 30):
-    return metadata.counting_periods(_t(spark, root), year, gap_days)
+def counting_periods(spark, root, year: int = 2025):
+    return metadata.counting_periods(_t(spark, root), year)
 
 
-def scheme_characteristics(spark, root):
-    return metadata.scheme_characteristics(_t(spark, root))
+def scheme_characteristics(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the characteristics table and return it."""
+    path = _out(spark, out, "scheme_characteristics")
+    write_snapshot(metadata.scheme_characteristics(_t(spark, root)), path)
+    return read_snapshot(spark, path)
+
+
+def searched_area(spark, root):
+    return metadata.searched_area(_t(spark, root).outlines.where(F.col("kind") == "search"))
+
+
+# --- planning -----------------------------------------------------------------
+
+def work_packages_extract(spark, root):
+    t = _t(spark, root)
+    return planning.work_packages_extract(t, planning.work_packages(t), planning.package_sites(t))
+
+
+def tasks_extract(spark, root):
+    t = _t(spark, root)
+    return planning.tasks_extract(t, planning.tasks(t), planning.work_packages(t))
+
+
+def site_comments_extract(spark, root):
+    t = _t(spark, root)
+    return planning.site_comments_extract(t, planning.site_remarks(t))
+
+
+def update_targets(spark: SparkSession, root: str, year: int = 2025, out: str | None = None) -> DataFrame:
+    """Write the targets table with one year replaced by the new delivery; returns the table."""
+    t = _t(spark, root)
+    path = _out(spark, out, "update_targets")
+    write_snapshot(planning.update_targets(planning.targets(t), planning.targets(t, "new target"), year), path)
+    return read_snapshot(spark, path)
+
+
+def target_progress(spark, root, year: int = 2025):
+    return planning.target_progress(_t(spark, root), year)
+
+
+def trap_counts(spark, root):
+    return reports.trap_counts(_t(spark, root))
+
+
+def burrow_effort(spark, root, from_year: int = 2022):
+    return deliveries.burrow_effort(_t(spark, root), from_year)
+
+
+def sightings_outside_sites(spark, root):
+    return deliveries.sightings_outside_sites(_t(spark, root))
+
+
+def observer_name_check(spark, root):
+    return deliveries.observer_name_check(_t(spark, root))
+
+
+def track_site_check(spark, root, max_distance: float = 250.0):
+    return sites.track_site_check(_t(spark, root), max_distance)
 
 
 def reassign_visits(spark, root):

@@ -1,17 +1,24 @@
--- Counting period per scheme, protocol and generation of 2024, from the latest year up to 2024 with visits.
-WITH days AS (SELECT DISTINCT scheme_id, protocol, year(start_date) AS year, start_date AS day FROM visits
-              WHERE (validation_status IS NULL OR validation_status <> -1) AND year(start_date) <= 2024),
-g AS (SELECT *, sum(CASE WHEN gap IS NULL OR gap > 30 THEN 1 ELSE 0 END)
-                  OVER (PARTITION BY scheme_id, protocol, year ORDER BY day ROWS UNBOUNDED PRECEDING) AS generation
-      FROM (SELECT *, day - lag(day) OVER (PARTITION BY scheme_id, protocol, year ORDER BY day) AS gap FROM days)),
-per AS (SELECT scheme_id, protocol, year, generation, min(day) AS s, max(day) AS e, count(*) AS n_days FROM g GROUP BY ALL),
-latest AS (SELECT scheme_id, protocol, max(year) AS year FROM per GROUP BY ALL),
-p AS (SELECT per.*, DATE '2024-01-01' + CAST(dayofyear(s) - 1 AS INTEGER) AS start_date,
-             DATE '2024-01-01' + CAST(dayofyear(e) - 1 AS INTEGER) AS end_date
-      FROM per JOIN latest USING (scheme_id, protocol, year))
-SELECT p.scheme_id, sc.name AS scheme, p.protocol, 2024 AS year, CAST(p.generation AS INTEGER) AS generation,
-       p.start_date, p.end_date, CAST(dayofyear(p.start_date) AS INTEGER) AS start_doy,
-       CAST(dayofyear(p.end_date) AS INTEGER) AS end_doy,
-       CAST(floor((dayofyear(p.start_date) + dayofyear(p.end_date)) / 2) AS INTEGER) AS middle_doy,
-       p.n_days, CASE WHEN p.year = 2024 THEN 'visits' ELSE 'latest_year' END AS source
-FROM p LEFT JOIN schemes sc USING (scheme_id)
+-- Counting periods of 2025 from tasks, else work packages, else hand-kept metadata.
+WITH used AS (SELECT DISTINCT scheme_id, protocol FROM visits WHERE start_date >= DATE '2018-01-01'),
+named AS (
+  SELECT *, CASE WHEN scheme_id IN (SELECT scheme_id FROM scheme_metadata WHERE generation = 2) THEN start_date END AS opening
+  FROM @tasks_extract WHERE year = 2025 AND protocol IS NOT NULL
+), planned AS (
+  SELECT scheme_id, protocol, row_number() OVER (PARTITION BY scheme_id, protocol ORDER BY opening) AS generation,
+         min(start_date) AS s, max(end_date) AS e
+  FROM named GROUP BY scheme_id, protocol, opening
+), latest AS (
+  SELECT scheme_id, min(start_date) AS s, max(end_date) AS e
+  FROM (SELECT *, max(year(start_date)) OVER (PARTITION BY scheme_id) AS top FROM work_plans WHERE kind = 'package')
+  WHERE year(start_date) = top GROUP BY 1
+), packaged AS (
+  SELECT l.scheme_id, u.protocol, 1 AS generation, l.s, l.e FROM latest l JOIN used u USING (scheme_id)
+  WHERE l.scheme_id NOT IN (SELECT scheme_id FROM planned)
+)
+SELECT scheme_id, protocol, CAST(generation AS INTEGER) AS generation, s AS period_start, e AS period_end, 'tasks' AS source FROM planned
+UNION ALL SELECT *, 'work package' FROM packaged
+UNION ALL SELECT m.scheme_id, m.protocol, m.generation, CAST(try_strptime(m.season_start, '%d/%m/%Y') AS DATE),
+                 CAST(try_strptime(m.season_end, '%d/%m/%Y') AS DATE), 'metadata'
+FROM scheme_metadata m JOIN used u ON u.scheme_id = m.scheme_id AND u.protocol = m.protocol
+WHERE m.scheme_id NOT IN (SELECT scheme_id FROM packaged)
+  AND NOT EXISTS (SELECT 1 FROM planned p WHERE p.scheme_id = m.scheme_id AND p.protocol = m.protocol)

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sightline.functions import codes
-from sightline.functions.expressions import full_name, is_main_site, normalised_name, round_even
+from sightline.functions import geometry as G
+from sightline.functions.expressions import full_name, is_main_site, joined_distinct, normalised_name, round_even
 from sightline.functions.text import parse_count, parse_date_text, parse_decimal, repair_species_name
 from sightline.operators import merge, ranking, spatial
 from sightline.plans import base
@@ -307,3 +308,51 @@ def burrow_records(t: SourceTables, scheme_tags: tuple[str, ...] = ("hamster", "
     return numbered.select(
         F.concat(F.lit(prefix), F.col("n").cast("string")).alias("visit_ref"), "scheme_id", "site_id", "date",
         "record_id", "count", F.when(F.col("count") > 0, F.lit(1)).otherwise(F.lit(0)).alias("presence"))
+
+
+def burrow_effort(t: SourceTables, from_year: int = 2022) -> DataFrame:
+    """Visits and sites of burrow records per scheme and region: one row per
+    year, and one without a year for the whole cycle since ``from_year``."""
+    regions = t.sites.select("site_id", "region")
+    year = F.year("date")
+    none = F.lit(None).cast("int")
+    periods = F.explode(F.when(year >= from_year, F.array(year, none)).otherwise(F.array(year))).alias("year")
+    return (burrow_records(t).join(regions, "site_id", "left").select("scheme_id", "region", "visit_ref", "site_id", periods)
+            .groupBy("scheme_id", "region", "year")
+            .agg(F.count_distinct("visit_ref").alias("n_visits"), F.count_distinct("site_id").alias("n_sites")))
+
+
+def sightings_outside_sites(t: SourceTables) -> DataFrame:
+    """Sightings outside every main site of their scheme, with the nearest site
+    and the proposed new site (lowest id) that would take them in."""
+    rows = harmonise_sightings(t).where(F.col("scheme_id").isNotNull()).select("record_id", "scheme_id", "date", "x", "y")
+    near = nearest_sites(rows, _main_site_features(t)).withColumnRenamed("site_id", "nearest_site_id")
+    outside = rows.join(near, ["scheme_id", "x", "y"], "left").where(
+        F.col("distance_m").isNull() | (F.col("distance_m") > 0))
+    drawn = t.outlines.where(F.col("kind") == "proposed site").select("outline_id", "scheme_id", "geom_wkt")
+    shapes = base.add_shape_columns(base.with_geometry(drawn)).where(F.col("g").isNotNull()).drop("geom_wkt")
+    points = spatial.point_box(outside.select("scheme_id", "x", "y").distinct())
+    pairs = spatial.candidate_pairs(points, shapes, cell=1000.0, keys=("scheme_id",))
+    inside = G.point_distance(F.col("x"), F.col("y"), F.col("r_g"), F.col("r_e")) == 0
+    taken = pairs.where(inside).groupBy("scheme_id", "x", "y").agg(F.min("r_outline_id").alias("proposed_site_id"))
+    return outside.join(taken, ["scheme_id", "x", "y"], "left").select(
+        "record_id", "scheme_id", "date", "x", "y", "nearest_site_id", "distance_m", "proposed_site_id")
+
+
+def observer_name_check(t: SourceTables) -> DataFrame:
+    """Visits whose lead observer is not the (only) observer named by the plant
+    sightings of that site and day, so that aliases can be added first."""
+    rows = _plant_sightings(t).where(F.col("abundance_code").isNotNull() & F.col("observer").isNotNull())
+    named = (assign_sites(t, rows, keep=("scheme_id", "observer")).where(F.col("site_id").isNotNull())
+             .groupBy("scheme_id", "site_id", "date", normalised_name(F.col("observer")).alias("who"))
+             .agg(F.count(F.lit(1)).alias("n")))
+    lead = t.persons.select("person_id", normalised_name(full_name(F.col("first_name"), F.col("last_name")))
+                            .alias("lead_observer")).where(F.col("lead_observer").isNotNull())
+    visits = (base.visits_filed(t, ["visit_id", "scheme_id", "site_id", "start_date", "person_id"]).drop("site_id")
+              .withColumnRenamed("main_site_id", "site_id").join(lead, "person_id"))
+    differs = F.col("who") != F.col("lead_observer")
+    return (visits.join(named, ["scheme_id", "site_id", "date"])
+            .groupBy("visit_id", "scheme", "site_id", "date", "lead_observer")
+            .agg(joined_distinct(F.col("who"), "; ").alias("delivered_observers"), F.sum("n").alias("n_sightings"),
+                 F.sum(F.when(differs, F.col("n")).otherwise(0)).alias("n_differing"))
+            .where("n_differing > 0"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sightline.functions import codes
 from sightline.functions import geometry as G
-from sightline.functions.expressions import full_name, is_main_site, one_line
+from sightline.functions.expressions import full_name, is_main_site, joined_distinct, one_line
 from sightline.plans import base
 from sightline.sources.tables import SourceTables
 
@@ -179,18 +179,12 @@ def visit_covariates_extract(t: SourceTables) -> DataFrame:
 
 
 def sample_covariates(t: SourceTables) -> DataFrame:
-    """Sample-level covariates in long form: each sample's recorded state
-    (counted or not, complete or not) and remark, per scheme, protocol and
-    visit.  Values are kept raw, as text."""
+    """Sample covariates in long form, values as noted (repeats stay)."""
     v = t.visits.select("visit_id", "scheme_id", "protocol").join(
         base.schemes(t).select("scheme_id", "scheme"), "scheme_id", "left")
-    s = t.samples.select("sample_id", "visit_id",
-                         F.col("not_counted").cast("string").alias("not_counted"),
-                         F.col("is_complete").cast("string").alias("is_complete"),
-                         F.col("notes"))
-    long = s.unpivot(["sample_id", "visit_id"], ["not_counted", "is_complete", "notes"], "covariate", "value")
-    return long.join(v, "visit_id").select(
-        "sample_id", "visit_id", "scheme", "protocol", "covariate", "value", F.lit(None).cast("string").alias("unit"))
+    noted = t.field_values.where(F.col("kind") == "sample").select("sample_id", "attribute", "value", "unit")
+    return noted.join(t.samples.select("sample_id", "visit_id"), "sample_id").join(v, "visit_id").select(
+        "sample_id", "visit_id", "scheme", "protocol", F.col("attribute").alias("covariate"), "value", "unit")
 
 
 def track_length(track: F.Column) -> tuple[F.Column, F.Column]:
@@ -331,24 +325,30 @@ def site_layers(t: SourceTables, schemes: list[str] | None = None, name_pattern:
     return main_rows.unionByName(sub_rows)
 
 
-def egg_counts(t: SourceTables, drop_rejected: bool = True, protocol: str = "egg count",
-               stages: tuple[str, ...] = ("egg", "egg mass")) -> DataFrame:
-    """Egg counts of egg-count visits per observed host plant, section and
-    date: one row per visit and section with the number of plants (samples
-    with an egg record), stems (egg records) and eggs (their summed counts)."""
+#: Numbers noted with an egg count, by attribute id.
+EGG_ATTRIBUTES = {"plant": (43,), "stem": (44, 66), "bud": (45, 67)}
+
+
+def egg_counts(t: SourceTables, drop_rejected: bool = True, protocol: str = "egg count") -> DataFrame:
+    """Eggs per plant, stem and bud on egg-count visits.
+
+    One row per observation with the numbers noted for its plant, stem and
+    bud.  Blank and unreadable numbers are left out; several different ones
+    are joined with '; '.
+    """
     v = base.visits_filed(t, ["visit_id", "scheme_id", "site_id", "protocol", "start_date",
                               "validation_status"])
     v = v.where(F.col("protocol") == protocol)
     if drop_rejected:
         v = v.where(codes.not_rejected(F.col("validation_status")))
-    s = t.samples.select("sample_id", "visit_id")
-    o = t.observations.where(F.col("life_stage").isin(list(stages))).select(
-        "sample_id", "observation_id", "species_id", "number_min")
-    rows = o.join(s, "sample_id").join(v, "visit_id")
+    number = F.regexp_extract(F.trim("value"), r"^\d+$", 0)
+    noted = t.field_values.where((F.col("kind") == "observation") & (number != "")).groupBy("observation_id").agg(
+        *[joined_distinct(F.when(F.col("attribute_id").isin(*ids), number), "; ").alias(part)
+          for part, ids in EGG_ATTRIBUTES.items()])
+    o = t.observations.select("sample_id", "observation_id", "species_id", "number_min")
+    rows = o.join(t.samples.select("sample_id", "visit_id"), "sample_id").join(v, "visit_id")
     sp = F.broadcast(t.species.select("species_id", "common_name"))
-    return (rows.join(sp, "species_id", "left")
-            .groupBy("visit_id", "scheme", "location", "sublocation", "date", "species_id", "common_name")
-            .agg(F.countDistinct("sample_id").alias("n_plants"),
-                 F.count("observation_id").alias("n_stems"),
-                 F.coalesce(F.sum(F.when(codes.usable_count(F.col("number_min")), F.col("number_min"))),
-                            F.lit(0)).cast("bigint").alias("n_eggs")))
+    return (rows.join(noted, "observation_id", "left").join(sp, "species_id", "left")
+            .select("observation_id", "visit_id", "scheme", "location", "sublocation", "date", "species_id",
+                    "common_name", *EGG_ATTRIBUTES, F.col("number_min").alias("n_eggs")))
+

@@ -1,16 +1,8 @@
-"""Scheme metadata: counting periods and scheme characteristics.
-
-The counting period of a protocol is the stretch of the year in which it
-is counted.  It is read from the fieldwork itself: the dates of that year's
-non-rejected visits, else the dates of the latest earlier year that has
-visits, else a hand-kept table.  Schemes with several broods are counted in
-several bursts a year; a gap of more than ``gap_days`` between consecutive
-visit days starts a new generation, numbered by start date.
-
-Every step is a grouped aggregate or a window over one scheme, protocol and
-year of *distinct visit days* (at most 366 rows), so a scheme that holds a
-large share of all visits never piles up in one task: its visits are
-reduced to days by a partial aggregate before the shuffle.
+"""Scheme metadata: counting periods, scheme characteristics and searched area.
+
+The counting period of a protocol is the stretch of the year in which it is
+counted.  It is read from the year's planned tasks, else from the scheme's
+latest work package, else from the hand-kept metadata.
 """
 
 from __future__ import annotations
@@ -18,101 +10,64 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sightline.functions import codes
 from sightline.functions.expressions import is_main_site
-from sightline.plans import base
+from sightline.plans import planning
 from sightline.sources.tables import SourceTables
 
-PERIOD_COLUMNS = ["scheme_id", "scheme", "protocol", "year", "generation", "start_date", "end_date",
-                  "start_doy", "end_doy", "middle_doy", "n_days", "source"]
-
-
-def _generations(days: DataFrame, keys: list[str], gap_days: int) -> DataFrame:
-    """Number bursts of days per ``keys`` (gaps-and-islands on distinct days)."""
-    w = Window.partitionBy(*keys).orderBy("day")
-    starts = days.withColumn("_gap", F.datediff("day", F.lag("day").over(w))).withColumn(
-        "_new", F.when(F.col("_gap").isNull() | (F.col("_gap") > gap_days), 1).otherwise(0))
-    numbered = starts.withColumn("generation", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return numbered.groupBy(*keys, "generation").agg(
-        F.min("day").alias("start_date"), F.max("day").alias("end_date"), F.count(F.lit(1)).alias("n_days"))
+PERIOD_COLUMNS = ["scheme_id", "protocol", "generation", "period_start", "period_end", "source"]
 
 
-def counting_periods(t: SourceTables, year: int = 2024, gap_days: int = 30,
-                     manual: DataFrame | None = None) -> DataFrame:
+def counting_periods(t: SourceTables, year: int = 2025, since: int = 2018) -> DataFrame:
     """Per scheme, protocol and generation: the counting period of ``year``.
 
-    ``source`` says where it came from: ``visits`` (that year's visits),
-    ``latest_year`` (the latest earlier year with visits, moved to ``year``
-    by day of year) or ``manual`` (``manual`` holds scheme_id, protocol,
-    generation, start_doy and end_doy for protocols without any visits).
+    ``source`` says where it comes from.  ``tasks``: from the earliest start
+    to the latest end of the year's tasks; in schemes with a second brood in
+    the metadata every start date opens a generation of its own.  ``work
+    package``: the scheme's packages of their latest year, for every protocol
+    it has used from ``since`` on.  ``metadata``: the hand-kept season of
+    protocols still in use.
     """
-    v = t.visits.where(codes.not_rejected(F.col("validation_status"))).select(
-        "scheme_id", "protocol", F.year("start_date").alias("year"), F.col("start_date").alias("day"))
-    days = v.where(F.col("year") <= year).distinct()
-    per_year = _generations(days, ["scheme_id", "protocol", "year"], gap_days)
-    latest = per_year.groupBy("scheme_id", "protocol").agg(F.max("year").alias("year"))
-    chosen = per_year.join(latest, ["scheme_id", "protocol", "year"])
-    doy = lambda c: F.dayofyear(c)
-    periods = chosen.select(
-        "scheme_id", "protocol", F.lit(year).alias("year"), "generation",
-        F.date_add(F.make_date(F.lit(year), F.lit(1), F.lit(1)), doy("start_date") - 1).alias("start_date"),
-        F.date_add(F.make_date(F.lit(year), F.lit(1), F.lit(1)), doy("end_date") - 1).alias("end_date"),
-        "n_days",
-        F.when(F.col("year") == year, F.lit("visits")).otherwise(F.lit("latest_year")).alias("source"))
-    if manual is not None:
-        known = periods.select("scheme_id", "protocol").distinct()
-        extra = manual.join(known, ["scheme_id", "protocol"], "left_anti").select(
-            "scheme_id", "protocol", F.lit(year).alias("year"), "generation",
-            F.date_add(F.make_date(F.lit(year), F.lit(1), F.lit(1)), F.col("start_doy") - 1).alias("start_date"),
-            F.date_add(F.make_date(F.lit(year), F.lit(1), F.lit(1)), F.col("end_doy") - 1).alias("end_date"),
-            F.lit(None).cast("bigint").alias("n_days"), F.lit("manual").alias("source"))
-        periods = periods.unionByName(extra)
-    start, end = F.dayofyear("start_date"), F.dayofyear("end_date")
-    return periods.join(base.schemes(t).select("scheme_id", "scheme"), "scheme_id", "left").select(
-        "scheme_id", "scheme", "protocol", F.col("year").cast("int").alias("year"),
-        F.col("generation").cast("int").alias("generation"), "start_date", "end_date",
-        start.alias("start_doy"), end.alias("end_doy"), F.floor((start + end) / 2).cast("int").alias("middle_doy"),
-        "n_days", "source")
-
-
-def scheme_characteristics(t: SourceTables, manual: DataFrame | None = None,
-                           periods: DataFrame | None = None) -> DataFrame:
-    """One row per scheme and sampled flag of its main sites.
-
-    Counts active main sites, all main sites, and historically sampled sites
-    (sampled, or no longer active).  ``manual`` (hand-kept columns keyed by
-    scheme_id) and ``periods`` (see ``counting_periods``; first start and
-    last end per scheme) are joined on when given.
+    span = (F.min("start_date").alias("period_start"), F.max("end_date").alias("period_end"))
+    two_broods = F.broadcast(t.scheme_metadata.where("generation = 2").select("scheme_id").distinct()
+                             .withColumn("broods", F.lit(2)))
+    tasks = planning.tasks_extract(t, planning.tasks(t), planning.work_packages(t)).where(
+        F.col("protocol").isNotNull() & (F.col("year") == year)).join(two_broods, "scheme_id", "left")
+    opening = F.when(F.col("broods") == 2, F.col("start_date")).alias("opening")
+    planned = tasks.groupBy("scheme_id", "protocol", opening).agg(*span).withColumn(
+        "generation", F.row_number().over(Window.partitionBy("scheme_id", "protocol").orderBy("opening")))
+    planned = planned.withColumn("source", F.lit("tasks")).select(*PERIOD_COLUMNS)
+
+    used = t.visits.where(F.col("start_date") >= F.make_date(F.lit(since), F.lit(1), F.lit(1))).select(
+        "scheme_id", "protocol").distinct()
+    packages = planning.work_packages(t).groupBy("scheme_id", F.year("start_date").alias("year")).agg(*span)
+    latest = packages.where("year IS NOT NULL").groupBy("scheme_id").agg(
+        F.max_by(F.struct("period_start", "period_end"), "year").alias("latest"))
+    packaged = (latest.join(planned, "scheme_id", "left_anti").join(used, "scheme_id")
+                .select("scheme_id", "protocol", F.lit(1).alias("generation"), "latest.period_start",
+                        "latest.period_end", F.lit("work package").alias("source")))
+
+    kept = (t.scheme_metadata.join(packaged, "scheme_id", "left_anti").join(planned, ["scheme_id", "protocol"], "left_anti")
+            .join(used, ["scheme_id", "protocol"], "left_semi")
+            .select("scheme_id", "protocol", "generation", F.try_to_date("season_start", "d/M/yyyy").alias("period_start"),
+                    F.try_to_date("season_end", "d/M/yyyy").alias("period_end"), F.lit("metadata").alias("source")))
+    return planned.unionByName(packaged).unionByName(kept)
+
+
+def scheme_characteristics(t: SourceTables) -> DataFrame:
+    """The hand-kept metadata with counting periods and numbers of main sites.
+
+    One row per metadata row and ``is_sample`` value among the scheme's main
+    sites.  ``n_historic`` counts the sites that are or were in the sample:
+    sampled now, or no longer active.
     """
-    mains = t.sites.where(is_main_site(F.col("parent_id"))).select(
-        "scheme_id", F.coalesce(F.col("is_sample"), F.lit(False)).alias("is_sample"), "is_active")
-    counts = mains.groupBy("scheme_id", "is_sample").agg(
-        F.count_if(F.col("is_active")).alias("n_active_sites"), F.count(F.lit(1)).alias("n_sites"),
-        F.count_if(F.col("is_sample") | ~F.col("is_active")).alias("n_historically_sampled"))
-    out = base.schemes(t).select("scheme_id", "scheme", "species_group", "scheme_type").join(
-        counts, "scheme_id")
-    if periods is not None:
-        span = periods.groupBy("scheme_id").agg(F.min("start_doy").alias("first_doy"),
-                                                F.max("end_doy").alias("last_doy"),
-                                                F.max("generation").alias("n_generations"))
-        out = out.join(span, "scheme_id", "left")
-    if manual is not None:
-        out = out.join(manual, "scheme_id", "left")
-    return out
-
-
-def update_targets(stored: DataFrame, new: DataFrame, year: int) -> DataFrame:
-    """The stored monitoring targets with one year replaced by ``new``.
-
-    Rows of other years are untouched; all stored rows of ``year`` are
-    dropped and every row of ``new`` for that year is added, so several
-    targets of one scheme and year (different target types) stay apart.
-    Write the result with ``sources.sinks.write_snapshot`` to replace the
-    stored table.
-    """
-    from sightline.operators.merge import replace_partition
-
-    return replace_partition(stored, new, "year", year)
+    sites = t.sites.where(is_main_site(F.col("parent_id"))).groupBy("scheme_id", "is_sample").agg(
+        F.count_if("is_active").alias("n_active"), F.count(F.lit(1)).alias("n_sites"),
+        F.count_if(F.coalesce("is_sample", F.lit(False)) | ~F.col("is_active")).alias("n_historic"))
+    periods = counting_periods(t).drop("source")
+    counts = [F.coalesce(name, F.lit(0)).alias(name) for name in ("n_active", "n_sites", "n_historic")]
+    return (t.scheme_metadata.join(sites, "scheme_id", "left").join(periods, ["scheme_id", "protocol", "generation"], "left")
+            .select("scheme_id", "protocol", "generation", "is_sample", "selection", "cycle_years", "visits_per_season",
+                    "start_year", "priority", "period_start", "period_end", *counts))
 
 
 def searched_area(parcels: DataFrame, season_start_month: int = 7) -> DataFrame:

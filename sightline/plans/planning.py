@@ -1,13 +1,9 @@
-"""Fieldwork planning: work packages, their tasks and dated site remarks.
+"""Fieldwork planning: work packages, their tasks, monitoring targets and
+dated site remarks.
 
-These tables live beside the fieldwork tables in the monitoring database
-but are not part of the standard table set, so every function takes them
-as DataFrames:
-
-* ``work_packages``: work_package_id, scheme_id, name, start_date, end_date
-* ``package_sites``: work_package_id, site_id
-* ``tasks``: task_id, work_package_id, site_id, protocol, name, start_date, end_date
-* ``site_remarks``: site_id, remark, created (timestamp)
+The extracts take their tables as DataFrames; ``work_packages``,
+``package_sites``, ``tasks``, ``targets`` and ``site_remarks`` read them from
+the stored plans and field notes.
 
 Tasks are read starting from the tasks themselves and joined to their
 package and site, never by pairing every site of a scheme with every
@@ -19,10 +15,46 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sightline.functions import codes
+from sightline.functions.text import parse_decimal
+from sightline.operators.merge import replace_partition
 from sightline.plans import base
 from sightline.sources.tables import SourceTables
 
 
+def _plans(t: SourceTables, kind: str) -> DataFrame:
+    return t.work_plans.where(F.col("kind") == kind)
+
+
+def work_packages(t: SourceTables) -> DataFrame:
+    """Planned fieldwork periods of the schemes."""
+    return _plans(t, "package").select(F.col("plan_id").alias("work_package_id"), "scheme_id", "name",
+                                       "start_date", "end_date")
+
+
+def package_sites(t: SourceTables) -> DataFrame:
+    """Main sites that each work package covers."""
+    return _plans(t, "site").select(F.col("parent_id").alias("work_package_id"), "site_id")
+
+
+def tasks(t: SourceTables) -> DataFrame:
+    """Planned counts at a site, each part of a work package."""
+    return _plans(t, "task").select(F.col("plan_id").alias("task_id"), F.col("parent_id").alias("work_package_id"),
+                                    "site_id", "protocol", "name", "start_date", "end_date")
+
+
+def targets(t: SourceTables, kind: str = "target") -> DataFrame:
+    """Yearly monitoring targets, as stored (``target``) or newly delivered
+    (``new target``), with their numbers read from text."""
+    return _plans(t, kind).select("scheme_id", "year", "cycle_years", parse_decimal(F.col("target")).alias("target"),
+                                  "unit", parse_decimal(F.col("cycle_target")).alias("cycle_target"))
+
+
+def site_remarks(t: SourceTables) -> DataFrame:
+    """Remarks that observers left on sites."""
+    return t.field_values.where(F.col("kind") == "site").select("site_id", F.col("value").alias("remark"), "created")
+
+
 def work_packages_extract(t: SourceTables, work_packages: DataFrame, package_sites: DataFrame) -> DataFrame:
     """Work packages per scheme with the first, last and middle day of year
     of their counting period and the number and names of the sites they
@@ -36,7 +68,8 @@ def work_packages_extract(t: SourceTables, work_packages: DataFrame, package_sit
             .join(covered, "work_package_id", "left")
             .select("work_package_id", "scheme", F.col("name").alias("work_package"), "start_date", "end_date",
                     first.alias("first_doy"), last.alias("last_doy"),
-                    F.floor((first + last) / 2).cast("int").alias("middle_doy"),
+                    F.dayofyear(F.date_add("start_date", F.floor(F.datediff("end_date", "start_date") / 2).cast("int")))
+                    .alias("middle_doy"),  # winter periods run into the next year
                     F.coalesce("n_sites", F.lit(0)).alias("n_sites"), "sites"))
 
 
@@ -50,7 +83,7 @@ def tasks_extract(t: SourceTables, tasks: DataFrame, work_packages: DataFrame) -
             .join(wp, "work_package_id").join(sites, "site_id")
             .where(F.col("scheme_id") == F.col("wp_scheme_id")))
     return rows.join(base.schemes(t).select("scheme_id", "scheme"), "scheme_id", "left").select(
-        "task_id", "scheme", "work_package", "location", F.col("name").alias("task"), "protocol", "start_date",
+        "task_id", "scheme_id", "scheme", "work_package", "location", F.col("name").alias("task"), "protocol", "start_date",
         "end_date", F.year("start_date").alias("year"))
 
 
@@ -61,3 +94,39 @@ def site_comments_extract(t: SourceTables, site_remarks: DataFrame) -> DataFrame
     return (site_remarks.join(sites, "site_id")
             .join(base.schemes(t).select("scheme_id", "scheme"), "scheme_id", "left")
             .select("scheme", "site_id", "location", F.to_date("created").alias("date"), "remark"))
+
+
+def update_targets(stored: DataFrame, new: DataFrame, year: int) -> DataFrame:
+    """The stored monitoring targets with one year replaced by ``new``.
+
+    Rows of other years are untouched; all stored rows of ``year`` are
+    dropped and every row of ``new`` for that year is added, so several
+    targets of one scheme and year (different units) stay apart.
+    """
+    return replace_partition(stored, new, "year", year)
+
+
+def target_progress(t: SourceTables, year: int = 2025) -> DataFrame:
+    """Every monitoring target beside what was counted in its year.
+
+    Targets of ``year`` come from the new delivery.  Visits count when they
+    are made for the targets and not rejected: ``visits`` is their number,
+    ``sites`` the main sites they went to, ``new sites`` the main sites whose
+    first such visit lies in that year.
+    """
+    visits = base.visits_filed(t, ["visit_id", "scheme_id", "site_id", "start_date", "for_targets", "validation_status"])
+    visits = visits.where(F.col("for_targets") & codes.not_rejected(F.col("validation_status")))
+    per_site = visits.groupBy("scheme_id", "main_site_id", "year").agg(F.count(F.lit(1)).alias("visits"))
+    counted = per_site.groupBy("scheme_id", "year").agg(
+        F.sum("visits").alias("visits"), F.count("main_site_id").alias("sites"))
+    opened = per_site.groupBy("scheme_id", "main_site_id").agg(F.min("year").alias("year")).groupBy(
+        "scheme_id", "year").agg(F.count("main_site_id").alias("new_sites"))
+    known = F.when(F.col("unit") == "visits", F.coalesce("visits", F.lit(0))).when(
+        F.col("unit") == "sites", F.coalesce("sites", F.lit(0))).when(
+        F.col("unit") == "new sites", F.coalesce("new_sites", F.lit(0)))
+    share = F.when(F.col("target") != 0, F.col("reached") / F.col("target"))
+    return (update_targets(targets(t), targets(t, "new target"), year)
+            .join(counted, ["scheme_id", "year"], "left").join(opened, ["scheme_id", "year"], "left")
+            .join(base.schemes(t).select("scheme_id", "scheme"), "scheme_id", "left")
+            .withColumn("reached", known)
+            .select("scheme_id", "scheme", "year", "cycle_years", "unit", "target", "reached", share.alias("share")))

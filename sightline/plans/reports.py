@@ -290,6 +290,33 @@ def trap_effort(t: SourceTables, protocol_tag: str = "trap") -> DataFrame:
                     F.when(F.col("all_per_protocol"), F.col("traps_all")).cast("bigint").alias("n_traps")))
 
 
+def trap_counts(t: SourceTables, protocol_tag: str = "trap") -> DataFrame:
+    """Catch per trap of every non-rejected visit of schemes that use traps.
+
+    Samples of trap visits are traps, numbered by sample id within the visit,
+    empty ones included.  Only target species are listed; a sample without
+    them and a visit without samples keep one row.
+    """
+    trapped = F.col("protocol").contains(protocol_tag)
+    trapping = F.broadcast(t.visits.where(trapped).select("scheme_id").distinct())  # schemes do not grow
+    v = base.visits_filed(t, ["visit_id", "scheme_id", "site_id", "protocol", "start_date", "status",
+                              "validation_status"]).where(codes.not_rejected(F.col("validation_status")))
+    v = v.join(trapping, "scheme_id", "left_semi")
+    number = F.row_number().over(Window.partitionBy("visit_id").orderBy("sample_id")).cast("bigint")
+    traps = v.join(t.samples.select("sample_id", "visit_id"), "visit_id", "left").withColumn(
+        "trap_number", F.when(trapped & F.col("sample_id").isNotNull(), number))
+    wanted = base.target_pairs(t).where("is_target_species").select("scheme_id", "species_id")
+    caught = (t.observations.select("observation_id", "sample_id", "species_id", "sex", "life_stage", "number_min")
+              .join(traps.select("sample_id", "scheme_id"), "sample_id")
+              .join(F.broadcast(wanted), ["scheme_id", "species_id"]).drop("scheme_id"))
+    visited = t.sites.join(v.select(F.col("main_site_id").alias("site_id")), "site_id", "left_semi")
+    zones = site_zones_by_centroid(t, ["province", "ecoregion"], visited).withColumnRenamed("site_id", "main_site_id")
+    return (traps.join(caught, "sample_id", "left").join(zones, "main_site_id", "left")
+            .select("visit_id", "sample_id", "observation_id", "scheme", "protocol", "location", "province", "ecoregion",
+                    "date", codes.visit_status_label(F.col("status")).alias("visit_status"), "trap_number", "species_id",
+                    "sex", "life_stage", F.col("number_min").alias("count")))
+
+
 def habitat_table(t: SourceTables, attributes: list[str] = HABITAT_ATTRIBUTES) -> DataFrame:
     """One row per visit with one column per visit covariate: 'not examined'
     dropped, booleans as yes/no, several distinct values joined with '; '."""

@@ -1,10 +1,5 @@
--- Each sample's recorded state and remark in long form, with scheme, protocol and visit.
-WITH long AS (
-  SELECT sample_id, visit_id, 'not_counted' AS covariate, lower(CAST(not_counted AS VARCHAR)) AS value FROM samples
-  UNION ALL
-  SELECT sample_id, visit_id, 'is_complete', lower(CAST(is_complete AS VARCHAR)) FROM samples
-  UNION ALL
-  SELECT sample_id, visit_id, 'notes', notes FROM samples
-)
-SELECT l.sample_id, l.visit_id, sc.name AS scheme, v.protocol, l.covariate, l.value, CAST(NULL AS VARCHAR) AS unit
-FROM long l JOIN visits v ON l.visit_id = v.visit_id LEFT JOIN schemes sc ON v.scheme_id = sc.scheme_id
+-- Sample covariates in long form, with scheme, protocol and visit.
+SELECT f.sample_id, s.visit_id, sc.name AS scheme, v.protocol, f.attribute AS covariate, f.value, f.unit
+FROM field_values f JOIN samples s ON s.sample_id = f.sample_id JOIN visits v ON v.visit_id = s.visit_id
+LEFT JOIN schemes sc ON sc.scheme_id = v.scheme_id
+WHERE f.kind = 'sample'

@@ -387,3 +387,19 @@ def reassign_visits(t: SourceTables, redrawn: DataFrame | None = None) -> DataFr
            .otherwise(F.col("visit_id").cast("string")))
     return out.select("sample_id", "visit_id", F.col("main_site_id").alias("old_site_id"), "new_site_id",
                       "distance_m", "sample_status", "visit_action", ref.alias("new_visit_ref"))
+
+
+def track_site_check(t: SourceTables, max_distance: float = 250.0) -> DataFrame:
+    """GPS tracks beside the main site of their visit; ``wrong_site`` marks
+    those that stay further than ``max_distance`` from it all the way."""
+    v = base.visits_filed(t, ["visit_id", "scheme_id", "site_id", "start_date", "validation_status", "track_wkt"])
+    v = v.where(codes.not_rejected(F.col("validation_status")) & F.col("track_wkt").isNotNull()).select(
+        "visit_id", "scheme", F.col("main_site_id").alias("site_id"), G.parse_wkt(F.col("track_wkt")).alias("track"))
+    v = v.where(G.is_line(F.col("track")) & (G.n_parts(F.col("track")) == 1))
+    shapes = base.site_geometry(t).where(F.col("g").isNotNull()).select("site_id", "g", "e")
+    far = F.transform(G.vertices(F.col("track")), lambda p: G.point_distance(p["x"], p["y"], F.col("g"), F.col("e")))
+    rows = v.join(shapes, "site_id").withColumn("far", far).withColumn(
+        "n_far", F.size(F.filter("far", lambda d: d > max_distance)))
+    return rows.select("visit_id", "scheme", "site_id", F.size("far").alias("n_vertices"), "n_far",
+                       F.array_min("far").alias("nearest_m"), F.array_max("far").alias("farthest_m"),
+                       (F.col("n_far") == F.size("far")).alias("wrong_site"))

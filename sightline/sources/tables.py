@@ -27,6 +27,10 @@ SCHEMAS: dict[str, T.StructType] = {
                        ("species_group", _S)),
     "scheme_species": _schema(("scheme_id", _L), ("species_id", _L), ("is_primary", _B)),
     "zones": _schema(("zone_id", _L), ("layer", _S), ("name", _S), ("geom_wkt", _S)),
+    # hand-kept counting seasons and sampling set-up, one row per scheme, protocol and brood
+    "scheme_metadata": _schema(("scheme_id", _L), ("protocol", _S), ("generation", _I), ("selection", _S),
+                               ("cycle_years", _I), ("visits_per_season", _I), ("start_year", _I),
+                               ("priority", _S), ("season_start", _S), ("season_end", _S), ("is_active", _B)),
     # growing tables
     "persons": _schema(("person_id", _L), ("first_name", _S), ("last_name", _S), ("email", _S),
                        ("city", _S), ("postal_code", _S), ("outside_account", _S),
@@ -52,6 +56,16 @@ SCHEMAS: dict[str, T.StructType] = {
                             ("x", _D), ("y", _D)),
     "visit_values": _schema(("visit_id", _L), ("attribute_id", _L), ("attribute", _S),
                             ("value", _S), ("unit", _S)),
+    # planned fieldwork, outlines and field notes; ``kind`` says what a row is
+    "work_plans": _schema(("plan_id", _L), ("kind", _S), ("parent_id", _L), ("scheme_id", _L), ("site_id", _L),
+                          ("protocol", _S), ("name", _S), ("start_date", _DATE), ("end_date", _DATE),
+                          ("year", _I), ("cycle_years", _I), ("target", _S), ("unit", _S), ("cycle_target", _S)),
+    "outlines": _schema(("outline_id", _L), ("kind", _S), ("scheme_id", _L), ("name", _S), ("parcel_id", _L),
+                        ("survey_date", _DATE), ("n_observers", _I), ("crop", _S), ("stated_ha", _D),
+                        ("geom_wkt", _S)),
+    "field_values": _schema(("kind", _S), ("site_id", _L), ("sample_id", _L), ("observation_id", _L),
+                            ("attribute_id", _L), ("attribute", _S), ("value", _S), ("unit", _S),
+                            ("created", _TS)),
     # one outside delivery, all text
     "sightings": _schema(("record_id", _S), ("scheme", _S), ("common_name", _S),
                          ("scientific_name", _S), ("date_text", _S), ("x_text", _S),
@@ -61,7 +75,7 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 #: Tables whose size does not grow with the data; broadcasting them is safe.
-FIXED_SIZE = frozenset({"schemes", "species", "scheme_species", "zones"})
+FIXED_SIZE = frozenset({"schemes", "species", "scheme_species", "zones", "scheme_metadata"})
 
 
 class SourceTables:

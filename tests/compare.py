@@ -14,7 +14,7 @@ import math
 import duckdb
 
 SOURCE_TABLES = ("schemes", "species", "scheme_species", "zones", "persons", "sites", "site_backups",
-                 "visits", "samples", "observations", "visit_values", "sightings")
+                 "visits", "samples", "observations", "visit_values", "sightings", "scheme_metadata", "work_plans", "outlines", "field_values")
 
 
 def duck(folder) -> duckdb.DuckDBPyConnection:
