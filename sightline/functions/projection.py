@@ -113,3 +113,44 @@ def lambert72_to_wgs84(df: DataFrame, x: str = "x", y: str = "y", lon: str = "lo
     out = out.withColumn(lon, F.degrees(F.atan2(F.col("_Y2"), F.col("_X2")))).withColumn(
         lat, F.degrees(F.col("_lat")))
     return out.drop("_r", "_theta", "_t", "_phi", "_lam", "_nu", "_X", "_Y", "_Z", "_X2", "_Y2", "_Z2", "_p", "_lat")
+
+
+def project_lambert72(df: DataFrame, lon: str, lat: str, x: str = "x", y: str = "y") -> DataFrame:
+    """Add Lambert 72 ``x`` and ``y`` for Belge 1972 longitude and latitude in radians."""
+    c = _lcc_constants(LAMBERT72)
+    es = F.lit(c["e"]) * F.sin(lat)
+    t = F.tan(F.lit(math.pi / 4) - F.col(lat) / 2) / F.pow((1 - es) / (1 + es), F.lit(c["e"] / 2))
+    out = (df.withColumn("_r", F.lit(c["a"] * c["F"]) * F.pow(t, F.lit(c["n"])))
+           .withColumn("_theta", (F.col(lon) - F.lit(c["lon0"])) * F.lit(c["n"])))
+    return (out.withColumn(x, F.lit(c["x0"]) + F.col("_r") * F.sin("_theta"))
+            .withColumn(y, F.lit(c["y0"] + c["r0"]) - F.col("_r") * F.cos("_theta")).drop("_r", "_theta"))
+
+
+def wgs84_to_lambert72(df: DataFrame, lon: str = "lon", lat: str = "lat", x: str = "x", y: str = "y") -> DataFrame:
+    """Add Lambert 72 ``x`` and ``y`` (metres) for WGS 84 ``lon`` and ``lat`` (degrees)."""
+    f = 1 / WGS84["inv_f"]
+    e2 = 2 * f - f * f
+    phi, lam = F.radians(lat), F.radians(lon)
+    nu = F.lit(WGS84["a"]) / F.sqrt(1 - F.lit(e2) * F.sin(phi) * F.sin(phi))
+    h = BD72_TO_WGS84
+    out = (df.withColumn("_X", nu * F.cos(phi) * F.cos(lam) - F.lit(h["tx"]))
+           .withColumn("_Y", nu * F.cos(phi) * F.sin(lam) - F.lit(h["ty"]))
+           .withColumn("_Z", nu * F.lit(1 - e2) * F.sin(phi) - F.lit(h["tz"])))
+    # the small rotation is undone by its transpose
+    sec = math.pi / (180 * 3600)
+    rx, ry, rz = h["rx"] * sec, h["ry"] * sec, h["rz"] * sec
+    s = 1 / (1 + h["ds"] * 1e-6)
+    X, Y, Z = F.col("_X"), F.col("_Y"), F.col("_Z")
+    out = (out.withColumn("_X2", F.lit(s) * (X + F.lit(rz) * Y - F.lit(ry) * Z))
+           .withColumn("_Y2", F.lit(s) * (Y - F.lit(rz) * X + F.lit(rx) * Z))
+           .withColumn("_Z2", F.lit(s) * (Z + F.lit(ry) * X - F.lit(rx) * Y)))
+    c = _lcc_constants(LAMBERT72)
+    out = (out.withColumn("_p", F.sqrt(F.col("_X2") * F.col("_X2") + F.col("_Y2") * F.col("_Y2")))
+           .withColumn("_lam", F.atan2("_Y2", "_X2"))
+           .withColumn("_phi", F.atan2(F.col("_Z2"), F.col("_p") * F.lit(1 - c["e2"]))))
+    for _ in range(_ITERATIONS):
+        sine = F.sin("_phi")
+        nu1 = F.lit(c["a"]) / F.sqrt(1 - F.lit(c["e2"]) * sine * sine)
+        out = out.withColumn("_phi", F.atan2(F.col("_Z2") + F.lit(c["e2"]) * nu1 * sine, F.col("_p")))
+    return project_lambert72(out, "_lam", "_phi", x, y).drop(
+        "_X", "_Y", "_Z", "_X2", "_Y2", "_Z2", "_p", "_lam", "_phi")

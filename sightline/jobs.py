@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sightline.plans import deliveries, extracts, metadata, planning, reports, sites, volunteers
+from sightline.plans import deliveries, extracts, metadata, planning, reports, sites, trends, volunteers
 from sightline.plans import storage
 from sightline.session import work_folder
 from sightline.sources.sinks import (delimited_lines, header_line, read_snapshot, write_layer,
@@ -462,6 +462,10 @@ def target_progress(spark, root, year: int = 2025):
     return planning.target_progress(_t(spark, root), year)
 
 
+def species_trends(spark, root):
+    return trends.species_trends(_t(spark, root))
+
+
 def trap_counts(spark, root):
     return reports.trap_counts(_t(spark, root))
 

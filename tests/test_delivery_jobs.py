@@ -151,3 +151,82 @@ def test_burrow_records(spark, folder, con):
     assert got.count() > 0 or con.execute(f"SELECT count(*) FROM ({sql})").fetchone()[0] == 0
     problems = differences(got, con, sql)
     assert not problems, "\n".join(problems)
+
+
+def test_burrow_effort(spark, folder, con):
+    records = jobs.burrow_records(spark, str(folder)).toPandas()
+    con.register("burrows", records)
+    sql = """
+    WITH b AS (SELECT b.scheme_id, s.region, year(CAST(b.date AS DATE)) AS y, visit_ref, b.site_id FROM burrows b LEFT JOIN sites s USING (site_id)),
+    p AS (SELECT scheme_id, region, y AS year, visit_ref, site_id FROM b
+          UNION ALL SELECT scheme_id, region, NULL, visit_ref, site_id FROM b WHERE y >= 2022)
+    SELECT scheme_id, region, year, count(DISTINCT visit_ref) AS n_visits, count(DISTINCT site_id) AS n_sites FROM p GROUP BY ALL"""
+    problems = differences(jobs.burrow_effort(spark, str(folder)), con, sql)
+    assert not problems, "\n".join(problems)
+
+
+def test_sightings_outside_sites(spark, folder, con):
+    drawn = [(i, s, B.parse(w)) for i, s, w in con.execute(
+        "SELECT outline_id, scheme_id, geom_wkt FROM outlines WHERE kind = 'proposed site'").fetchall()]
+    points = con.execute(f"SELECT DISTINCT scheme_id, x, y FROM ({SQL['harmonise_sightings']})").fetchall()
+    taken = [(s, x, y, min((i for i, scheme, g in drawn if scheme == s and g and B.point_in_polygon((x, y), g)), default=None))
+             for s, x, y in points]
+    con.register("taken", pd.DataFrame(taken, columns=["scheme_id", "x", "y", "site"]).astype({"site": "Int64"}))
+    sql = f"""
+    SELECT h.record_id, h.scheme_id, h.date, h.x, h.y, n.site_id AS nearest_site_id, n.distance_m, t.site AS proposed_site_id
+    FROM ({SQL['harmonise_sightings']}) h LEFT JOIN nearest n ON n.scheme_id = h.scheme_id AND n.x = h.x AND n.y = h.y
+    LEFT JOIN taken t ON t.scheme_id = h.scheme_id AND t.x = h.x AND t.y = h.y
+    WHERE h.scheme_id IS NOT NULL AND (n.distance_m IS NULL OR n.distance_m > 0)"""
+    problems = differences(jobs.sightings_outside_sites(spark, str(folder)), con, sql)
+    assert not problems, "\n".join(problems)
+
+
+def test_observer_name_check(spark, folder, con):
+    name = "lower(regexp_replace(trim({}), '\\s+', ' ', 'g'))"
+    sql = f"""
+    WITH a AS ({ASSIGNED.replace('CUTOFF', '500')} WHERE sc.species_group = 'plants' AND h.abundance_code IS NOT NULL
+               AND h.observer IS NOT NULL),
+    v AS (SELECT v.visit_id, v.scheme_id, coalesce(p.site_id, s.site_id) AS site_id, v.start_date AS date,
+                 {name.format("q.first_name || ' ' || q.last_name")} AS lead
+          FROM visits v JOIN persons q USING (person_id) LEFT JOIN sites s ON s.site_id = v.site_id
+          LEFT JOIN sites p ON p.site_id = s.parent_id AND s.parent_id <> -1),
+    j AS (SELECT v.*, {name.format('a.observer')} AS who FROM v JOIN a ON a.scheme_id = v.scheme_id AND a.site_id = v.site_id
+          AND a.date = v.date WHERE v.lead IS NOT NULL)
+    SELECT j.visit_id, sc.name AS scheme, j.site_id, j.date, j.lead AS lead_observer,
+           string_agg(DISTINCT who, '; ' ORDER BY who) AS delivered_observers, count(*) AS n_sightings,
+           count(*) FILTER (WHERE who <> lead) AS n_differing
+    FROM j LEFT JOIN schemes sc ON sc.scheme_id = j.scheme_id GROUP BY ALL HAVING count(*) FILTER (WHERE who <> lead) > 0"""
+    problems = differences(jobs.observer_name_check(spark, str(folder)), con, sql)
+    assert not problems, "\n".join(problems)
+
+
+def test_track_site_check(spark, folder, con):
+    shapes = {i: B.parse(w) for i, w in con.execute("SELECT site_id, geom_wkt FROM sites").fetchall()}
+    tracks = con.execute("""
+    SELECT v.visit_id, coalesce(p.site_id, s.site_id), v.track_wkt FROM visits v JOIN sites s ON s.site_id = v.site_id
+    LEFT JOIN sites p ON p.site_id = s.parent_id AND s.parent_id <> -1
+    WHERE v.track_wkt IS NOT NULL AND v.validation_status IS DISTINCT FROM -1""").fetchall()
+    expected = {}
+    for visit, site, wkt in tracks:
+        track = B.parse(wkt)
+        if track and track[0] == "LINESTRING" and shapes[site]:
+            far = [B.point_distance(p, shapes[site]) for p in B.vertices(track)]
+            n_far = sum(d > 250 for d in far)
+            expected[visit] = (site, len(far), n_far, pytest.approx(min(far)), pytest.approx(max(far)), n_far == len(far))
+    found = {r.visit_id: tuple(r)[2:] for r in jobs.track_site_check(spark, str(folder)).collect()}
+    assert found == expected
+
+
+def test_trap_counts(spark, folder, con):
+    sql = """
+    WITH s AS (SELECT sample_id, visit_id, row_number() OVER (PARTITION BY visit_id ORDER BY sample_id) AS n FROM samples),
+    target AS (SELECT DISTINCT scheme_id, species_id FROM scheme_species WHERE is_primary),
+    o AS (SELECT o.*, t.scheme_id FROM observations o JOIN target t USING (species_id))
+    SELECT v.visit_id, s.sample_id, o.observation_id, CASE WHEN contains(v.protocol, 'trap') THEN s.n END AS trap_number,
+           o.species_id, o.number_min AS count
+    FROM visits v LEFT JOIN s ON s.visit_id = v.visit_id LEFT JOIN o ON o.sample_id = s.sample_id AND o.scheme_id = v.scheme_id
+    WHERE v.validation_status IS DISTINCT FROM -1
+      AND v.scheme_id IN (SELECT scheme_id FROM visits WHERE contains(protocol, 'trap'))"""
+    rows = jobs.trap_counts(spark, str(folder))
+    problems = differences(rows.select("visit_id", "sample_id", "observation_id", "trap_number", "species_id", "count"), con, sql)
+    assert not problems, "\n".join(problems)

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import math
 
-from sightline.functions.projection import BD72_TO_WGS84, LAMBERT72, WGS84, lambert72_to_wgs84
+from sightline.functions.projection import BD72_TO_WGS84, LAMBERT72, WGS84, lambert72_to_wgs84, project_lambert72, wgs84_to_lambert72
 
 
 def _forward(lon, lat):
@@ -55,3 +55,16 @@ def test_round_trip_within_a_centimetre(spark):
         assert 2.0 < r.lon < 7.0 and 49.0 < r.lat < 52.0
         fx, fy = _forward(r.lon, r.lat)
         assert math.hypot(fx - r.x, fy - r.y) < 0.01, (r.x, r.y, fx, fy)
+
+
+def test_published_control_point(spark):
+    """The worked example of EPSG guidance note 7-2 for this projection."""
+    lon, lat = math.radians(5 + 48 / 60 + 26.533 / 3600), math.radians(50 + 40 / 60 + 46.461 / 3600)
+    row = project_lambert72(spark.createDataFrame([(lon, lat)], "lon double, lat double"), "lon", "lat").first()
+    assert abs(row.x - 251763.20) < 0.1 and abs(row.y - 153034.13) < 0.1
+
+
+def test_back_from_degrees(spark):
+    start = spark.createDataFrame([(20000.0, 200000.0), (150000.0, 170000.0), (290000.0, 30000.0)], "a double, b double")
+    for row in wgs84_to_lambert72(lambert72_to_wgs84(start, "a", "b")).collect():
+        assert abs(row.x - row.a) < 0.01 and abs(row.y - row.b) < 0.01

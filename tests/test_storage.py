@@ -5,8 +5,11 @@ from __future__ import annotations
 
 import collections
 
+import pytest
+
 from sightline import jobs
 from sightline.plans import extracts, storage
+from sightline.sources import sinks
 from sightline.sources.tables import load_tables
 
 
@@ -42,3 +45,14 @@ def test_refresh_without_new_visits_changes_nothing(spark, data_dir, tmp_path):
     full = extracts.counts_extract(load_tables(spark, folder)).select(
         "sample_id", "observation_id", "visit_id", "year", "species_id", "count")
     assert after == _rows(full)
+
+
+def test_strict_update_refuses_another_schema(spark, tmp_path):
+    path = str(tmp_path / "stored")
+    sinks.write_snapshot(spark.createDataFrame([(1, "a")], "n int, name string"), path)
+    files = sorted(p.name for p in (tmp_path / "stored").rglob("*"))
+    with pytest.raises(sinks.SchemaChanged, match="extra, n$"):
+        sinks.update_snapshot(spark.createDataFrame([("2", "b", 1)], "n string, name string, extra int"), path)
+    assert files == sorted(p.name for p in (tmp_path / "stored").rglob("*"))
+    sinks.update_snapshot(spark.createDataFrame([(2, "b"), (3, "c")], "n int, name string"), path)
+    assert sinks.read_snapshot(spark, path).count() == 2
