@@ -417,20 +417,14 @@ def distance(ga: Column, ea: Column, gb: Column, eb: Column) -> Column:
 
 @bound
 def self_crossing(g: Column, ge: Column) -> Column:
-    """A polygon ring has fewer than four positions, or two non-adjacent edges
-    of one ring cross or touch."""
-    short_ring = F.exists(F.flatten(g["parts"]), lambda r: F.size(r) < 4)
-    n = F.size(ge)
-    idx = F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(_no_ints())
-
-    def ring_len(e):
-        return F.size(F.filter(ge, lambda f: (f["p"] == e["p"]) & (f["r"] == e["r"])))
+    """A polygon ring has fewer than four positions, or two of its edges cross.
 
-    crossing = F.exists(idx, lambda i: F.exists(idx, lambda j: (
-        (j > i + 1) & (ge[i]["p"] == ge[j]["p"]) & (ge[i]["r"] == ge[j]["r"])
-        # the first and last edge of a closed ring are adjacent
-        & ~((i == j - ring_len(ge[i]) + 1))
-        & edges_meet(ge[i], ge[j]))))
+    Edges that only touch, as at a repeated vertex, or that run along each
+    other do not cross.
+    """
+    short_ring = F.exists(F.flatten(g["parts"]), lambda r: F.size(r) < 4)
+    crossing = F.exists(ge, lambda a: F.exists(ge, lambda b: (
+        (a["p"] == b["p"]) & (a["r"] == b["r"]) & edges_cross_properly(a, b))))
     return is_polygon(g) & (short_ring | crossing)
 
 

@@ -416,6 +416,23 @@ def incremental_counts_refresh(spark: SparkSession, root: str, out: str | None =
                                               first_cutoff)
 
 
+# --- the whole dataset --------------------------------------------------------
+
+def dataset_release(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Build every extract, publish them together and return the manifest."""
+    t = _t(spark, root)
+    packages = planning.work_packages(t)
+    build = (extracts.visits_extract, extracts.counts_extract, extracts.plant_counts_extract, extracts.egg_counts,
+             extracts.nest_tube_counts, extracts.visit_covariates_extract, extracts.sample_covariates,
+             extracts.tracks_extract, extracts.locations_extract, extracts.sublocations_extract,
+             extracts.site_observers_extract, extracts.visit_observers_extract)
+    tables = {extract.__name__: extract(t) for extract in build} | {
+        "work_packages_extract": planning.work_packages_extract(t, packages, planning.package_sites(t)),
+        "tasks_extract": planning.tasks_extract(t, planning.tasks(t), packages),
+        "site_comments_extract": planning.site_comments_extract(t, planning.site_remarks(t))}
+    return storage.publish_release(tables, _out(spark, out, "dataset_release"))
+
+
 # --- scheme metadata ----------------------------------------------------------
 
 def counting_periods(spark, root, year: int = 2025):

@@ -6,6 +6,7 @@ predicate over every pair of edges.
 
 from __future__ import annotations
 
+import itertools
 import math
 import re
 
@@ -178,22 +179,19 @@ def distance(g, h):
 
 
 def self_crossing(g):
-    """A polygon ring with fewer than four positions, or two non-adjacent
-    edges of one ring that meet."""
+    """A polygon ring with fewer than four positions, or two edges of one ring
+    that cross at a point inside both."""
     if "POLYGON" not in g[0]:
         return False
-    for part in g[1]:
-        for r in part:
-            if len(r) < 4:
-                return True
-            es = [(r[i], r[i + 1]) for i in range(len(r) - 1)]
-            n = len(es)
-            for i in range(n):
-                for j in range(i + 2, n):
-                    if i == 0 and j == n - 1:
-                        continue
-                    if segments_meet(*es[i], *es[j]):
-                        return True
+
+    def side(a, b, p):
+        return (b[0] - a[0]) * (p[1] - a[1]) - (b[1] - a[1]) * (p[0] - a[0])
+
+    for ring in (r for part in g[1] for r in part):
+        pairs = itertools.combinations(zip(ring, ring[1:]), 2)
+        if len(ring) < 4 or any(side(a, b, c) * side(a, b, d) < 0 and side(c, d, a) * side(c, d, b) < 0
+                                for (a, b), (c, d) in pairs):
+            return True
     return False
 
 

@@ -27,6 +27,8 @@ SHAPES = [
     (8, "POLYGON ((0 0, 10 10, 10 0, 0 10, 0 0))"),  # bow tie: crosses itself
     (9, "POLYGON ((0 0, 1 0, 1"),  # broken text
     (10, None),
+    (11, "POLYGON ((0 0, 4 0, 4 0, 4 4, 0 4, 0 0))"),  # a corner given twice
+    (12, "POLYGON ((0 0, 4 0, 4 4, 2 0, 0 4, 0 0))"),  # a corner touches another edge
 ]
 
 
@@ -66,6 +68,7 @@ def test_self_crossing_flag(shapes):
     assert flags[8] is True
     assert flags[1] is False and flags[7] is False and flags[3] is False
     assert flags[4] is False and flags[6] is False
+    assert flags[11] is False and flags[12] is False
 
 
 def test_point_in_polygon_boundary_and_hole(spark, shapes):

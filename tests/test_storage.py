@@ -56,3 +56,13 @@ def test_strict_update_refuses_another_schema(spark, tmp_path):
     assert files == sorted(p.name for p in (tmp_path / "stored").rglob("*"))
     sinks.update_snapshot(spark.createDataFrame([(2, "b"), (3, "c")], "n int, name string"), path)
     assert sinks.read_snapshot(spark, path).count() == 2
+
+
+def test_release_holds_every_extract(spark, data_dir, tmp_path):
+    root, out = str(data_dir / "sf0.001"), str(tmp_path / "release")
+    first = jobs.dataset_release(spark, root, out).collect()
+    assert _rows(jobs.dataset_release(spark, root, out).drop("exported_on")) == {tuple(r)[:2]: 1 for r in first}
+    assert len(first) == 15
+    for row in first:
+        assert storage.read_release(spark, out, row.table_name).count() == row.n_rows
+        assert getattr(jobs, row.table_name)(spark, root).count() == row.n_rows
