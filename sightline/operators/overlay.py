@@ -93,13 +93,16 @@ def buffer_rings(df: DataFrame, keys: list[str], radius: float, g: str = "g", e:
 
 
 def buffer_edges(df: DataFrame, keys: list[str], radius: float, g: str = "g", e: str = "e",
-                 tag: int = 0, n: int = 32) -> DataFrame:
+                 tag: int = 0, n: int = 32, outline_tag: int | None = None) -> DataFrame:
     """Oriented edges of the ``radius`` buffer of each geometry (points become
-    discs, lines capsules, polygons grow outward), tagged ``tag``."""
+    discs, lines capsules, polygons grow outward), tagged ``tag``.
+
+    A lobe of a self-crossing outline runs clockwise and would cancel its own
+    buffer; give outlines their own ``outline_tag`` where these can occur."""
     from sightline.functions import geometry as G
 
     rings = ring_edges(buffer_rings(df, keys, radius, g, e, n), keys, "ring", tag)
-    own = oriented_edges(df.where(G.is_polygon(F.col(g))), keys, e, tag)
+    own = oriented_edges(df.where(G.is_polygon(F.col(g))), keys, e, tag if outline_tag is None else outline_tag)
     return rings.unionByName(own)
 
 

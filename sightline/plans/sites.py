@@ -217,8 +217,9 @@ def transect_corridors(t: SourceTables, metres: float = 30.0) -> DataFrame:
                                                                             "left_semi")
     with_lines = secs.select("site_id").distinct().withColumn("used_sections", F.lit(True))
     own = mains.join(with_lines, "site_id", "left_anti")
-    edges = overlay.buffer_edges(secs, ["site_id"], metres).unionByName(overlay.buffer_edges(own, ["site_id"], metres))
-    area = overlay.covered_areas(edges, ["site_id"], {"area_m2": F.col("w0") > 0}, 1)
+    edges = overlay.buffer_edges(secs, ["site_id"], metres).unionByName(
+        overlay.buffer_edges(own, ["site_id"], metres, outline_tag=1))
+    area = overlay.covered_areas(edges, ["site_id"], {"area_m2": (F.col("w0") > 0) | (F.col("w1") != 0)}, 2)
     return mains.select("site_id").join(with_lines, "site_id", "left").join(area, "site_id", "left").select(
         "site_id", F.coalesce("used_sections", F.lit(False)).alias("used_sections"),
         F.coalesce("area_m2", F.lit(0.0)).alias("area_m2"))
@@ -264,7 +265,7 @@ def private_land_sites(t: SourceTables, point_metres: float = 100.0, line_metres
                   .where((F.greatest("x1", "x2") > F.col("cx0")) & (F.least("x1", "x2") < F.col("cx1")))
                   .select("site_id", "tag", "x1", "y1", "x2", "y2"))
     edges = subject.unionByName(clip_edges)
-    w0 = F.col("w0") > 0
+    w0 = F.col("w0") != 0
     areas = overlay.covered_areas(
         edges, ["site_id"],
         {"a": w0, "a_res": w0 & (F.col("w1") > 0), "a_est": w0 & (F.col("w2") > 0), "a_pub": w0 & (F.col("w3") > 0)},

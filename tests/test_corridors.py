@@ -10,7 +10,7 @@ import pytest
 import brute_geometry as B
 from compare import duck
 from sightline.plans.sites import transect_corridors
-from sightline.sources.tables import load_tables
+from sightline.sources.tables import SCHEMAS, from_frames, load_tables
 
 
 def _raster_area(shapes, metres, cell=0.5):
@@ -55,3 +55,10 @@ def test_corridor_areas_match_raster(spark, data_dir):
     for s in without:
         assert got[s].used_sections is False
         assert got[s].area_m2 == pytest.approx(_raster_area([mains[s]], 30.0), rel=0.01)
+
+
+def test_corridor_of_an_outline_that_crosses_itself(spark):
+    wkt = "POLYGON ((0 0, 200 200, 200 0, 0 200, 0 0))"
+    site = spark.createDataFrame([(1, 10, "Dune", None, True, True, None, None, wkt, None, None)], SCHEMAS["sites"])
+    row = transect_corridors(from_frames(spark, sites=site)).first()
+    assert row.area_m2 == pytest.approx(_raster_area([B.parse(wkt)], 30.0), rel=0.01)
