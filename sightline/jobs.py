@@ -8,6 +8,8 @@ folder inside the cluster's checkpoint folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -310,13 +312,15 @@ def private_land(spark, root):
 
 
 def publish_sites(spark: SparkSession, root: str, version: str | None = None, out: str | None = None) -> DataFrame:
-    """Sites with their province; with ``out`` also written as one layer per
-    scheme and a combined layer with points and lines buffered by 2 m."""
-    df = sites.publish_sites(_t(spark, root), version)
-    if out is not None:
-        write_layer(df, f"{out}/per_scheme", ["scheme", "version"])
-        write_layer(storage.buffered_layer(df, 2.0), f"{out}/combined", ["version"])
-    return df
+    """Write the sites with their province as one layer per scheme and as a
+    combined layer with points and lines buffered by 2 m; returns the first."""
+    path = _out(spark, out, "publish_sites")
+    version = version or datetime.date.today().isoformat()
+    rows = sites.publish_sites(_t(spark, root), version)
+    write_layer(rows, f"{path}/per_scheme", ["scheme", "version"])
+    stored = spark.read.schema(rows.schema).parquet(f"{path}/per_scheme").where(F.col("version") == version)
+    write_layer(storage.buffered_layer(stored, 2.0), f"{path}/combined", ["version"])
+    return stored.select(*rows.columns)
 
 
 def species_group_summary(spark, root):
