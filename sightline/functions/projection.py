@@ -146,11 +146,14 @@ def wgs84_to_lambert72(df: DataFrame, lon: str = "lon", lat: str = "lat", x: str
            .withColumn("_Z2", F.lit(s) * (Z + F.lit(ry) * X - F.lit(rx) * Y)))
     c = _lcc_constants(LAMBERT72)
     out = (out.withColumn("_p", F.sqrt(F.col("_X2") * F.col("_X2") + F.col("_Y2") * F.col("_Y2")))
-           .withColumn("_lam", F.atan2("_Y2", "_X2"))
-           .withColumn("_phi", F.atan2(F.col("_Z2"), F.col("_p") * F.lit(1 - c["e2"]))))
-    for _ in range(_ITERATIONS):
-        sine = F.sin("_phi")
-        nu1 = F.lit(c["a"]) / F.sqrt(1 - F.lit(c["e2"]) * sine * sine)
-        out = out.withColumn("_phi", F.atan2(F.col("_Z2") + F.lit(c["e2"]) * nu1 * sine, F.col("_p")))
+           .withColumn("_lam", F.atan2("_Y2", "_X2")))
+
+    def closer(phi, _):
+        nu1 = F.lit(c["a"]) / F.sqrt(1 - F.lit(c["e2"]) * F.pow(F.sin(phi), F.lit(2)))
+        return F.atan2(F.col("_Z2") + F.lit(c["e2"]) * nu1 * F.sin(phi), F.col("_p"))
+
+    # one expression for all steps: separate columns would multiply when a filter on the result is pushed down
+    start = F.atan2(F.col("_Z2"), F.col("_p") * F.lit(1 - c["e2"]))
+    out = out.withColumn("_phi", F.aggregate(F.sequence(F.lit(1), F.lit(_ITERATIONS)), start, closer))
     return project_lambert72(out, "_lam", "_phi", x, y).drop(
         "_X", "_Y", "_Z", "_X2", "_Y2", "_Z2", "_p", "_lam", "_phi")
