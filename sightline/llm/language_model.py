@@ -4,15 +4,20 @@ A small network sees the words on both sides of a position and predicts the
 one in the middle.  The sum of the log-probabilities of a document's own words
 is its pseudo-likelihood.
 
-Everything is learnt from the whole corpus.  Word counts choose the
-vocabulary; then each partition trains its own copy of the network on all of
-its documents from the same start, and the copies are averaged, weighted by
-their words.
+Everything is learnt from the whole corpus.  The network predicts the most
+common words one by one and all others by group; within its group a word is as
+likely as its share of the group's occurrences.  The counts behind that hold
+every word of the corpus, so they stay a distributed table and are joined to
+the words that each piece of the corpus uses.
+
+Each partition trains its own copy of the network on all of its documents from
+the same start, and the copies are averaged, weighted by their words.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,10 +26,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sightline.llm.words import ALPHANUMERIC, WordTable, hash_words, keyed, split_words, text_chunks
+from sightline.session import work_folder
 
 #: A word is predicted in two steps: one of CLASSES groups, then one of CLASSES members.
 CLASSES, HIDDEN = 32, 16
-#: Numbers shared by the words outside the vocabulary.
+#: Groups of the words that the network does not tell apart.
 RARE = 256
 AROUND = (-2, -1, 1, 2)
 STEP_WORDS, RATE = 8192, 0.1
@@ -34,6 +40,14 @@ _WORDS = CLASSES * CLASSES
 _SHAPES = ((len(AROUND), _WORDS + 1, HIDDEN), (HIDDEN,), (HIDDEN, CLASSES), (CLASSES,), (HIDDEN, CLASSES), (CLASSES, CLASSES))
 
 
+class Model(NamedTuple):
+    """The most common words, the network, and the occurrences in each group of other words."""
+
+    table: WordTable
+    network: np.ndarray
+    grouped: np.ndarray
+
+
 def _split(values: np.ndarray) -> list[np.ndarray]:
     """The network's arrays as views of one flat array."""
     cuts = np.cumsum([int(np.prod(shape)) for shape in _SHAPES])
@@ -45,8 +59,8 @@ def _start() -> np.ndarray:
     return random.normal(0, 0.1, sum(int(np.prod(shape)) for shape in _SHAPES)).astype(np.float32)
 
 
-def _numbered(texts: list[str | None], table: WordTable) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Word numbers with blanks around every text, the places of the words, and each text's first word."""
+def _numbered(texts: list[str | None], table: WordTable) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Word numbers with blanks around every text, the places of the words, each text's first word, and the words' hashes."""
     words = split_words(texts, ALPHANUMERIC)
     hashes = hash_words(words)
     found = table.find(hashes)
@@ -55,7 +69,7 @@ def _numbered(texts: list[str | None], table: WordTable) -> tuple[np.ndarray, np
     place = np.arange(len(number)) + 2 * (text_of + 1)
     row = np.full(len(number) + 2 * len(texts) + 2, _WORDS, np.int64)
     row[place] = number
-    return row, place, words.first
+    return row, place, words.first, hashes
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
@@ -119,7 +133,7 @@ def _train_part(batches: Iterator[pa.RecordBatch], table: WordTable) -> Iterator
     network, words = _start(), 0
     square = np.zeros_like(network)
     for chunk in text_chunks(batches):
-        row, place, _ = _numbered(chunk.column("text").to_pylist(), table)
+        row, place, _, _ = _numbered(chunk.column("text").to_pylist(), table)
         train(row, place, network, square)
         words += len(place)
     if words:
@@ -139,26 +153,64 @@ def _sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array([words]), pa.array([total.tobytes()], pa.binary())], ["words", "network"])
 
 
-def fit(docs: DataFrame) -> tuple[WordTable, np.ndarray]:
-    """Vocabulary and network learnt from every text of ``docs``."""
+def count_words(docs: DataFrame) -> DataFrame:
+    """``(word, n)``: the hash of every word of ``docs`` and how often it occurs, stored."""
+    spark = docs.sparkSession
+    path = f"{work_folder(spark, 'language-model')}/words"
+    docs.select(F.col("text").cast("string").alias("text")).mapInArrow(_count, "word long, n long").groupBy("word").agg(
+        F.sum("n").alias("n")).write.parquet(path)
+    return spark.read.schema("word long, n long").parquet(path)
+
+
+def fit(docs: DataFrame, counts: DataFrame) -> Model:
+    """Learn from every text of ``docs``, whose words ``counts`` holds."""
     texts = docs.select(F.col("text").cast("string").alias("text"))
-    common = (texts.mapInArrow(_count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-              .orderBy(F.desc("n"), "word").limit(_WORDS - RARE).toArrow())
-    table = WordTable.of(common.column("word").to_numpy().view(np.uint64))
+    common = counts.orderBy(F.desc("n"), "word").limit(_WORDS - RARE).toArrow()
+    hashes, n = common.column("word").to_numpy().view(np.uint64), common.column("n").to_numpy()
+    table = WordTable.of(hashes)
+    grouped = np.zeros(RARE, np.int64)
+    for row in counts.groupBy(F.pmod("word", F.lit(RARE)).alias("group")).agg(F.sum("n").alias("n")).collect():
+        grouped[row["group"]] = row["n"]
+    told = table.find(hashes) > 0
+    np.subtract.at(grouped, (hashes[told] % np.uint64(RARE)).astype(np.int64), n[told])
     copies = (texts.mapInArrow(lambda batches: _train_part(batches, table), "part long, words long, network binary")
               .repartition(SUMS, "part").mapInArrow(_sum, "words long, network binary").collect())
     words = sum(copy["words"] for copy in copies)
     total = sum(np.frombuffer(copy["network"]) for copy in sorted(copies, key=lambda x: bytes(x["network"])))
-    return table, (total / words).astype(np.float32) if words else _start()
+    return Model(table, (total / words).astype(np.float32) if words else _start(), grouped)
 
 
-def _scored(batches: Iterator[pa.RecordBatch], table: WordTable, network: np.ndarray) -> Iterator[pa.RecordBatch]:
-    for chunk in text_chunks(batches):
-        row, place, first = _numbered(chunk.column("text").to_pylist(), table)
-        total = np.append(0, np.cumsum(log_probabilities(row, place, network)))
+def _scored(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.RecordBatch]:
+    """Likelihood of each text but for the counts of its grouped words.
+
+    The first text of a piece brings the list of the piece's grouped words, and
+    every text the places of its own in that list.
+    """
+    for number, chunk in enumerate(text_chunks(batches)):
+        row, place, first, hashes = _numbered(chunk.column("text").to_pylist(), model.table)
+        each, group = log_probabilities(row, place, model.network), row[place] - (_WORDS - RARE)
+        rare = group >= 0
+        each[rare] -= np.log(model.grouped[group[rare]])
+        total, cuts = np.append(0, np.cumsum(each)), 4 * np.append(0, np.cumsum(rare))[first]
+        listed, at = np.unique(hashes[rare], return_inverse=True)
+        at = at.astype("<u4").tobytes()
         yield pa.RecordBatch.from_arrays(
-            [chunk.column("document"), pa.array(np.diff(first)), pa.array(total[first[1:]] - total[first[:-1]])],
-            ["document", "n_words", "log_likelihood"])
+            [pa.array(np.full(chunk.num_rows, (TaskContext.get().partitionId() << 32) + number)), chunk.column("document"),
+             pa.array(np.diff(first)), pa.array(total[first[1:]] - total[first[:-1]]),
+             pa.array([at[a:b] for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True)], pa.binary()),
+             pa.array([listed.view(np.int64), *[None] * (chunk.num_rows - 1)], pa.list_(pa.int64()))],
+            ["piece", "document", "n_words", "log_likelihood", "places", "listed"])
+
+
+def _with_counts(texts: pa.Table, counts: pa.Table) -> pa.Table:
+    """Add the logarithms of the grouped words' counts to the likelihoods of one piece."""
+    logs = np.zeros(counts.num_rows)
+    logs[counts.column("place").to_numpy()] = np.log(counts.column("n").to_numpy())
+    places = texts.column("places").to_pylist()
+    total = np.append(0, np.cumsum(logs[np.frombuffer(b"".join(places), "<u4")]))
+    ends = np.cumsum([0, *(len(x) // 4 for x in places)])
+    likelihood = texts.column("log_likelihood").to_numpy() + total[ends[1:]] - total[ends[:-1]]
+    return pa.table({"document": texts.column("document"), "n_words": texts.column("n_words"), "log_likelihood": likelihood})
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
@@ -168,11 +220,20 @@ def score_documents(docs: DataFrame) -> DataFrame:
     ``log_likelihood`` (natural logarithm, summed over the words) and
     ``per_word``, its mean.  Null and empty texts have no words, likelihood 0
     and a null mean.  Words are runs of ASCII letters, digits and non-ASCII
-    characters, A-Z in lower case.
+    characters, A-Z in lower case.  Every word has a probability of its own,
+    however rare it is.
     """
-    table, network = fit(docs)
+    spark = docs.sparkSession
+    counts = count_words(docs)
+    model = fit(docs, counts)
     rows = keyed(docs).select("document", "text")
     kind = rows.schema["document"].dataType.simpleString()
-    scored = rows.mapInArrow(lambda batches: _scored(batches, table, network),
-                             f"document {kind}, n_words long, log_likelihood double")
+    schema = f"piece long, document {kind}, n_words long, log_likelihood double, places binary, listed array<long>"
+    path = f"{work_folder(spark, 'language-model')}/scored"
+    rows.mapInArrow(lambda batches: _scored(batches, model), schema).write.parquet(path)
+    stored = spark.read.schema(schema).parquet(path)
+    used = (stored.select(F.col("piece").alias("of"), F.posexplode("listed").alias("place", "word"))
+            .join(counts, "word").select("of", "place", "n"))
+    scored = stored.drop("listed").groupBy("piece").cogroup(used.groupBy("of")).applyInArrow(
+        _with_counts, f"document {kind}, n_words long, log_likelihood double")
     return scored.withColumn("per_word", F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words")))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import random
+from collections import Counter
 
 import pytest
 from rows import documents, nothing, texts
@@ -10,6 +12,7 @@ from rows import documents, nothing, texts
 from sightline.llm.language_model import score_documents
 from sightline.llm.quality import score_quality
 from sightline.llm.toxicity import CUT_OFF, score_toxicity
+from sightline.llm.words import hash_words, split_words
 
 
 @pytest.fixture(scope="module")
@@ -57,3 +60,18 @@ def test_texts_in_order_are_likelier_than_shuffled_ones(spark):
         "document.doc_id", "n_words", "log_likelihood", "per_word").collect()}
     assert len(odd) == len(texts()) and odd[90]["per_word"] is None and odd[91]["log_likelihood"] == 0
     assert score_documents(nothing(spark)).count() == 0
+
+
+def test_rare_words_have_their_own_probability(spark):
+    common = [f"common{i}" for i in range(800)]
+    made_up = [f"rare{i}" for i in range(3000)]
+    groups = hash_words(split_words([" ".join(made_up)])) % 256
+    alike = [word for word, group in zip(made_up, groups.tolist(), strict=True) if group == groups[0]][:6]
+    rows = [(i, " ".join(common)) for i in range(40)]
+    rows += [(100 * (k + 1) + i, f"common1 common2 {word} common3 common4") for k, word in enumerate(alike) for i in range(3 * k + 1)]
+    counts = Counter(text.split()[2] for i, text in rows if i >= 100)
+    scores = {row["doc_id"]: row["log_likelihood"] for row in score_documents(
+        spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).select("document.doc_id", "log_likelihood").collect()}
+    assert len(scores) == len(rows)
+    for k, word in enumerate(alike):
+        assert scores[100 * (k + 1)] - scores[100] == pytest.approx(math.log(counts[word] / counts[alike[0]]), abs=1e-6)
