@@ -147,6 +147,24 @@ def _links(batches: Iterator[pa.RecordBatch], max_bits: int) -> Iterator[pa.Reco
             [pa.array(prints[linked].view(np.int64)), pa.array(prints[label[linked]].view(np.int64))], ["src", "dst"])
 
 
+def _grouped(texts: DataFrame, key: str, shingle_words: int, max_bits: int) -> DataFrame:
+    """``(key, fingerprint, first)`` for every row of ``texts`` (key, text),
+    whose keys have the type ``key``; ``first`` is the smallest key of the group."""
+    spark = texts.sparkSession
+    path = f"{work_folder(spark, 'simhash')}/fingerprints"
+    schema = f"key {key}, fingerprint long"
+    texts.mapInArrow(lambda batches: _fingerprints(batches, shingle_words), schema).write.parquet(path)
+    prints = spark.read.schema(schema).parquet(path)
+    distinct = prints.groupBy("fingerprint").agg(F.min("key").alias("own_first"))
+    links = (distinct.select(_buckets(max_bits).alias("bucket"), "fingerprint").repartition("bucket")
+             .mapInArrow(lambda batches: _links(batches, max_bits), "src long, dst long").distinct())
+    members = connected_components(links).withColumnRenamed("node", "fingerprint")
+    groups = distinct.join(members, "fingerprint", "left").withColumn(
+        "component", F.coalesce("component", "fingerprint"))
+    smallest = groups.groupBy("component").agg(F.min("own_first").alias("first"))
+    return prints.join(groups.join(smallest, "component").select("fingerprint", "first"), "fingerprint")
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
     """``(doc_id, fingerprint, component_id)``, one row per row of ``docs``.
 
@@ -159,33 +177,27 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int
     Copies share a fingerprint, and only distinct fingerprints are compared,
     so a large group of copies costs no more than one of its texts.
     """
-    spark = docs.sparkSession
-    path = f"{work_folder(spark, 'simhash')}/fingerprints"
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("key"),
                         F.col("text").cast("string").alias("text"))
-    texts.mapInArrow(lambda batches: _fingerprints(batches, shingle_words),
-                     "key long, fingerprint long").write.parquet(path)
-    prints = spark.read.schema("key long, fingerprint long").parquet(path)
-    distinct = prints.groupBy("fingerprint").agg(F.min("key").alias("first"))
-    links = (distinct.select(_buckets(max_bits).alias("bucket"), "fingerprint").repartition("bucket")
-             .mapInArrow(lambda batches: _links(batches, max_bits), "src long, dst long").distinct())
-    members = connected_components(links).withColumnRenamed("node", "fingerprint")
-    groups = distinct.join(members, "fingerprint", "left").withColumn(
-        "component", F.coalesce("component", "fingerprint"))
-    smallest = groups.groupBy("component").agg(F.min("first").alias("component_id"))
-    found = prints.join(groups.join(smallest, "component").select("fingerprint", "component_id"), "fingerprint")
     real = lambda name: F.when(F.col(name) != NO_ID, F.col(name))
-    return found.select(real("key").alias("doc_id"),
-                        F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
-                        real("component_id").alias("component_id"))
+    return _grouped(texts, "long", shingle_words, max_bits).select(
+        real("key").alias("doc_id"), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
+        real("first").alias("component_id"))
 
 
 def keep_one_per_group(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
-    """The rows of ``docs`` with the smallest id of their near-duplicate group,
-    one row each; columns stay as they are."""
-    groups = near_duplicate_groups(docs, shingle_words, max_bits)
-    stay = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(
-        F.coalesce("doc_id", F.lit(NO_ID)).alias("key")).distinct()
-    packed = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("key"),
-                         F.struct("*").alias("document"))
-    return packed.join(stay, "key", "left_semi").dropDuplicates(["key"]).select("document.*")
+    """One row of ``docs`` for each near-duplicate group, the one with the
+    smallest id; columns stay as they are.
+
+    Only texts decide which rows are alike.  Rows may lack an id or share it:
+    they are told apart by a number stored with them.
+    """
+    path = f"{work_folder(docs.sparkSession, 'simhash')}/rows"
+    numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document"))
+    numbered.write.parquet(path)
+    stored = docs.sparkSession.read.schema(numbered.schema).parquet(path)
+    key = F.struct(F.coalesce(F.col("document.doc_id").cast("long"), F.lit(NO_ID)).alias("id"), "row")
+    texts = stored.select(key.alias("key"), F.col("document.text").cast("string").alias("text"))
+    groups = _grouped(texts, "struct<id: long, row: long>", shingle_words, max_bits)
+    stay = groups.where(F.col("key") == F.col("first")).select("key.row")
+    return stored.join(stay, "row", "left_semi").select("document.*")

@@ -61,6 +61,13 @@ def test_near_duplicate_groups(spark):
     assert near_duplicate_groups(nothing(spark)).count() == 0
 
 
+def test_rows_without_an_id_of_their_own_are_kept(spark):
+    given = [(None, texts()[0]), (None, texts()[2]), (None, texts()[5]), (7, texts()[6]), (7, texts()[7]), (8, texts()[5]),
+             (7, texts()[94]), (9, texts()[94]), (None, texts()[2])]
+    kept = keep_one_per_group(spark.createDataFrame(given, "doc_id long, text string").repartition(3))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(given[:5] + given[6:7], key=str)
+
+
 def test_benchmark_passages(spark):
     items = [(1, " ".join((texts()[40] or "").split()[20:45])), (2, "One"), (3, None), (4, "..."), (5, "never seen " * 9),
              (6, " ".join((texts()[7] or "").upper().split()[:12])), (None, "x" * 30_000), (2, "One")]
