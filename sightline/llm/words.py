@@ -113,14 +113,25 @@ class WordTable(NamedTuple):
 
     @classmethod
     def of(cls, hashes: np.ndarray) -> WordTable:
-        """Number the words with these hashes from 1 on; of two that share a slot the first stays."""
-        slots = np.zeros(1 << 21, np.int32)
-        slots[(hashes[::-1] % np.uint64(len(slots))).astype(np.int64)] = np.arange(len(hashes), 0, -1)
+        """Number the words with these hashes from 1 on; a word whose slot is taken goes to the next free one."""
+        slots = np.zeros(1 << max(21, (4 * len(hashes)).bit_length()), np.int32)
+        left, at = np.arange(1, len(hashes) + 1), (hashes % np.uint64(len(slots))).astype(np.int64)
+        while len(left):
+            free = np.flatnonzero(slots[at] == 0)[::-1]
+            slots[at[free]] = left[free]
+            lost = slots[at] != left
+            left, at = left[lost], (at[lost] + 1) % len(slots)
         return cls(slots, np.append(np.uint64(0), hashes))
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
-        row = self.slots[(hashes % np.uint64(len(self.slots))).astype(np.int64)]
-        return np.where(self.hashes[row] == hashes, row, 0)
+        at = (hashes % np.uint64(len(self.slots))).astype(np.int64)
+        row = self.slots[at]
+        other = np.flatnonzero((row > 0) & (self.hashes[row] != hashes))
+        while len(other):
+            at[other] = (at[other] + 1) % len(self.slots)
+            row[other] = self.slots[at[other]]
+            other = other[(row[other] > 0) & (self.hashes[row[other]] != hashes[other])]
+        return row
 
 
 def text_chunks(batches: Iterable[pa.RecordBatch], column: str = "text",

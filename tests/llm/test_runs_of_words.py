@@ -14,7 +14,13 @@ from sightline.llm.decontamination import find_benchmark
 from sightline.llm.simhash import keep_one_per_group, near_duplicate_groups
 from sightline.llm.spot_signatures import ANCHORS, compare_with_edited, fingerprint, near_copies, with_signatures
 from sightline.llm.substring_dedup import remove_repeats
-from sightline.llm.words import ALPHANUMERIC
+from sightline.llm.words import ALPHANUMERIC, WordTable, mix
+
+
+def test_word_table_holds_every_word():
+    hashes = mix(np.arange(1, 200_001, dtype=np.uint64))
+    table = WordTable.of(hashes[:100_000])
+    assert (table.find(hashes) == np.append(np.arange(1, 100_001), np.zeros(100_000))).all()
 
 
 def test_repeated_windows_are_cut(spark):
