@@ -31,7 +31,7 @@ BUCKETS_PER_PART = 16
 PACK_BYTES = 6_000_000
 _WORD = re.compile(rb"[^ \t-\r]+[ \t-\r]*")
 _PACKED = "bucket long, runs binary, places binary, repeats binary"
-_SPANS = "key long, start long, windows long"
+_SPANS = "key long, mark long, start long, windows long"
 
 
 def _smallest(values: np.ndarray, width: int) -> np.ndarray:
@@ -45,14 +45,14 @@ def _smallest(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _spans(places: np.ndarray) -> np.ndarray:
-    """Join rows of (key, start, windows), in order, that continue each other."""
+    """Join rows of (key, mark, start, windows), in order, that continue each other."""
     if not len(places):
         return places
-    key, start, windows = places.T
+    key, mark, start, windows = places.T
     new = np.ones(len(places), bool)
-    new[1:] = (key[1:] != key[:-1]) | (start[1:] != start[:-1] + windows[:-1])
+    new[1:] = (key[1:] != key[:-1]) | (mark[1:] != mark[:-1]) | (start[1:] != start[:-1] + windows[:-1])
     heads = np.flatnonzero(new)
-    return np.column_stack([key[heads], start[heads], np.add.reduceat(windows, heads)])
+    return np.column_stack([key[heads], mark[heads], start[heads], np.add.reduceat(windows, heads)])
 
 
 def _pack(batches: Iterator[pa.RecordBatch], window: int, buckets: int) -> Iterator[pa.RecordBatch]:
@@ -60,8 +60,8 @@ def _pack(batches: Iterator[pa.RecordBatch], window: int, buckets: int) -> Itera
     seed = min(SEED_WORDS, window)
     squeeze = zstandard.ZstdCompressor(level=3).compress
     for chunk in text_chunks(batches, limit=PACK_BYTES):
-        chunk = chunk.take(pc.sort_indices(chunk.column("key")))
-        keys = chunk.column("key").to_numpy()
+        chunk = chunk.take(pc.sort_indices(chunk, sort_keys=[("key", "ascending"), ("mark", "ascending")]))
+        keys, marks = chunk.column("key").to_numpy(), chunk.column("mark").to_numpy()
         words = split_words(chunk.column("text").to_pylist())
         if len(words.starts) < window:
             continue
@@ -75,7 +75,7 @@ def _pack(batches: Iterator[pa.RecordBatch], window: int, buckets: int) -> Itera
         heads = np.flatnonzero(new)
         count = np.diff(np.append(heads, len(at)))
         begin = at[heads]
-        places = np.column_stack([keys[text_of[begin]], begin - words.first[text_of[begin]], count])
+        places = np.column_stack([keys[text_of[begin]], marks[text_of[begin]], begin - words.first[text_of[begin]], count])
         bucket = (low[begin] % np.uint64(buckets)).astype(np.int64)
         cuts = zip(bucket.tolist(), words.starts[begin].tolist(), words.ends[begin + count + window - 2].tolist(),
                    strict=True)
@@ -93,9 +93,9 @@ def _pack(batches: Iterator[pa.RecordBatch], window: int, buckets: int) -> Itera
                 repeats.append((run, earlier))
         if repeats:
             run, earlier = np.array(repeats).T
-            later = (places[run, :2] != places[earlier, :2]).any(axis=1)  # else a repeated row
+            later = (places[run, :3] != places[earlier, :3]).any(axis=1)  # else a repeated row
             repeats = _spans(places[run[later]])
-        rows = [(to, squeeze(b"\n".join(texts)), squeeze(places[members[to], :2].tobytes()), None)
+        rows = [(to, squeeze(b"\n".join(texts)), squeeze(places[members[to], :3].tobytes()), None)
                 for to, texts in parts.items()]
         if len(repeats):
             rows.append((int(keys[0]) % buckets, None, None, squeeze(repeats.tobytes())))
@@ -109,10 +109,10 @@ def _repeated(table: pa.Table, window: int) -> pa.Table:
     """The windows of one bucket that also start earlier, as spans."""
     unpack = zstandard.ZstdDecompressor().decompress
     blocks = lambda name: [unpack(x) for x in table.column(name).to_pylist() if x is not None]
-    found = [np.frombuffer(x, np.int64).reshape(-1, 3) for x in blocks("repeats")]
+    found = [np.frombuffer(x, np.int64).reshape(-1, 4) for x in blocks("repeats")]
     runs = b"\n".join(blocks("runs"))
     if runs:
-        places = np.concatenate([np.frombuffer(x, np.int64).reshape(-1, 2) for x in blocks("places")])
+        places = np.concatenate([np.frombuffer(x, np.int64).reshape(-1, 3) for x in blocks("places")])
         buffer = np.frombuffer(runs, np.uint8)
         gaps = np.flatnonzero((buffer == 32) | (buffer == 10))
         starts, ends = np.append(0, gaps + 1), np.append(gaps, len(runs))
@@ -123,27 +123,34 @@ def _repeated(table: pa.Table, window: int) -> pa.Table:
         order = np.argsort(hashes[at], kind="stable")
         same = np.diff(hashes[at][order]) == 0
         at = at[order[np.append(same, False) | np.append(False, same)]]  # the only ones that can repeat
-        key, start = places[run_of[at], 0], places[run_of[at], 1] + at - first[run_of[at]]
+        key, mark, start = places[run_of[at]].T
+        start = start + at - first[run_of[at]]
         texts = (runs[a:b] for a, b in zip(starts[at].tolist(), ends[at + window - 1].tolist(), strict=True))
         held, earliest, later = None, None, []
-        for text, *place in sorted(zip(texts, key.tolist(), start.tolist(), strict=True)):
+        for text, *place in sorted(zip(texts, key.tolist(), mark.tolist(), start.tolist(), strict=True)):
             if text != held:
                 held, earliest = text, place
             elif place != earliest:
                 later.append((*place, 1))
         if later:
             found.append(_spans(np.array(sorted(set(later)), np.int64)))
-    spans = np.concatenate(found) if found else np.zeros((0, 3), np.int64)
-    return pa.table({name: spans[:, i] for i, name in enumerate(("key", "start", "windows"))})
+    spans = np.concatenate(found) if found else np.zeros((0, 4), np.int64)
+    return pa.table({name: spans[:, i] for i, name in enumerate(("key", "mark", "start", "windows"))})
 
 
-def repeated_spans(docs: DataFrame, window: int = 20) -> DataFrame:
-    """``(key, start, windows)``: from word ``start`` of document ``key`` on,
-    so many consecutive windows also start earlier in the corpus.  Earlier
-    means a smaller document id, or the same document and a smaller start."""
-    texts = keyed(docs).select("key", "text")
-    buckets = BUCKETS_PER_PART * input_parts(docs)
-    packed = texts.mapInArrow(lambda batches: _pack(batches, window, buckets), _PACKED)
+def _marked(docs: DataFrame) -> DataFrame:
+    """``keyed(docs)`` with a ``mark`` that tells texts under one id apart: their
+    hash, or 0 throughout where every row has an id of its own."""
+    shared = docs.groupBy("doc_id").count().where("doc_id IS NULL OR count > 1")
+    return keyed(docs).withColumn("mark", F.lit(0).cast("long") if shared.isEmpty() else F.xxhash64("text"))
+
+
+def repeated_spans(rows: DataFrame, window: int = 20) -> DataFrame:
+    """``(key, mark, start, windows)``: from word ``start`` of the text ``key``,
+    ``mark`` on, so many consecutive windows also start earlier in the corpus.
+    Earlier means a smaller key, then a smaller mark, then a smaller start."""
+    buckets = BUCKETS_PER_PART * input_parts(rows)
+    packed = rows.select("key", "mark", "text").mapInArrow(lambda batches: _pack(batches, window, buckets), _PACKED)
     return packed.groupBy("bucket").applyInArrow(lambda table: _repeated(table, window), _SPANS)
 
 
@@ -181,13 +188,15 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     the result does not depend on the order of removal.
 
     A null text stays null and has no words; texts shorter than a window stay
-    as they are.  A null id counts as the smallest one.  Rows repeated with
-    their id are one document and get the same result; rows that share an id
-    but not a text each lose the places found for either.
+    as they are.  Earlier is the text with the smaller id; a null id counts as
+    the smallest one.  Different texts that share an id, or lack one, are
+    documents of their own; rows equal in id and text are one document and get
+    the same result.
     """
-    found = (repeated_spans(docs, window).groupBy("key")
+    marked = _marked(docs)
+    found = (repeated_spans(marked, window).groupBy("key", "mark")
              .agg(F.collect_list(F.struct("start", "windows")).alias("spans")))
-    rows = keyed(docs).join(found, "key", "left").select("document", "text", "spans")
+    rows = marked.join(found, ["key", "mark"], "left").select("document", "text", "spans")
     kind = rows.schema["document"].dataType.simpleString()
     return rows.mapInArrow(lambda batches: _cut(batches, window),
                            f"document {kind}, text string, n_words long, n_removed long")

@@ -41,6 +41,16 @@ def test_repeated_windows_are_cut(spark):
     assert remove_repeats(nothing(spark)).count() == 0
 
 
+def test_texts_that_share_an_id_are_cut_apart(spark):
+    long = (texts()[94] or "").split()
+    part = lambda a, b: " ".join(long[a:b])
+    given = [(None, part(0, 60)), (None, part(100, 160)), (5, f"{part(0, 30)} {part(200, 260)}"), (5, part(300, 390)), (6, part(400, 450))]
+    for rows, removed in ((given, [0, 0, 0, 0, 30]), (given[3:], [0, 0])):
+        found = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+        assert sorted(row["n_removed"] for row in found) == removed
+        assert {row["text"] for row in found if not row["n_removed"]} <= {text for _, text in rows}
+
+
 def _fingerprint(text):
     words = (text or "").encode().lower().split()
     shingles = [b" ".join(words[i:i + 4]) for i in range(max(1, len(words) - 3))] if words else []
