@@ -7,8 +7,9 @@ documents.  Documents are then scored in parallel: with the embeddings fixed,
 each filter is a table lookup per word.
 
 How far a response must rise differs between languages, so a cut-off is set
-for each language on sample documents left out of the fitting.  The language
-is told from the text's own function words.
+for each language on all labelled documents that the fitting did not use.  The
+fewer of them a language has, the closer it stays to the cut-off of all.  The
+language is told from the text's own function words.
 """
 
 from __future__ import annotations
@@ -31,6 +32,10 @@ SAMPLE_PER_CLASS, SAMPLE_WORDS = 4000, 20_000
 WORD_TEXTS = 5
 DIMENSIONS, WIDTHS, FILTERS = 8, (1, 2, 3), 4
 EPOCHS, BATCH, RATE = 6, 64, 0.01
+#: Steps in which logits are counted for the cut-offs, per unit, and the largest logit.
+STEPS, LARGEST = 20, 50
+#: Toxic texts of a language that weigh as much as those of all languages together.
+DRAW = 5
 #: Function words that tell languages apart.
 FUNCTION_WORDS = {
     "en": "the and of to is that it was for with are this from by be",
@@ -133,13 +138,12 @@ def _word_signal(texts: Texts, toxic: np.ndarray, words: int) -> np.ndarray:
     return odds * (with_ + without) / (with_ + without + 10) * (np.arange(words) > 0)
 
 
-def fit(texts: Texts, toxic: np.ndarray, share: float) -> Model:
-    """Fit the network; ``share`` is the share of toxic texts outside the sample."""
+def fit(texts: Texts, toxic: np.ndarray, held: np.ndarray) -> Model:
+    """Fit the network on the texts that are not ``held`` back; cut-offs are still 0."""
     vocabulary = _vocabulary(texts)
     texts, size = _rows(texts, vocabulary), len(vocabulary.hashes)
     random = np.random.default_rng(7)
-    order = random.permutation(len(toxic))
-    held, own = order[:len(order) // 4], order[len(order) // 4:]
+    own = np.flatnonzero(~held)
     embeddings = random.normal(0, 0.05, (size, DIMENSIONS)).astype(np.float32)
     embeddings[0] = 0
     embeddings[:, 0] = _word_signal(_take(texts, own), toxic[own], size)
@@ -176,27 +180,42 @@ def fit(texts: Texts, toxic: np.ndarray, share: float) -> Model:
                 m += 0.1 * (slope - m)
                 s += 0.001 * (slope * slope - s)
                 value -= RATE * (m / (1 - 0.9 ** step)) / (np.sqrt(s / (1 - 0.999 ** step)) + 1e-8)
-    model = Model(vocabulary, embeddings, filters, weights, float(bias[0]), np.zeros(len(FUNCTION_WORDS) + 1))
-    left = _take(texts, held)
-    weight = np.where(toxic[held] == 1, share / max(toxic.mean(), 1e-9), (1 - share) / max(1 - toxic.mean(), 1e-9))
-    logits, language = _logits(left, model), _language(left, vocabulary)
-    whole = _best_cut(logits, toxic[held], weight)
-    for k in range(len(model.cut_offs)):
-        mine = language == k
-        enough = min((toxic[held][mine] == 1).sum(), (toxic[held][mine] == 0).sum()) >= 20
-        model.cut_offs[k] = _best_cut(logits[mine], toxic[held][mine], weight[mine]) if enough else whole
-    return model
-
-
-def _best_cut(logits: np.ndarray, toxic: np.ndarray, weight: np.ndarray) -> float:
-    """The cut with the best F1, halfway between the values beside it."""
-    if not len(logits):
+    return Model(vocabulary, embeddings, filters, weights, float(bias[0]), np.zeros(len(FUNCTION_WORDS) + 1))
+
+
+def _best_cut(toxic: np.ndarray, clean: np.ndarray) -> float:
+    """The logit with the best F1, in the middle of the empty steps around it."""
+    if not toxic.sum():
         return 0.0
-    order = np.argsort(-logits)
-    values, hit = logits[order], np.cumsum((toxic * weight)[order])
-    f1 = 2 * hit / (np.cumsum(weight[order]) + (toxic * weight).sum())
-    best = int(f1.argmax())
-    return float((values[best] + values[min(best + 1, len(values) - 1)]) / 2)
+    steps = np.flatnonzero(toxic + clean)[::-1]
+    hit = np.cumsum(toxic[steps])
+    best = int((2 * hit / (np.cumsum((toxic + clean)[steps]) + toxic.sum())).argmax())
+    below = steps[best + 1] + 1 if best + 1 < len(steps) else steps[best]
+    return float((steps[best] + below) / 2 / STEPS - LARGEST)
+
+
+def _stepped(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.RecordBatch]:
+    for chunk in text_chunks(batches, limit=4_000_000):
+        texts = _rows(_hashed(chunk.column("text").to_pylist()), model.vocabulary)
+        steps = np.clip(np.floor((_logits(texts, model) + LARGEST) * STEPS), 0, 2 * LARGEST * STEPS - 1)
+        yield pa.RecordBatch.from_arrays(
+            [chunk.column("doc_id"), pa.array(_language(texts, model.vocabulary).astype(np.int64)), pa.array(steps.astype(np.int64))],
+            ["doc_id", "language", "step"])
+
+
+def cut_offs(docs: DataFrame, labels: DataFrame, model: Model, share: float) -> np.ndarray:
+    """The cut-off of each language over all documents that ``labels`` names;
+    ``share`` is the share of toxic texts that the counts are brought to."""
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    found = (docs.select("doc_id", F.col("text").cast("string").alias("text"))
+             .mapInArrow(lambda batches: _stepped(batches, model), f"doc_id {kind}, language long, step long")
+             .join(labels, "doc_id").groupBy("label", "language", "step").count().toArrow())
+    counts = np.zeros((2, len(model.cut_offs), 2 * LARGEST * STEPS))
+    counts[tuple(found.column(name).to_numpy() for name in ("label", "language", "step"))] = found.column("count").to_numpy()
+    toxic, clean = counts[1].sum(), counts[0].sum()
+    counts[0] *= toxic * (1 - share) / share / max(clean, 1)
+    counts += counts.sum(axis=1, keepdims=True) * DRAW / max(toxic, 1)
+    return np.array([_best_cut(counts[1, k], counts[0, k]) for k in range(len(model.cut_offs))])
 
 
 def score(texts: Texts, model: Model) -> np.ndarray:
@@ -211,7 +230,8 @@ def _sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = _hashed(chunk.column("text").to_pylist())
         words = [texts.words[a:b].astype("<u8").tobytes() if b - a <= SAMPLE_WORDS else None
                  for a, b in zip(texts.first, texts.first[1:], strict=False)]
-        yield pa.RecordBatch.from_arrays([chunk.column("label"), pa.array(words, pa.binary())], ["label", "words"])
+        yield pa.RecordBatch.from_arrays([chunk.column("label"), chunk.column("held"), pa.array(words, pa.binary())],
+                                         ["label", "held", "words"])
 
 
 def fit_on(docs: DataFrame, labels: DataFrame) -> Model | float:
@@ -224,16 +244,19 @@ def fit_on(docs: DataFrame, labels: DataFrame) -> Model | float:
     for label in (0, 1):
         part = known.where(F.col("label") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_PER_CLASS)
         chosen = part if chosen is None else chosen.unionByName(part)
+    chosen = chosen.withColumn("held", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(4)) == 0)
     rows = (docs.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(chosen), "doc_id")
-            .select("label", "text").mapInArrow(_sampled, "label long, words binary")
+            .select("label", "held", "text").mapInArrow(_sampled, "label long, held boolean, words binary")
             .where("words IS NOT NULL").toArrow())
-    toxic = rows.column("label").to_numpy()
+    toxic, held = rows.column("label").to_numpy(), rows.column("held").to_numpy()
     words = [np.frombuffer(x, "<u8") for x in rows.column("words").to_pylist()]
-    if not 0 < toxic.sum() < len(toxic):
+    if not 0 < toxic[~held].sum() < (~held).sum():
         return share
-    order = sorted(range(len(words)), key=lambda i: (toxic[i], words[i].tobytes()))  # whatever order they came in
+    order = sorted(range(len(words)), key=lambda i: (toxic[i], held[i], words[i].tobytes()))  # whatever order they came in
     texts = Texts(np.concatenate([words[i] for i in order]), np.cumsum([0, *(len(words[i]) for i in order)]))
-    return fit(texts, toxic[order], share)
+    model = fit(texts, toxic[order], held[order])
+    others = known.join(F.broadcast(chosen.where("NOT held").select("doc_id")), "doc_id", "left_anti")
+    return model._replace(cut_offs=cut_offs(docs, others, model, share))
 
 
 def _scored(batches: Iterator[pa.RecordBatch], model: Model | float) -> Iterator[pa.RecordBatch]:

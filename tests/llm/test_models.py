@@ -9,6 +9,7 @@ from collections import Counter
 import pytest
 from rows import documents, nothing, texts
 
+from sightline.llm import toxicity
 from sightline.llm.language_model import score_documents
 from sightline.llm.quality import score_quality
 from sightline.llm.toxicity import CUT_OFF, score_toxicity
@@ -42,6 +43,25 @@ def test_toxicity_on_held_out_texts(spark, labelled):
     assert score_toxicity(nothing(spark), labels).count() == 0
 
 
+def test_toxicity_cut_off_of_a_language_with_few_labels(spark, monkeypatch):
+    """Made-up texts: one made-up insult is harmless in German unless it is repeated."""
+    monkeypatch.setattr(toxicity, "SAMPLE_PER_CLASS", 200)
+    pick, rows = random.Random(4), []
+    for i in range(6000):
+        german, toxic = pick.random() < 0.03, int(pick.random() < 0.4)
+        words = pick.choices(("der die das und ist nicht" if german else "the and of to is that").split(), k=30)
+        words[10:10] = ["so"] * 3 + ["grobblewit"] * (1 + 2 * toxic if german else toxic) + ["so"] * 3
+        rows.append((i, " ".join(words), toxic, german))
+    given = spark.createDataFrame(rows, "doc_id long, text string, toxic int, german boolean")
+    docs, labels = given.select("doc_id", "text"), given.selectExpr("doc_id", "toxic AS label")
+    limits = dict(zip(toxicity.FUNCTION_WORDS, toxicity.fit_on(docs, labels).cut_offs, strict=False))
+    assert limits["de"] > limits["en"]
+    scored = score_toxicity(docs, labels)
+    right = [(scored["score"] >= CUT_OFF) == bool(rows[scored["doc_id"]][2]) for scored in scored.select(
+        "document.doc_id", "score").collect() if rows[scored["doc_id"]][3]]
+    assert len(right) > 100 and sum(right) / len(right) > 0.97
+
+
 def test_quality_on_held_out_texts(spark, labelled):
     labels = labelled.where("doc_id < 800").selectExpr("doc_id", "good AS label")
     assert _right(score_quality(labelled.select("doc_id", "text"), labels), labelled, "good", 0.5) > 0.97
