@@ -9,10 +9,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightline.llm import (
+    centroids,
     decontamination,
+    importance,
     language_model,
     packing,
     quality,
+    quality_rules,
     sharding,
     simhash,
     spot_signatures,
@@ -106,3 +109,24 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How well each document's words can be told from the words around them."""
     scored = language_model.score_documents(_read(spark, folder, "documents"))
     return scored.select("document.doc_id", "n_words", "log_likelihood", "per_word")
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of every usable embedding, with its distance to the cluster's centroid."""
+    found = centroids.cluster_vectors(_read(spark, folder, "embeddings"))
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+                        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"))
+
+
+def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Text rules and likeness to well-labelled documents, for every document."""
+    docs = _read(spark, folder, "documents")
+    judged = quality_rules.judge_documents(docs, _read(spark, folder, "labels").where("quality = 1"))
+    return judged.select("document.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         "base_failed", "kept", "log_ratio")
+
+
+def drawn_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn to resemble the benchmark; the others have no rank."""
+    drawn = importance.draw_like_target(_read(spark, folder, "documents").select("doc_id", "text"), _read(spark, folder, "benchmark"))
+    return drawn.select("document.doc_id", "n_features", "weight", "score", "rank")
