@@ -22,6 +22,8 @@ from sightline.llm.words import keyed
 
 #: Buckets that words and pairs of words are hashed into.
 BUCKETS = 1 << 14
+#: So many trusted documents are learnt from at most, drawn by a hash of the id; all documents count for the corpus.
+MOST_TRUSTED = 100_000
 #: The trusted part counts as if it held so many more n-grams per bucket, spread like the corpus; rare n-grams then say little.
 PRIOR = 10
 #: Mean log-likelihood ratio, in thousandths, from which on a document is kept.  Sound text lies near 0, as most of a
@@ -54,8 +56,9 @@ def _buckets() -> Column:
 
 def log_ratios(docs: DataFrame, trusted: DataFrame) -> list[int]:
     """Each bucket's log-likelihood ratio between the trusted documents and all, in thousandths."""
-    good = trusted.select("doc_id").distinct().withColumn("trusted", F.lit(1))
-    counts = (with_ngrams(docs.select("doc_id", "text").join(good, "doc_id", "left"))
+    good = (trusted.where("doc_id IS NOT NULL").select("doc_id").distinct()
+            .orderBy(F.xxhash64("doc_id"), "doc_id").limit(MOST_TRUSTED).withColumn("trusted", F.lit(1)))
+    counts = (with_ngrams(docs.select("doc_id", "text").join(F.broadcast(good), "doc_id", "left"))
               .select("trusted", F.explode(_buckets()).alias("bucket"))
               .groupBy("bucket").agg(F.count(F.lit(1)), F.count("trusted")).collect())  # one row per bucket
     total, wanted, added = sum(n for _, n, _ in counts), sum(n for _, _, n in counts), PRIOR * BUCKETS
