@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 from sightline.llm.words import ALPHANUMERIC, Words, keyed, split_words, text_chunks
 from sightline.operators.ranking import sequence_numbers
+from sightline.session import work_folder
 
 #: Distances from the end that the table covers; longer runs are folded in blocks of this size.
 BLOCK = 64
@@ -166,10 +167,13 @@ def draw_like_target(docs: DataFrame, target: DataFrame, percent: int = 10, leas
     the same noise, and each can be drawn.  An empty target or corpus is
     allowed.
     """
+    path = f"{work_folder(docs.sparkSession, 'importance')}/weights"
     gain = gains(bucket_counts(target, features), bucket_counts(docs, features))
+    weighed = weigh(keyed(docs), gain, features)
+    weighed.write.parquet(path)  # sorting reads its rows twice
     noise = F.conv(F.substring(F.sha2(F.concat(F.lit(f"{seed}:"), F.coalesce(
         F.col("document.doc_id").cast("string"), F.lit(""))), 256), 1, 8), 16, 10).cast("double")
-    scored = (weigh(keyed(docs), gain, features)
+    scored = (docs.sparkSession.read.schema(weighed.schema).parquet(path)
               .withColumn("score", F.col("weight") + F.floor(-1000 * F.log(-F.log((noise + 0.5) / 4294967296))))
               .withColumn("able", F.col("n_words") >= least_words))
     order = [F.desc("able"), F.desc("score"), F.col("key"), F.col("n_words"), F.col("weight")]
