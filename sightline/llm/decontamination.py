@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sightline.llm.words import ALPHANUMERIC, Words, hash_runs, hash_words, keyed, split_words, text_chunks
+from sightline.llm.words import ALPHANUMERIC, Words, hash_runs, hash_words, keyed, split_words, text_chunks, with_document
 from sightline.session import work_folder
 
 SHINGLE_WORDS = 3
@@ -172,8 +172,7 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> D
     have no words; null and empty items are never found.  An item without an
     id marks words but is not listed.
     """
-    kind = keyed(docs).schema["document"].dataType.simpleString()
-    schema = f"document {kind}, text string, n_words long, {_FOUND}"
+    schema = with_document(docs, f"text string, n_words long, {_FOUND}")
     windows = (benchmark.select(F.col("item_id").cast("string").alias("item_id"), F.col("text").cast("string").alias("text"))
                .mapInArrow(lambda batches: _windows(batches, window), "window binary, item_id string").distinct())
     folder = work_folder(docs.sparkSession, "benchmark-passages")

@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sightline.llm.words import ALPHANUMERIC, WordTable, hash_words, keyed, split_words, text_chunks
+from sightline.llm.words import ALPHANUMERIC, WordTable, hash_words, keyed, split_words, text_chunks, with_document
 from sightline.session import work_folder
 
 #: A word is predicted in two steps: one of CLASSES groups, then one of CLASSES members.
@@ -195,11 +195,11 @@ def _scored(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.Reco
         listed, at = np.unique(hashes[rare], return_inverse=True)
         at = at.astype("<u4").tobytes()
         yield pa.RecordBatch.from_arrays(
-            [pa.array(np.full(chunk.num_rows, (TaskContext.get().partitionId() << 32) + number)), chunk.column("document"),
+            [chunk.column("document"), pa.array(np.full(chunk.num_rows, (TaskContext.get().partitionId() << 32) + number)),
              pa.array(np.diff(first)), pa.array(total[first[1:]] - total[first[:-1]]),
              pa.array([at[a:b] for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True)], pa.binary()),
              pa.array([listed.view(np.int64), *[None] * (chunk.num_rows - 1)], pa.list_(pa.int64()))],
-            ["piece", "document", "n_words", "log_likelihood", "places", "listed"])
+            ["document", "piece", "n_words", "log_likelihood", "places", "listed"])
 
 
 def _with_counts(texts: pa.Table, counts: pa.Table) -> pa.Table:
@@ -227,13 +227,12 @@ def score_documents(docs: DataFrame) -> DataFrame:
     counts = count_words(docs)
     model = fit(docs, counts)
     rows = keyed(docs).select("document", "text")
-    kind = rows.schema["document"].dataType.simpleString()
-    schema = f"piece long, document {kind}, n_words long, log_likelihood double, places binary, listed array<long>"
+    schema = with_document(docs, "piece long, n_words long, log_likelihood double, places binary, listed array<long>")
     path = f"{work_folder(spark, 'language-model')}/scored"
     rows.mapInArrow(lambda batches: _scored(batches, model), schema).write.parquet(path)
     stored = spark.read.schema(schema).parquet(path)
     used = (stored.select(F.col("piece").alias("of"), F.posexplode("listed").alias("place", "word"))
             .join(counts, "word").select("of", "place", "n"))
     scored = stored.drop("listed").groupBy("piece").cogroup(used.groupBy("of")).applyInArrow(
-        _with_counts, f"document {kind}, n_words long, log_likelihood double")
+        _with_counts, with_document(docs, "n_words long, log_likelihood double"))
     return scored.withColumn("per_word", F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words")))

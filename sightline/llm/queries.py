@@ -65,7 +65,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def spot_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of every document and of its half-edited copy, compared,
-    with the group of documents that are alike and their number."""
+    with the group of documents that are alike."""
     docs = _read(spark, folder, "documents")
     compared = spot_signatures.compare_with_edited(docs).select(
         "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),

@@ -27,6 +27,8 @@ from sightline.llm.words import NO_ID
 from sightline.operators.graph import connected_components
 from sightline.session import work_folder
 
+#: Rounding must not lose a pair that is exactly alike enough.
+SLACK = 1e-9
 #: Common words of English, French, German and Spanish that open a signature.
 ANCHORS = ("the", "and", "of", "to", "is", "that", "it", "was", "for", "with",
            "le", "la", "les", "des", "et", "un", "une", "est", "dans", "pour",
@@ -114,49 +116,73 @@ def _stored(rows: DataFrame, path: str) -> DataFrame:
 
 
 def _with_cores(sets: DataFrame) -> DataFrame:
-    """``(set_id, copies, size, core)`` of the sets that share a signature with
+    """``(set_id, size, core)`` of the sets that share a signature with
     another; ``core`` holds the shared ones, rarest first."""
     spots = sets.select("set_id", F.explode("signatures").alias("signature"))
     shared = spots.groupBy("signature").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     cores = spots.join(shared, "signature").groupBy("set_id").agg(
         F.sort_array(F.collect_list(F.struct("n", "signature")))["signature"].alias("core"))
-    return sets.select("set_id", "copies", F.size("signatures").alias("size")).join(cores, "set_id")
+    return sets.select("set_id", F.size("signatures").alias("size")).join(cores, "set_id")
 
 
-def _alike(classes: DataFrame, least: float) -> DataFrame:
-    """Pairs ``(src, dst)`` of classes whose sets have a likeness of ``least``
-    or more, a class with itself included if its own sets are that alike."""
-    slack = 1e-9  # rounding must not lose a pair that is exactly alike enough
-    band = lambda size: F.floor(F.log(size) / -math.log(least) + slack)
-    entries = classes.select(F.struct("size", "class_id").alias("set"), F.size("core").alias("held"), F.posexplode(
+def _visits(classes: DataFrame, least: float) -> DataFrame:
+    """Where classes can meet: under one of their first ``reach`` signatures, in
+    their own band of size (``home``) and in those of smaller sets still alike."""
+    band = lambda size: F.floor(F.log(size) / -math.log(least) + SLACK)
+    places = classes.select("class_id", "size", F.size("core").alias("held"), F.posexplode(
         F.slice("core", F.lit(1), F.col("reach"))).alias("place", "signature"))
-    left = F.col("held") - F.col("place")  # so many of the core's signatures can still be shared
-    short = entries.select("signature", band(F.col("set.size")).alias("band"), F.col("set").alias("b"), left.alias("b_left"))
-    long = entries.select("signature", F.explode(F.sequence(
-        F.greatest(band(F.col("set.size") * least - slack), F.lit(0)), band(F.col("set.size")))).alias("band"),
-        F.col("set").alias("a"), left.alias("a_left"))
-    needed = (F.col("a.size") + F.col("b.size")) * (least / (1 + least)) - slack
+    bands = F.sequence(F.greatest(band(F.col("size") * least - SLACK), F.lit(0)), band(F.col("size")))
+    return places.select("signature", F.explode(bands).alias("band"), F.struct(
+        "class_id", "size", (F.col("held") - F.col("place")).alias("left")).alias("a")).withColumn(
+        "home", F.col("band") == band(F.col("a.size")))  # left: so many signatures of the core can still be shared
+
+
+def _alike(met: DataFrame, classes: DataFrame, least: float) -> DataFrame:
+    """Pairs ``(src, dst)`` of classes among those that ``met`` as ``a`` and ``b``
+    whose sets have a likeness of ``least`` or more."""
+    needed = (F.col("a.size") + F.col("b.size")) * (least / (1 + least)) - SLACK
+    able = ((F.col("a.class_id") != F.col("b.class_id")) & (F.least("a.left", "b.left") >= needed)
+            & (F.least("a.size", "b.size") >= F.greatest("a.size", "b.size") * least - SLACK))
     # only numbers travel here: cores follow once per pair, as long sets meet under many signatures
-    met = (long.join(short, ["signature", "band"])
-           .where((F.col("a") > F.col("b")) & (F.col("b.size") >= F.col("a.size") * least - slack)
-                  & (F.least("a_left", "b_left") >= needed))
-           .select(F.col("a.class_id").alias("src"), F.col("b.class_id").alias("dst")).distinct())
+    ids = met.where(able).select(F.least("a.class_id", "b.class_id").alias("src"), F.greatest("a.class_id", "b.class_id").alias("dst"))
     core_of = lambda node: classes.select(F.col("class_id").alias(node), F.col("size").alias(f"{node}_size"),
                                           F.col("core").alias(f"{node}_core"))
     common = F.size(F.array_intersect("src_core", "dst_core"))
-    pairs = (met.join(core_of("src"), "src").join(core_of("dst"), "dst")
-             .where(common / (F.col("src_size") + F.col("dst_size") - common) >= least).select("src", "dst"))
+    return (ids.distinct().join(core_of("src"), "src").join(core_of("dst"), "dst")
+            .where(common / (F.col("src_size") + F.col("dst_size") - common) >= least).select("src", "dst"))
+
+
+def _links(classes: DataFrame, least: float, folder: str) -> DataFrame:
+    """Pairs ``(src, dst)`` of alike classes that connect all classes which a
+    chain of such pairs connects; a class whose own sets are alike links to itself.
+
+    All classes that meet in one place are first compared with one of them.
+    What that connects needs no more pairs, so after it only classes that are
+    not yet connected to the first one are compared with the others.
+    """
+    place = ["signature", "band"]
+    visits = _visits(classes, least)
+    heads = visits.where("home").groupBy(*place).agg(F.min("a").alias("b"))
+    first = _stored(_alike(visits.join(heads, place), classes, least), f"{folder}/first-links")
+    joined = connected_components(first).withColumnsRenamed({"node": "a_id", "component": "joined"})
+    joined = _stored(joined, f"{folder}/joined")
+    group = lambda rows, of, name: (rows.withColumn("a_id", F.col(f"{of}.class_id")).join(joined, "a_id", "left")
+                                    .withColumn(name, F.coalesce("joined", "a_id")).drop("joined", "a_id"))
+    known = group(visits, "a", "group").join(group(heads, "b", "head").drop("b"), place)
+    apart, every = known.where("group <> head").drop("head"), known.drop("head")
+    other = lambda rows: rows.withColumnsRenamed({"a": "b", "group": "other", "home": "b_home"})
+    late = apart.join(other(every), place).where("group <> other AND (home OR b_home)")
     core = F.size("core")
     own = classes.where((F.col("sets") > 1) & (core / (2 * F.col("size") - core) >= least))
-    return pairs.unionByName(own.select(F.col("class_id").alias("src"), F.col("class_id").alias("dst")))
+    return (first.unionByName(_alike(late, classes, least))
+            .unionByName(own.select(F.col("class_id").alias("src"), F.col("class_id").alias("dst"))))
 
 
 def near_copies(docs: DataFrame, least: float = 0.8) -> DataFrame:
     """Group the documents whose signature sets have a likeness of ``least`` or more.
 
-    Returns one row per distinct set: its ``fingerprint``, ``group_id`` (the
-    smallest document id that a chain of such pairs reaches) and ``n_near``
-    (to how many other rows each of its documents is alike, copies included).
+    Returns one row per distinct set: its ``fingerprint`` and ``group_id``, the
+    smallest document id that a chain of such pairs reaches.
 
     Null texts count as empty, and all empty texts are copies of each other.
     A null id counts as the smallest.  Repeated rows count as copies.
@@ -165,28 +191,20 @@ def near_copies(docs: DataFrame, least: float = 0.8) -> DataFrame:
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("key"),
                         F.col("text").cast("string").alias("text"))
     sets = (with_signatures(texts, "text", "signatures").groupBy("signatures")
-            .agg(F.min("key").alias("first"), F.count(F.lit(1)).alias("copies"))
+            .agg(F.min("key").alias("first"))
             .select(F.monotonically_increasing_id().alias("set_id"), "*", fingerprint("signatures").alias("fingerprint")))
     sets = _stored(sets, f"{folder}/sets")
     # so many of a set's rarest signatures must hold one of any set alike; those outside the core never do
     reach = F.size("core") + 1 - F.ceil(F.col("size") * least - 1e-9).cast("int")
     cores = _stored(_with_cores(sets).withColumn("reach", reach).where("reach > 0"), f"{folder}/cores")
-    classes = cores.groupBy("core", "size", "reach").agg(
-        F.min("set_id").alias("class_id"), F.count(F.lit(1)).alias("sets"), F.sum("copies").alias("rows"))
+    classes = cores.groupBy("core", "size", "reach").agg(F.min("set_id").alias("class_id"), F.count(F.lit(1)).alias("sets"))
     classes = _stored(classes, f"{folder}/classes")
-    pairs = _stored(_alike(classes, least), f"{folder}/pairs")
-
-    turned = pairs.where("src <> dst").select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    near = (pairs.unionByName(turned).join(classes.select(F.col("class_id").alias("dst"), "rows"), "dst")
-            .groupBy(F.col("src").alias("class_id"))
-            .agg(F.sum("rows").alias("near"), F.max(F.col("src") == F.col("dst")).alias("inside")))
-    linked = (cores.join(classes.select("core", "size", "class_id"), ["core", "size"]).join(near, "class_id")
-              .join(connected_components(pairs).withColumnRenamed("node", "class_id"), "class_id")
-              .select("set_id", "component", "near", "inside"))
+    links = _stored(_links(classes, least, folder), f"{folder}/links")
+
+    linked = (cores.join(classes.select("core", "size", "class_id"), ["core", "size"])
+              .join(connected_components(links).withColumnRenamed("node", "class_id"), "class_id")
+              .select("set_id", "component"))
     found = sets.join(linked, "set_id", "left")
     smallest = found.where("component IS NOT NULL").groupBy("component").agg(F.min("first").alias("smallest"))
     group = F.coalesce("smallest", "first")
-    alone = F.when(F.col("inside"), 0).otherwise(F.col("copies"))
-    return found.join(smallest, "component", "left").select(
-        "fingerprint", F.when(group != NO_ID, group).alias("group_id"),
-        (F.coalesce("near", F.lit(0)) + alone - 1).alias("n_near"))
+    return found.join(smallest, "component", "left").select("fingerprint", F.when(group != NO_ID, group).alias("group_id"))

@@ -22,7 +22,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sightline.llm.words import hash_runs, hash_words, input_parts, keyed, split_words, text_chunks, Words
+from sightline.llm.words import hash_runs, hash_words, input_parts, keyed, split_words, text_chunks, with_document, Words
 
 #: Words in the runs whose hashes choose a window's bucket.
 SEED_WORDS = 4
@@ -197,6 +197,5 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     found = (repeated_spans(marked, window).groupBy("key", "mark")
              .agg(F.collect_list(F.struct("start", "windows")).alias("spans")))
     rows = marked.join(found, ["key", "mark"], "left").select("document", "text", "spans")
-    kind = rows.schema["document"].dataType.simpleString()
     return rows.mapInArrow(lambda batches: _cut(batches, window),
-                           f"document {kind}, text string, n_words long, n_removed long")
+                           with_document(docs, "text string, n_words long, n_removed long"))

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sightline.llm.words import ALPHANUMERIC, WordTable, hash_words, keyed, split_words, text_chunks
+from sightline.llm.words import ALPHANUMERIC, WordTable, hash_words, keyed, split_words, text_chunks, with_document
 
 #: Scores from here on count as toxic.
 CUT_OFF = 0.3
@@ -278,5 +278,4 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """
     model = fit_on(docs, labels)
     rows = keyed(docs).select("document", "text")
-    kind = rows.schema["document"].dataType.simpleString()
-    return rows.mapInArrow(lambda batches: _scored(batches, model), f"document {kind}, text string, score double")
+    return rows.mapInArrow(lambda batches: _scored(batches, model), with_document(docs, "text string, score double"))

@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 #: Bytes of text handled at a time; one longer text is handled by itself.
 CHUNK_BYTES = 8_000_000
@@ -165,6 +166,14 @@ def keyed(docs: DataFrame) -> DataFrame:
                        F.col("text").cast("string").alias("text"), F.struct(*rest).alias("document"))
 
 
+def with_document(docs: DataFrame, others: str) -> StructType:
+    """The type of rows that hold a document's packed columns and the ``others``.
+
+    It is built from types, not from text, as a column name may hold any character.
+    """
+    return StructType([keyed(docs).schema["document"], *StructType.fromDDL(others)])
+
+
 def input_parts(df: DataFrame) -> int:
     """In how many partitions ``df`` is read; it grows with the input."""
     return max(1, df.rdd.getNumPartitions())

@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 
 #: Columns named like those that operators use themselves.
-COLUMNS = "doc_id long, text string, document string, key long, found string, start int"
+COLUMNS = "doc_id long, text string, document string, key long, found string, start int, `fi.eld` int"
 
 
 def texts() -> dict[int, str | None]:
@@ -23,7 +23,7 @@ def texts() -> dict[int, str | None]:
 
 
 def documents(spark):
-    rows = [(i, text, "mine", 7, "kept", i) for i, text in texts().items()]
+    rows = [(i, text, "mine", 7, "kept", i, 1) for i, text in texts().items()]
     return spark.createDataFrame([*rows, rows[3]], COLUMNS)  # one row comes twice
 
 

@@ -157,6 +157,6 @@ def test_near_copies(spark, least):
     docs = spark.createDataFrame(given, "doc_id long, text string")
     prints = with_signatures(docs, "text", "signatures").select("doc_id", fingerprint("signatures").alias("fingerprint"))
     found = prints.join(near_copies(docs, least), "fingerprint").collect()
-    assert sorted(((row["doc_id"], row["group_id"], row["n_near"]) for row in found), key=str) == sorted(
-        ((i, own, len(others)) for (i, _), own, others in zip(given, group, near, strict=True)), key=str)
+    assert sorted(((row["doc_id"], row["group_id"]) for row in found), key=str) == sorted(
+        ((i, own) for (i, _), own in zip(given, group, strict=True)), key=str)
     assert near_copies(nothing(spark)).count() == 0
