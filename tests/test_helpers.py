@@ -54,7 +54,7 @@ def test_average_rank_and_codes(spark):
 
 
 def test_update_targets_replaces_one_year(spark):
-    from sightline.plans.metadata import update_targets
+    from sightline.plans.planning import update_targets
 
     # made-up targets for the test; scheme and year repeat with different target types
     stored = spark.createDataFrame([(1, 2024, "sites", 10), (1, 2024, "visits", 30), (1, 2025, "sites", 12),
