@@ -13,7 +13,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sightline.plans import deliveries, extracts, metadata, planning, reports, sites, trends, volunteers
+from sightline.plans import deliveries, extracts, metadata, planning, proposals, repairs, reports, routes, sites, trends, volunteers
 from sightline.plans import storage
 from sightline.session import work_folder
 from sightline.sources.sinks import (delimited_lines, header_line, read_snapshot, write_layer,
@@ -517,3 +517,22 @@ def late_entries(spark, root, min_days: int = 365):
 
 def validation_overview(spark, root):
     return reports.validation_overview(_t(spark, root))
+
+
+def observer_aliases(spark, root, max_edits: int = 2):
+    return deliveries.observer_aliases(_t(spark, root), max_edits)
+
+
+def route_evidence(spark, root):
+    return routes.route_evidence(_t(spark, root))
+
+
+def text_repairs(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """List of repairs.  Writes the sightings with repaired texts to ``out`` (default: a new work folder)."""
+    t = _t(spark, root)
+    write_snapshot(repairs.repaired_sightings(t), _out(spark, out, "text_repairs"))
+    return repairs.text_repairs(t)
+
+
+def site_proposals(spark, root, max_gap: float = 100.0, min_points: int = 5):
+    return proposals.site_proposals(_t(spark, root), max_gap, min_points)

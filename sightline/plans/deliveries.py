@@ -9,6 +9,8 @@ positions cost one search.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from sightline.functions import codes
 from sightline.functions import geometry as G
 from sightline.functions.expressions import full_name, is_main_site, joined_distinct, normalised_name, round_even
 from sightline.functions.text import parse_count, parse_date_text, parse_decimal, repair_species_name
-from sightline.operators import merge, ranking, spatial
+from sightline.operators import merge, names, ranking, spatial
 from sightline.plans import base
 from sightline.sources.tables import SourceTables
 
@@ -215,23 +217,60 @@ def abundance_class_from_count(t: SourceTables) -> DataFrame:
     return rows.select("record_id", "count", cls.alias("abundance_class"), entered.alias("entered"))
 
 
-def migration_batch(t: SourceTables, year: int = 2024, keep: tuple[str, ...] = ()) -> DataFrame:
+def _visits_to_fill(t: SourceTables) -> DataFrame:
+    """Visits without observations, with ``who``, their lead observer's name as compared."""
+    has_obs = t.samples.select("sample_id", "visit_id").join(
+        t.observations.select("sample_id"), "sample_id", "left_semi").select("visit_id").distinct()
+    return (base.visits_filed(t, ["visit_id", "scheme_id", "site_id", "start_date", "person_id"])
+            .join(has_obs, "visit_id", "left_anti").join(_compared_leads(t), "person_id")
+            .select("visit_id", "scheme_id", F.col("main_site_id").alias("site_id"), "date", "who"))
+
+
+def _compared_leads(t: SourceTables) -> DataFrame:
+    return t.persons.select("person_id", normalised_name(full_name(F.col("first_name"), F.col("last_name"))).alias("who"))
+
+
+def observer_aliases(t: SourceTables, max_edits: int = 2) -> DataFrame:
+    """Lead observers whose name nearly equals that of a delivered plant observer unknown as one.
+
+    ``n_visits`` counts the visits without observations that ``migration_batch``
+    could fill if the alias were accepted.
+    """
+    rows = _plant_sightings(t).where(F.col("abundance_code").isNotNull()).withColumn("who", normalised_name(F.col("observer")))
+    plant_visits = t.visits.join(base.schemes(t).where(F.col("species_group") == "plants"), "scheme_id", "left_semi")
+    leads = (_compared_leads(t).join(plant_visits.select("person_id"), "person_id", "left_semi")
+             .select(F.col("who").alias("name")).where("trim(name) <> ''").distinct())
+    delivered = rows.select(F.col("who").alias("name")).where("trim(name) <> ''").distinct().join(leads, "name", "left_anti")
+    near = names.similar_names(delivered, leads, max_edits).withColumnsRenamed(
+        {"left": "delivered_observer", "right": "lead_observer"})
+    seen = assign_sites(t, rows.join(near.select(F.col("delivered_observer").alias("who")), "who", "left_semi"),
+                        keep=("scheme_id", "who")).where(F.col("site_id").isNotNull())
+    days = seen.select("scheme_id", "site_id", "date", F.col("who").alias("delivered_observer")).distinct()
+    filled = (days.join(near.select("delivered_observer", "lead_observer"), "delivered_observer")
+              .join(_visits_to_fill(t).withColumnRenamed("who", "lead_observer"), ["scheme_id", "site_id", "date", "lead_observer"])
+              .groupBy("delivered_observer", "lead_observer").agg(F.count_distinct("visit_id").alias("n_visits")))
+    return near.join(filled, ["delivered_observer", "lead_observer"], "left").select(
+        "delivered_observer", "lead_observer", "edits", F.coalesce("n_visits", F.lit(0)).alias("n_visits"))
+
+
+def migration_batch(t: SourceTables, year: int = 2024, keep: tuple[str, ...] = (), aliases: DataFrame | None = None) -> DataFrame:
     """Plant sightings with a class, matched to an existing visit without
     counts on scheme, main site, date and observer name.  ``batch`` is
-    'migrate', 'no_site', 'late' (earlier years) or 'unmatched'."""
+    'migrate', 'no_site', 'late' (earlier years) or 'unmatched'.
+
+    ``aliases`` holds accepted rows of ``observer_aliases``: sightings of a
+    ``delivered_observer`` are then matched as the ``lead_observer``'s (the
+    first in order, if several were accepted).
+    """
     rows = _plant_sightings(t).where(F.col("abundance_code").isNotNull())
     a = assign_sites(t, rows, max_distance=SITE_CUTOFFS["plants"],
                      keep=("scheme_id", "abundance_code", "observer", *keep))
-    has_obs = t.samples.select("sample_id", "visit_id").join(
-        t.observations.select("sample_id"), "sample_id", "left_semi").select("visit_id").distinct()
-    lead = t.persons.select("person_id", normalised_name(full_name(F.col("first_name"), F.col("last_name")))
-                            .alias("who"))
-    v = (base.visits_filed(t, ["visit_id", "scheme_id", "site_id", "start_date", "person_id"])
-         .join(has_obs, "visit_id", "left_anti").join(lead, "person_id")
-         .groupBy("scheme_id", F.col("main_site_id").alias("site_id"), "date", "who")
-         .agg(F.min("visit_id").alias("visit_id")))
-    j = a.withColumn("who", normalised_name(F.col("observer"))).join(
-        v, ["scheme_id", "site_id", "date", "who"], "left")
+    v = _visits_to_fill(t).groupBy("scheme_id", "site_id", "date", "who").agg(F.min("visit_id").alias("visit_id"))
+    a = a.withColumn("who", normalised_name(F.col("observer")))
+    if aliases is not None:
+        known = aliases.groupBy(F.col("delivered_observer").alias("who")).agg(F.min("lead_observer").alias("lead"))
+        a = a.join(known, "who", "left").withColumn("who", F.coalesce("lead", "who")).drop("lead")
+    j = a.join(v, ["scheme_id", "site_id", "date", "who"], "left")
     batch = (F.when(F.col("site_id").isNull(), F.lit("no_site"))
              .when(F.col("visit_id").isNotNull() & (F.year("date") == year), F.lit("migrate"))
              .when(F.year("date") < year, F.lit("late"))
@@ -293,6 +332,47 @@ def merge_delivery(t: SourceTables, cutoff: str = "2025-01-01") -> DataFrame:
 MERGE_KEYS = ["scheme_id", "date", "x", "y", "scientific_name"]
 
 
+class DatasetRule(NamedTuple):
+    """A stored dataset: which schemes feed it, what identifies a row, and which side wins."""
+
+    name: str
+    keys: tuple[str, ...]
+    scheme_word: str | None = None
+    species_group: str | None = None
+    #: Delivered rows replace stored rows with their key; otherwise stored rows stay and only unseen keys are added.
+    delivery_wins: bool = False
+    #: Stored rows of the year under revision are removed first.
+    renews_year: bool = False
+
+
+DATASETS = (
+    DatasetRule("hamster", ("scheme_id", "date", "x", "y"), scheme_word="hamster"),
+    DatasetRule("badger", ("scheme_id", "site_id", "date"), scheme_word="badger"),
+    DatasetRule("spiders", ("scheme_id", "date", "x", "y", "common_name"), species_group="spiders"),
+    DatasetRule("molluscs", ("record_id",), species_group="molluscs", delivery_wins=True),
+    DatasetRule("beetles", ("scheme_id", "site_id", "date"), species_group="beetles", renews_year=True),
+)
+DATASET_COLUMNS = ["record_id", "scheme_id", "site_id", "date", "x", "y", "common_name", "scientific_name", "count", "delivered"]
+
+
+def dataset_sightings(t: SourceTables, rules: tuple[DatasetRule, ...] = DATASETS) -> DataFrame:
+    """The delivered sightings that belong to a stored dataset, with its name and their site."""
+    belongs = lambda rule: (F.lower("scheme").contains(rule.scheme_word) if rule.scheme_word
+                            else F.col("species_group") == rule.species_group)
+    fed = F.explode(F.array_compact(F.array(*(F.when(belongs(rule), F.lit(rule.name)) for rule in rules))))
+    schemes = base.schemes(t).select("scheme_id", fed.alias("dataset"))
+    rows = harmonise_sightings(t).join(schemes, "scheme_id")
+    return assign_sites(t, rows, keep=("dataset", *(c for c in DATASET_COLUMNS if c not in ("record_id", "site_id", "date", "x", "y")))
+                        ).select("dataset", *DATASET_COLUMNS)
+
+
+def updated_dataset(stored: DataFrame, delivery: DataFrame, rule: DatasetRule, year: int) -> DataFrame:
+    """``stored`` with a delivery merged in by the dataset's rule; a rerun gives the same rows."""
+    if rule.renews_year:
+        stored = stored.where(F.coalesce(F.year("date") != year, F.lit(True)))
+    return (merge.upsert if rule.delivery_wins else merge.append_new)(stored, delivery, list(rule.keys))
+
+
 def burrow_records(t: SourceTables, scheme_tags: tuple[str, ...] = ("hamster", "badger"),
                    prefix: str = "burrow_") -> DataFrame:
     """Burrow and sett deliveries as one visit and count record set.
@@ -322,10 +402,11 @@ def burrow_effort(t: SourceTables, from_year: int = 2022) -> DataFrame:
             .agg(F.count_distinct("visit_ref").alias("n_visits"), F.count_distinct("site_id").alias("n_sites")))
 
 
-def sightings_outside_sites(t: SourceTables) -> DataFrame:
+def sightings_outside_sites(t: SourceTables, keep: tuple[str, ...] = ()) -> DataFrame:
     """Sightings outside every main site of their scheme, with the nearest site
-    and the proposed new site (lowest id) that would take them in."""
-    rows = harmonise_sightings(t).where(F.col("scheme_id").isNotNull()).select("record_id", "scheme_id", "date", "x", "y")
+    and the proposed new site (lowest id) that would take them in; ``keep``
+    names further columns of the sightings to return."""
+    rows = harmonise_sightings(t).where(F.col("scheme_id").isNotNull()).select("record_id", "scheme_id", "date", "x", "y", *keep)
     near = nearest_sites(rows, _main_site_features(t)).withColumnRenamed("site_id", "nearest_site_id")
     outside = rows.join(near, ["scheme_id", "x", "y"], "left").where(
         F.col("distance_m").isNull() | (F.col("distance_m") > 0))
@@ -336,7 +417,7 @@ def sightings_outside_sites(t: SourceTables) -> DataFrame:
     inside = G.point_distance(F.col("x"), F.col("y"), F.col("r_g"), F.col("r_e")) == 0
     taken = pairs.where(inside).groupBy("scheme_id", "x", "y").agg(F.min("r_outline_id").alias("proposed_site_id"))
     return outside.join(taken, ["scheme_id", "x", "y"], "left").select(
-        "record_id", "scheme_id", "date", "x", "y", "nearest_site_id", "distance_m", "proposed_site_id")
+        "record_id", "scheme_id", "date", "x", "y", "nearest_site_id", "distance_m", "proposed_site_id", *keep)
 
 
 def observer_name_check(t: SourceTables) -> DataFrame:
