@@ -103,7 +103,9 @@ def egg_counts(spark, root, drop_rejected: bool = True):
 
 def permit_report(spark: SparkSession, root: str, year: int = 2024, out: str | None = None) -> DataFrame:
     """Permit report, also written as ``;``-separated text to ``out`` (default: a new work folder)."""
-    df = reports.permit_report(_t(spark, root), year)
+    rows = work_folder(spark, "permit_report_rows")
+    write_snapshot(reports.permit_report(_t(spark, root), year), rows)  # so that the report is computed once
+    df = read_snapshot(spark, rows)
     write_semicolon_csv(df, out or work_folder(spark, "permit_report"), na="")
     return df
 
@@ -317,9 +319,9 @@ def publish_sites(spark: SparkSession, root: str, version: str | None = None, ou
     path = _out(spark, out, "publish_sites")
     version = version or datetime.date.today().isoformat()
     rows = sites.publish_sites(_t(spark, root), version)
-    write_layer(rows, f"{path}/per_scheme", ["scheme", "version"])
+    write_layer(rows, f"{path}/per_scheme", version, ["scheme"])
     stored = spark.read.schema(rows.schema).parquet(f"{path}/per_scheme").where(F.col("version") == version)
-    write_layer(storage.buffered_layer(stored, 2.0), f"{path}/combined", ["version"])
+    write_layer(storage.buffered_layer(stored, 2.0), f"{path}/combined", version, [])
     return stored.select(*rows.columns)
 
 
@@ -341,11 +343,10 @@ def harmonise_sightings(spark: SparkSession, root: str, out: str | None = None)
     """Typed delivery.  Writes the harmonised table and the quarantine (rows
     without position or date, with the reason) below ``out`` (default: a new work folder)."""
     t = _t(spark, root)
-    df = deliveries.harmonise_sightings(t)
     out = out or work_folder(spark, "harmonise_sightings")
-    write_snapshot(df, f"{out}/harmonised")
+    write_snapshot(deliveries.harmonise_sightings(t), f"{out}/harmonised")
     write_snapshot(deliveries.quarantined_sightings(t), f"{out}/quarantine")
-    return df
+    return read_snapshot(spark, f"{out}/harmonised")
 
 
 def dedupe_sightings(spark, root):

@@ -70,7 +70,7 @@ def scheme_characteristics(t: SourceTables) -> DataFrame:
                     "start_year", "priority", "period_start", "period_end", *counts))
 
 
-def searched_area(parcels: DataFrame, season_start_month: int = 7) -> DataFrame:
+def searched_area(parcels: DataFrame, season_start_month: int = 6) -> DataFrame:
     """Hectares of parcels searched per season, as stated and as measured.
 
     ``parcels`` holds one row per parcel search: ``parcel_id``,

@@ -9,8 +9,11 @@ import pytest
 
 import brute_geometry as B
 from compare import differences, duck
+from pyspark.sql import functions as F
 from sightline import jobs
-from sightline.plans import reference_sql
+from sightline.plans import deliveries, reference_sql
+from sightline.sources.tables import load_tables
+from test_names_and_texts import edits
 
 SQL = reference_sql()
 
@@ -86,6 +89,45 @@ def test_migration_batch(spark, folder, con):
     assert not problems, "\n".join(problems)
 
 
+def test_observer_aliases(spark, folder, con):
+    sites = ASSIGNED.replace('CUTOFF', '500')
+    plants = "scheme_id IN (SELECT scheme_id FROM schemes WHERE species_group = 'plants')"
+    plain = lambda name: f"lower(regexp_replace(trim({name}), '\\s+', ' ', 'g'))"
+    lead = plain("p.first_name || ' ' || p.last_name")
+    delivered = con.execute(f"SELECT DISTINCT {plain('observer')} FROM ({sites}) WHERE {plants} AND abundance_code IS NOT NULL").fetchall()
+    leads = con.execute(f"SELECT DISTINCT {lead} FROM visits v JOIN persons p USING (person_id) WHERE {plants}").fetchall()
+    leads = {name for name, in leads if name and name.strip()}
+    ordered = lambda name: " ".join(sorted(name.split(" ")))
+    pairs = [(a, b, n) for a, in delivered if a and a.strip() and a not in leads for b in leads
+             if (n := edits(ordered(a), ordered(b))) <= 2]
+    con.register("pairs", pd.DataFrame(pairs, columns=["delivered_observer", "lead_observer", "edits"]).astype({"edits": "int32"}))
+    sql = f"""
+    WITH a AS (SELECT *, {plain('observer')} AS who FROM ({sites}) WHERE {plants} AND abundance_code IS NOT NULL),
+    v AS (SELECT v.*, {lead} AS lead, coalesce(m.site_id, s.site_id) AS main_site_id
+          FROM visits v JOIN persons p USING (person_id) JOIN sites s ON s.site_id = v.site_id
+          LEFT JOIN sites m ON m.site_id = s.parent_id AND s.parent_id <> -1
+          WHERE visit_id NOT IN (SELECT visit_id FROM samples JOIN observations USING (sample_id)))
+    SELECT delivered_observer, lead_observer, edits, count(DISTINCT v.visit_id) AS n_visits
+    FROM pairs LEFT JOIN a ON a.who = delivered_observer
+    LEFT JOIN v ON v.lead = lead_observer AND v.scheme_id = a.scheme_id AND v.main_site_id = a.site_id AND v.start_date = a.date
+    GROUP BY ALL"""
+    problems = differences(jobs.observer_aliases(spark, str(folder)), con, sql)
+    assert not problems, "\n".join(problems)
+
+
+def test_accepted_aliases_fill_visits(spark, folder):
+    t = load_tables(spark, str(folder))
+    matched = deliveries.migration_batch(t, keep=("observer",)).where("visit_id IS NOT NULL").limit(3).collect()
+    renamed = t.sightings.withColumn("observer", F.when(F.col("record_id").isin(*[r.record_id for r in matched]),
+                                                        F.concat(F.lit("x "), F.trim("observer"))).otherwise(F.col("observer")))
+    t = t.with_table("sightings", renamed)
+    accepted = spark.createDataFrame([(f"x {' '.join(r.observer.lower().split())}", " ".join(r.observer.lower().split()))
+                                      for r in matched], "delivered_observer string, lead_observer string")
+    found = lambda **options: {r.record_id for r in deliveries.migration_batch(t, **options).where("visit_id IS NOT NULL").collect()}
+    wanted = {r.record_id for r in matched}
+    assert not wanted & found() and wanted <= found(aliases=accepted)
+
+
 def test_reconcile_batch(spark, folder, con):
     sql = f"""
     WITH b AS ({BATCH}),

@@ -4,11 +4,13 @@ and an incremental refresh ends equal to a full rebuild."""
 from __future__ import annotations
 
 import collections
+import datetime
 
 import pytest
 
 from sightline import jobs
-from sightline.plans import extracts, storage
+from sightline.operators import merge
+from sightline.plans import deliveries, extracts, storage
 from sightline.sources import sinks
 from sightline.sources.tables import load_tables
 
@@ -47,6 +49,57 @@ def test_refresh_without_new_visits_changes_nothing(spark, data_dir, tmp_path):
     assert after == _rows(full)
 
 
+def test_refresh_of_no_visits_stores_an_empty_table(spark, data_dir, tmp_path):
+    t = load_tables(spark, str(data_dir / "sf0.001"))
+    none = t.with_table("visits", t.visits.limit(0))
+    assert storage.incremental_counts_refresh(none, str(tmp_path)).count() == 0
+    assert storage.refresh_counts(t, str(tmp_path)).count() == extracts.counts_extract(t).count()
+
+
+def test_exported_files_of_a_group_share_one_header(spark, tmp_path):
+    given = [(f"g{i % 3}", i, f"line {i};\"x\"") for i in range(1, 1000)]
+    lines = spark.createDataFrame(given, "species_group string, line_no long, line string")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # several files per group
+    try:
+        storage.write_lines_per_group(lines, str(tmp_path / "out"), "a;b")
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    for group in ("g0", "g1", "g2"):
+        files = sorted((tmp_path / "out" / f"species_group={group}").glob("part-*"))
+        assert len(files) > 1
+        text = "".join(f.read_text() for f in files).splitlines()
+        assert text == ["a;b", *(line for g, _, line in given if g == group)]
+
+
+def test_changed_rows_between_two_versions(spark):
+    kind = "a int, b string, n int, `x.y` double"
+    old = [(1, "k", 1, 1.0), (1, None, 2, None), (2, "k", 3, 3.0), (3, "k", None, None)]
+    new = [(1, "k", 1, 1.0), (1, None, 5, 0.0), (3, "k", None, None), (4, None, None, None)]
+    table = lambda rows: spark.createDataFrame(rows, kind).withColumnRenamed("x.y", "y")
+    found = merge.changed_rows(table(new), table(old), ["a", "b"])
+    assert {tuple(r) for r in found.select("a", "b", "change", "changed_columns").collect()} == {
+        (1, None, "changed", "n, y"), (2, "k", "removed", None), (4, None, "new", None)}
+    assert merge.changed_rows(table(new), table(new), ["a", "b"]).count() == 0
+
+
+def test_each_dataset_is_merged_by_its_rule(spark, tmp_path):
+    columns = "dataset string, record_id string, scheme_id long, site_id long, date date, x double, y double, n int"
+    day = lambda year: datetime.date(year, 5, 1)
+    row = lambda name, i, n, date=day(2023), site=1, x=0.0: (name, i, 7, site, date, x, x, n)  # made-up records
+    stored = [row("hamster", "a", 1), row("molluscs", "a", 1), row("molluscs", "a", 2), row("molluscs", "b", 3),
+              row("badger", "a", 1, site=None), row("beetles", "a", 1), row("beetles", "b", 2, day(2024)), row("beetles", "c", 3, None)]
+    delivery = [row("hamster", "b", 11), row("hamster", "c", 12, x=5.0), row("hamster", "d", 13, x=5.0),
+                row("molluscs", "a", 11), row("molluscs", "a", 12), row("badger", "b", 11, site=None), row("badger", "c", 12),
+                row("beetles", "d", 11), row("beetles", "e", 12, day(2024), 2), row("beetles", "f", 13, None)]
+    wanted = {("hamster", 1), ("hamster", 12), ("hamster", 13), ("molluscs", 3), ("molluscs", 11), ("molluscs", 12),
+              ("badger", 1), ("badger", 12), ("beetles", 1), ("beetles", 3), ("beetles", 12)}
+    rules = tuple(rule._replace(keys=tuple(k for k in rule.keys if k != "common_name")) for rule in deliveries.DATASETS)
+    storage.update_datasets(spark.createDataFrame(stored, columns), str(tmp_path), 2024, rules)
+    for _ in range(2):
+        found = storage.update_datasets(spark.createDataFrame(delivery, columns), str(tmp_path), 2024, rules)
+        assert sorted((r.dataset, r.n) for r in found.collect()) == sorted(wanted)
+
+
 def test_strict_update_refuses_another_schema(spark, tmp_path):
     path = str(tmp_path / "stored")
     sinks.write_snapshot(spark.createDataFrame([(1, "a")], "n int, name string"), path)
