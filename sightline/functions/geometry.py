@@ -232,6 +232,34 @@ def bbox(g: Column) -> Column:
                     F.array_max(xs).alias("xmax"), F.array_max(ys).alias("ymax"))
 
 
+@bound
+def interior_point(g: Column) -> Column:
+    """``struct<x, y>`` of a point strictly inside a polygon, outside its holes.
+
+    A level line halfway across the tallest gap between vertex heights meets no
+    vertex; the point is the middle of the widest span inside the shape.  A
+    line, a point and a polygon without height give their first vertex.
+    """
+    def crossings(s):
+        y, cut = s["y"], F.filter(s["e"], lambda e: (F.least(e["y1"], e["y2"]) < s["y"]) & (F.greatest(e["y1"], e["y2"]) > s["y"]))
+        return F.array_sort(F.transform(cut, lambda e: e["x1"] + (y - e["y1"]) / (e["y2"] - e["y1"]) * (e["x2"] - e["x1"])))
+
+    def widest(xs):  # the line enters the shape at every other crossing
+        ways_in = F.filter(xs, lambda x, i: i % 2 == 0)
+        return F.array_max(F.transform(ways_in, lambda x, i: F.struct(
+            (xs[2 * i + 1] - x).alias("wide"), ((xs[2 * i + 1] + x) / 2).alias("x"))))["x"]
+
+    def tallest(ys):
+        lower = F.slice(ys, F.lit(1), F.size(ys) - 1)
+        return F.array_max(F.transform(lower, lambda y, i: F.struct((ys[i + 1] - y).alias("tall"), ((ys[i + 1] + y) / 2).alias("y"))))["y"]
+
+    first = vertices(g)[0]
+    heights = F.array_sort(F.array_distinct(F.transform(vertices(g), lambda p: p["y"])))
+    inside = lambda y: F.struct(let(let(F.struct(y.alias("y"), edges(g).alias("e")), crossings), widest).alias("x"), y.alias("y"))
+    return F.when(is_polygon(g) & (F.size(heights) > 1), let(let(heights, tallest), inside)).otherwise(
+        F.struct(first["x"].alias("x"), first["y"].alias("y")))
+
+
 # --------------------------------------------------------------------------
 # measures
 # --------------------------------------------------------------------------

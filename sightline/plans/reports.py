@@ -330,15 +330,14 @@ def habitat_table(t: SourceTables, attributes: list[str] = HABITAT_ATTRIBUTES) -
 
 
 def locate_observations(t: SourceTables) -> DataFrame:
-    """Each counted record with a position: its own point, else a point on the
-    geometry of its sample's section or its main site."""
+    """Each counted record with a position: its own point, else a point on or
+    inside the geometry of its sample's section or its main site."""
     rows = counts_extract(t, extra=("main_site_id", "sample_site_id")).where(
         F.col("observation_id").isNotNull())
     own = F.col("x").isNotNull() & F.col("y").isNotNull()
     rows = rows.withColumn("geo_site", F.coalesce(F.col("sample_site_id"), F.col("main_site_id")))
-    # the first vertex lies on every point, line and polygon outline
     anchor = base.with_geometry(t.sites.select("site_id", "geom_wkt")).select(
-        F.col("site_id").alias("geo_site"), G.vertices(F.col("g"))[0].alias("a"))
+        F.col("site_id").alias("geo_site"), F.when(F.col("g").isNotNull(), G.interior_point(F.col("g"))).alias("a"))
     rows = rows.join(anchor, "geo_site", "left")
     on_site = F.col("a").isNotNull()
     return rows.select(
