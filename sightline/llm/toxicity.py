@@ -19,8 +19,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sightline.llm.words import ALPHANUMERIC, WordTable, hash_words, keyed, split_words, text_chunks, with_document
 
@@ -230,8 +232,8 @@ def _sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = _hashed(chunk.column("text").to_pylist())
         words = [texts.words[a:b].astype("<u8").tobytes() if b - a <= SAMPLE_WORDS else None
                  for a, b in zip(texts.first, texts.first[1:], strict=False)]
-        yield pa.RecordBatch.from_arrays([chunk.column("label"), chunk.column("held"), pa.array(words, pa.binary())],
-                                         ["label", "held", "words"])
+        yield pa.RecordBatch.from_arrays([chunk.column("doc_id"), chunk.column("label"), chunk.column("held"), pa.array(words, pa.binary())],
+                                         ["doc_id", "label", "held", "words"])
 
 
 def fit_on(docs: DataFrame, labels: DataFrame) -> Model | float:
@@ -246,7 +248,8 @@ def fit_on(docs: DataFrame, labels: DataFrame) -> Model | float:
         chosen = part if chosen is None else chosen.unionByName(part)
     chosen = chosen.withColumn("held", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(4)) == 0)
     rows = (docs.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(chosen), "doc_id")
-            .select("label", "held", "text").mapInArrow(_sampled, "label long, held boolean, words binary")
+            .select("doc_id", "label", "held", "text")
+            .mapInArrow(_sampled, StructType([docs.schema["doc_id"], *StructType.fromDDL("label long, held boolean, words binary")]))
             .where("words IS NOT NULL").toArrow())
     toxic, held = rows.column("label").to_numpy(), rows.column("held").to_numpy()
     words = [np.frombuffer(x, "<u8") for x in rows.column("words").to_pylist()]
@@ -255,7 +258,8 @@ def fit_on(docs: DataFrame, labels: DataFrame) -> Model | float:
     order = sorted(range(len(words)), key=lambda i: (toxic[i], held[i], words[i].tobytes()))  # whatever order they came in
     texts = Texts(np.concatenate([words[i] for i in order]), np.cumsum([0, *(len(words[i]) for i in order)]))
     model = fit(texts, toxic[order], held[order])
-    others = known.join(F.broadcast(chosen.where("NOT held").select("doc_id")), "doc_id", "left_anti")
+    fitted = docs.sparkSession.createDataFrame(rows.filter(pc.invert(rows.column("held"))).select(["doc_id"]))
+    others = known.join(F.broadcast(fitted), "doc_id", "left_anti")  # texts too long for the sample count here
     return model._replace(cut_offs=cut_offs(docs, others, model, share))
 
 
