@@ -19,6 +19,7 @@ from sightline.functions import geometry as G
 from sightline.functions.expressions import full_name, is_main_site, joined_distinct, normalised_name, round_even
 from sightline.functions.text import parse_count, parse_date_text, parse_decimal, repair_species_name
 from sightline.operators import merge, names, ranking, spatial
+from sightline.operators.nearest import nearest_feature
 from sightline.plans import base
 from sightline.sources.tables import SourceTables
 
@@ -117,8 +118,7 @@ def _main_site_features(t: SourceTables) -> DataFrame:
     return g.where(is_main_site(F.col("parent_id")) & F.col("g").isNotNull())
 
 
-def nearest_sites(points: DataFrame, sites: DataFrame, start_radius: float = 250.0,
-                  by: tuple[str, ...] = ()) -> DataFrame:
+def nearest_sites(points: DataFrame, sites: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """For distinct (scheme_id, x, y) points, the nearest site of the same scheme.
 
     ``by`` names further site columns to search within separately (for
@@ -133,7 +133,7 @@ def nearest_sites(points: DataFrame, sites: DataFrame, start_radius: float = 250
         pts = pts.crossJoin(F.broadcast(values))
     keys = ("scheme_id", *by)
     pts = pts.withColumn("pid", F.struct(*keys, "x", "y"))
-    found = spatial.nearest_feature(pts, sites, "pid", "site_id", keys=keys, start_radius=start_radius)
+    found = nearest_feature(pts, sites, "pid", "site_id", keys=keys)
     return found.select(*[F.col(f"pid.{k}").alias(k) for k in keys], F.col("pid.x").alias("x"),
                         F.col("pid.y").alias("y"), "site_id", "distance_m")
 
@@ -148,7 +148,7 @@ def assign_sites(t: SourceTables, rows: DataFrame | None = None, max_distance: f
     """
     h = rows if rows is not None else harmonise_sightings(t)
     feats = _main_site_features(t)
-    near = nearest_sites(h, feats, start_radius=max_distance or DEFAULT_SITE_CUTOFF)
+    near = nearest_sites(h, feats)
     groups = base.schemes(t).select("scheme_id", "species_group")
     cutoff = F.lit(max_distance) if max_distance is not None else F.coalesce(
         *[F.when(F.col("species_group") == g, F.lit(d)) for g, d in SITE_CUTOFFS.items()], F.lit(DEFAULT_SITE_CUTOFF))
@@ -186,7 +186,7 @@ def match_visits(t: SourceTables) -> DataFrame:
     h = harmonise_sightings(t).where(F.col("scheme_id").isNotNull())
     feats = _main_site_features(t)
     # one search finds the nearest active and the nearest inactive site
-    both = nearest_sites(h, feats.where(F.col("is_active").isNotNull()), 1000.0, by=("is_active",))
+    both = nearest_sites(h, feats.where(F.col("is_active").isNotNull()), by=("is_active",))
     act = both.where(F.col("is_active")).select("scheme_id", "x", "y", F.col("site_id").alias("active_site_id"))
     ina = both.where(~F.col("is_active")).select("scheme_id", "x", "y", F.col("site_id").alias("inactive_site_id"))
     v = base.visits_filed(t, ["visit_id", "scheme_id", "site_id", "start_date"]).groupBy(

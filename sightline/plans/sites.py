@@ -19,6 +19,7 @@ from sightline.functions import geometry as G
 from sightline.functions.expressions import average_rank, is_main_site, joined_distinct, round_even
 from sightline.functions.projection import lambert72_to_wgs84
 from sightline.operators import overlay, ranking, spatial
+from sightline.operators.nearest import nearest_feature
 from sightline.plans import base
 from sightline.plans.extracts import selection_type
 from sightline.plans.reports import active_main_sites
@@ -370,8 +371,8 @@ def reassign_visits(t: SourceTables, redrawn: DataFrame | None = None) -> DataFr
         "visit_id", "scheme_id", "main_site_id")
     s = t.samples.select("sample_id", "visit_id", "x", "y").join(v, "visit_id")
     located = s.where(F.col("x").isNotNull() & F.col("y").isNotNull())
-    near = spatial.nearest_feature(located.select("sample_id", "x", "y", "scheme_id"), feats, "sample_id",
-                                   "new_site_id", keys=("scheme_id",))
+    near = nearest_feature(located.select("sample_id", "x", "y", "scheme_id"), feats, "sample_id",
+                           "new_site_id", keys=("scheme_id",))
     rows = s.join(near, "sample_id", "left").withColumn(
         "new_site_id", F.coalesce(F.col("new_site_id"), F.col("main_site_id")))
     moved = ~F.col("new_site_id").eqNullSafe(F.col("main_site_id"))
