@@ -1,23 +1,20 @@
-"""Areas of unions and intersections of polygon sets, by a slab sweep.
+"""Areas of unions and intersections of polygon sets, by a sweep over tiles.
 
 Shapes are given as oriented edges (interior on the left: outer rings
 counter-clockwise, holes clockwise) tagged with the layer they belong to.
-The x-axis of every group is cut at each vertex and at each crossing of two
-edges of the group, so inside one slab no two edges cross and their order
-in y is fixed.  Walking up a slab, every edge changes the winding number of
-its layer by +1 (an edge running right) or -1 (running left); a point is
-inside a layer's union where that layer's winding number is positive.  The
-covered height at the slab's mid-line times the slab's width is then the
-exact covered area of the slab, because all edges are straight.
-
-Everything is an equality join, a grouped aggregate or a window over one
-slab, so the sweep spreads over the cluster:
-
-* crossings are found by a grid self-join of the group's edges;
-* the x-axis is also cut at fixed strip boundaries, so slabs are numbered
-  per strip and a large group never sits in one window partition;
-* an edge is attached to the slabs it spans through an equality join on the
-  strip followed by a range filter.
+Edges are cut at the borders of square tiles.  Within a tile, the x-axis is cut
+at each vertex and at each crossing, so inside one slab no two edges cross and
+their order in y is fixed.  Walking up a slab, every edge changes the winding
+number of its layer by +1 (an edge running right) or -1 (running left); a point
+is inside a layer's union where that layer's winding number is positive.  The
+covered height at the slab's mid-line times the slab's width is then the exact
+covered area of the slab, because all edges are straight.
+
+A tile starts from the winding numbers that the edges below it leave, which
+are summed per tile and not per edge.  It reaches up to the next tile with
+edges, so the inside of a large shape costs nothing.  Every join is on one
+tile of one group: a large group spreads over the cluster, and the rows grow
+with the edges and their crossings.
 """
 
 from __future__ import annotations
@@ -28,6 +25,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 EDGE_COLUMNS = ("tag", "x1", "y1", "x2", "y2")
+TILE = ["of", "i", "j"]
+#: Metres below which two edges that meet count as touching, not crossing.
+TOUCHING = 1e-9
 
 
 def oriented_edges(df: DataFrame, keys: list[str], edges_col: str = "e", tag: Column | int = 0) -> DataFrame:
@@ -106,84 +106,110 @@ def buffer_edges(df: DataFrame, keys: list[str], radius: float, g: str = "g", e:
     return rings.unionByName(own)
 
 
-def _breakpoints(edges: DataFrame, keys: list[str], cell: float) -> DataFrame:
-    """Distinct x values where the y-order of a group's edges may change:
-    vertices and crossings (found by a grid self-join on the group)."""
-    verts = edges.select(*keys, F.col("x1").alias("x")).unionByName(edges.select(*keys, F.col("x2").alias("x")))
-    box = edges.select(*keys, "x1", "y1", "x2", "y2",
-                       F.least("x1", "x2").alias("xmin"), F.greatest("x1", "x2").alias("xmax"),
-                       F.least("y1", "y2").alias("ymin"), F.greatest("y1", "y2").alias("ymax"))
-    cells = (box.withColumn("cx", F.explode(F.sequence(F.floor(F.col("xmin") / cell), F.floor(F.col("xmax") / cell))))
-             .withColumn("cy", F.explode(F.sequence(F.floor(F.col("ymin") / cell), F.floor(F.col("ymax") / cell)))))
-    cols = [*keys, "x1", "y1", "x2", "y2", "xmin", "xmax", "ymin", "ymax", "cx", "cy"]
-    a = cells.select(*[F.col(c).alias("a_" + c) for c in cols])
-    b = cells.select(*[F.col(c).alias("b_" + c) for c in cols])
-    on = [F.col(f"a_{k}").eqNullSafe(F.col(f"b_{k}")) for k in keys] + [
-        F.col("a_cx") == F.col("b_cx"), F.col("a_cy") == F.col("b_cy")]
-    pairs = a.join(b, on).where(
-        (F.col("a_xmin") < F.col("b_xmax")) & (F.col("b_xmin") < F.col("a_xmax"))
-        & (F.struct("a_x1", "a_y1", "a_x2", "a_y2") < F.struct("b_x1", "b_y1", "b_x2", "b_y2")))
-    # keep each pair only in the cell of the lower-left corner of its box overlap
-    owner = ((F.floor(F.greatest("a_xmin", "b_xmin") / cell) == F.col("a_cx"))
-             & (F.floor(F.greatest("a_ymin", "b_ymin") / cell) == F.col("a_cy")))
-    dx1, dy1 = F.col("a_x2") - F.col("a_x1"), F.col("a_y2") - F.col("a_y1")
-    dx2, dy2 = F.col("b_x2") - F.col("b_x1"), F.col("b_y2") - F.col("b_y1")
-    den = dx1 * dy2 - dy1 * dx2
-    # parallel edges have den 0; try_divide keeps the filter safe in any order
-    t = F.try_divide((F.col("b_x1") - F.col("a_x1")) * dy2 - (F.col("b_y1") - F.col("a_y1")) * dx2, den)
-    u = F.try_divide((F.col("b_x1") - F.col("a_x1")) * dy1 - (F.col("b_y1") - F.col("a_y1")) * dx1, den)
-    cross = pairs.where(owner & (den != 0) & (t > 0) & (t < 1) & (u > 0) & (u < 1)).select(
-        *[F.col(f"a_{k}").alias(k) for k in keys], (F.col("a_x1") + t * dx1).alias("x"))
-    return verts.unionByName(cross).distinct()
+def _pieces(edges: DataFrame, tile: float) -> DataFrame:
+    """Cut edges at tile borders: a row per edge and tile ``(i, j)``, from ``lo`` to ``hi`` in x.
+
+    The pieces of an edge share their ends exactly, so together they span it
+    without gap or overlap however the cuts are rounded.
+    """
+    start, end = F.greatest("a", F.col("i") * tile), F.least("b", (F.col("i") + 1) * tile)
+    low, high = F.floor(F.least(_height(start), _height(end)) / tile), F.floor(F.greatest(_height(start), _height(end)) / tile)
+    columns = (edges.withColumn("slope", (F.col("y2") - F.col("y1")) / (F.col("x2") - F.col("x1")))
+               .withColumn("i", F.explode(F.sequence(F.floor(F.col("a") / tile), F.floor(F.col("b") / tile))))
+               .withColumns({"start": start, "end": end, "low": low, "high": high})
+               .withColumn("j", F.explode(F.sequence("low", "high"))))
+
+    def cut(row: Column) -> Column:
+        """Where the edge passes the lower border of ``row``; the outermost pieces keep the edge's own ends."""
+        x = F.col("x1") + F.try_divide(row * tile - F.col("y1"), F.col("slope"))
+        rising = F.col("slope") > 0
+        return (F.when(row <= F.col("low"), F.when(rising, F.col("start")).otherwise(F.col("end")))
+                .when(row > F.col("high"), F.when(rising, F.col("end")).otherwise(F.col("start")))
+                .otherwise(F.greatest("start", F.least("end", x))))
+
+    ends = columns.withColumns({"below": cut(F.col("j")), "above": cut(F.col("j") + 1)})
+    return ends.select(*TILE, "tag", "x1", "y1", "slope", F.least("below", "above").alias("lo"), F.greatest("below", "above").alias("hi"),
+                       F.when(F.col("x2") > F.col("x1"), 1).otherwise(-1).alias("turn")).where("lo < hi")
+
+
+def _height(x: Column, prefix: str = "") -> Column:
+    """The y of an edge at ``x``."""
+    return F.col(prefix + "y1") + (x - F.col(prefix + "x1")) * F.col(prefix + "slope")
+
+
+def _crossings(pieces: DataFrame) -> DataFrame:
+    """The x of every crossing of two edges, found among the pieces of one tile."""
+    line = ["x1", "y1", "slope", "lo", "hi"]
+    a, b = (pieces.select(*TILE, *(F.col(c).alias(side + c) for c in line)) for side in ("a_", "b_"))
+    left, right = F.greatest("a_lo", "b_lo"), F.least("a_hi", "b_hi")
+    pairs = (a.join(b, TILE).where((F.struct(*("a_" + c for c in line)) < F.struct(*("b_" + c for c in line))) & (left < right))
+             .withColumns({"left": left, "right": right}))
+    gap = {at: _height(F.col(at), "a_") - _height(F.col(at), "b_") for at in ("left", "right")}
+    crossed = pairs.withColumns({"before": gap["left"], "after": gap["right"]}).where(
+        (F.signum("before") * F.signum("after") < 0) & (F.least(F.abs("before"), F.abs("after")) > TOUCHING))
+    share = F.col("before") / (F.col("before") - F.col("after"))
+    return crossed.select(*TILE, (F.col("left") + (F.col("right") - F.col("left")) * share).alias("x"))
+
+
+def _carried(ends: DataFrame, tiles: DataFrame, turns: list[str]) -> DataFrame:
+    """What the edges below a tile add to its winding numbers, as steps along x.
+
+    Where one edge ends and the next begins in the same tile, their turns
+    cancel; what is left are edges that leave a tile, and each step reaches up
+    to the tile where it is undone.
+    """
+    upwards = Window.partitionBy("of", "i", "x").orderBy("n")
+    some = F.greatest(*(F.abs(v) for v in turns), F.lit(0)) > 0
+    sums = ends.where(some).join(tiles.select(*TILE, "n"), TILE).withColumns(
+        {"until": F.lead("n").over(upwards), **{v: F.sum(v).over(upwards) for v in turns}})
+    reached = sums.where(some & F.col("until").isNotNull()).select(
+        "of", "i", "x", *turns, F.explode(F.sequence(F.col("n") + 1, "until")).alias("n"))
+    return reached.join(tiles.select(*TILE, "n"), ["of", "i", "n"]).select(*TILE, "x", *turns)
 
 
 def covered_areas(edges: DataFrame, keys: list[str], measures: dict[str, Column], n_tags: int,
-                  clip: DataFrame | None = None, strip: float = 2000.0, cell: float = 500.0) -> DataFrame:
+                  clip: DataFrame | None = None, tile: float = 500.0) -> DataFrame:
     """Per group (``keys``), the area where each measure's predicate holds.
 
     ``edges``: ``keys + (tag, x1, y1, x2, y2)``, oriented with the interior on
     the left.  ``measures`` maps an output column to a predicate over the
     winding columns ``w0 .. w{n_tags-1}``, e.g. ``{"area": F.col("w0") > 0}``.
     ``clip`` (``keys + (cx0, cx1)``) restricts each group to an x-range.
+    ``tile`` is the side of the squares that are swept on their own.
     """
-    # the edge table feeds the crossings, the breakpoints and the slabs;
-    # storing it once in the checkpoint folder keeps each of them from
-    # recomputing the geometry that produced it and keeps plans short
-    e = edges.where(F.col("x1") != F.col("x2")).checkpoint()
-    bp = _breakpoints(e, keys, cell)
+    group = F.struct(*keys).alias("of")  # structs with NULL fields are equal
+    e = edges.where(F.col("x1") != F.col("x2")).select(
+        group, *EDGE_COLUMNS, F.least("x1", "x2").alias("a"), F.greatest("x1", "x2").alias("b"))
     if clip is not None:
-        bp = (bp.join(clip, keys).where(F.col("x").between(F.col("cx0"), F.col("cx1"))).select(*keys, "x")
-              .unionByName(clip.select(*keys, F.col("cx0").alias("x")))
-              .unionByName(clip.select(*keys, F.col("cx1").alias("x"))).distinct())
-    # strip boundaries keep every window partition bounded
-    span = bp.groupBy(*keys).agg(F.min("x").alias("lo"), F.max("x").alias("hi"))
-    bounds = span.select(*keys, F.explode(F.sequence(F.floor(F.col("lo") / strip), F.floor(F.col("hi") / strip)))
-                         .alias("k"), "lo", "hi").select(
-        *keys, F.col("k").alias("strip"), F.greatest(F.col("lo"), F.col("k") * strip).alias("a"),
-        F.least(F.col("hi"), (F.col("k") + 1) * strip).alias("b"))
-    pts = (bp.withColumn("strip", F.floor(F.col("x") / strip)).select(*keys, "strip", "x")
-           .unionByName(bounds.select(*keys, "strip", F.col("a").alias("x")))
-           .unionByName(bounds.select(*keys, "strip", F.col("b").alias("x"))).distinct())
-    w = Window.partitionBy(*keys, "strip").orderBy("x")
-    slabs = (pts.withColumn("xr", F.lead("x").over(w)).where(F.col("xr") > F.col("x"))
-             .select(*keys, "strip", F.col("x").alias("xl"), "xr"))
-    es = (e.withColumn("emin", F.least("x1", "x2")).withColumn("emax", F.greatest("x1", "x2"))
-          .withColumn("strip", F.explode(F.sequence(F.floor(F.col("emin") / strip), F.floor(F.col("emax") / strip)))))
-    # rename the slab side so the self-join on the group keys is unambiguous
-    sl = slabs.select(*[F.col(k).alias("_s_" + k) for k in keys], F.col("strip").alias("_s_strip"), "xl", "xr")
-    on = [F.col(k).eqNullSafe(F.col("_s_" + k)) for k in keys] + [F.col("strip") == F.col("_s_strip")]
-    spanned = es.join(sl, on).where((F.col("xl") >= F.col("emin")) & (F.col("xr") <= F.col("emax"))).select(
-        *keys, "xl", "xr", "tag",
-        (F.col("y1") + ((F.col("xl") + F.col("xr")) / 2 - F.col("x1")) * (F.col("y2") - F.col("y1"))
-         / (F.col("x2") - F.col("x1"))).alias("ym"),
-        F.when(F.col("x2") > F.col("x1"), F.lit(1)).otherwise(F.lit(-1)).alias("d"))
-    ws = Window.partitionBy(*keys, "xl").orderBy("ym", "tag", "d").rowsBetween(Window.unboundedPreceding, 0)
-    wn = Window.partitionBy(*keys, "xl").orderBy("ym", "tag", "d")
-    layered = spanned
-    for i in range(n_tags):
-        layered = layered.withColumn(f"w{i}", F.sum(F.when(F.col("tag") == i, F.col("d")).otherwise(0)).over(ws))
-    layered = layered.withColumn("h", F.lead("ym").over(wn) - F.col("ym")).where(F.col("h").isNotNull())
-    width = F.col("xr") - F.col("xl")
-    return layered.groupBy(*keys).agg(*[
-        F.coalesce(F.sum(F.when(pred, width * F.col("h")).otherwise(0.0)), F.lit(0.0)).alias(name)
-        for name, pred in measures.items()])
+        e = e.join(clip.select(group, "cx0", "cx1"), "of").withColumns(
+            {"a": F.greatest("a", "cx0"), "b": F.least("b", "cx1")}).where("a < b")
+    # every step below reads the pieces; stored by tile, they are neither
+    # computed nor shuffled again
+    pieces = _pieces(e, tile).repartition(*TILE).checkpoint()
+    turns = [f"v{k}" for k in range(n_tags)]
+    by_tag = [F.when(F.col("tag") == k, F.col("turn")).otherwise(0).alias(v) for k, v in enumerate(turns)]
+    none = [F.lit(0).alias(v) for v in turns]
+
+    column = Window.partitionBy("of", "i").orderBy("j")
+    tiles = pieces.select(*TILE).distinct().withColumns({"n": F.row_number().over(column), "top": F.lead("j").over(column) * tile})
+    ends = pieces.select(*TILE, "tag", F.explode(F.array(
+        F.struct(F.col("lo").alias("x"), F.col("turn")), F.struct(F.col("hi").alias("x"), (-F.col("turn")).alias("turn")))).alias("end"))
+    ends = ends.select(*TILE, "tag", "end.*").select(*TILE, "x", *by_tag).groupBy(*TILE, "x").agg(*(F.sum(v).alias(v) for v in turns))
+
+    along = Window.partitionBy(*TILE).orderBy("x")
+    breaks = (ends.select(*TILE, "x", *none).unionByName(_crossings(pieces).select("*", *none))
+              .unionByName(_carried(ends, tiles, turns)).groupBy(*TILE, "x").agg(*(F.sum(v).alias(v) for v in turns)))
+    slabs = (breaks.withColumns({"xr": F.lead("x").over(along), **{v: F.sum(v).over(along) for v in turns}})
+             .where(F.col("xr").isNotNull()).withColumnRenamed("x", "xl").join(tiles.select(*TILE, "top"), TILE))
+
+    at = [*TILE, "xl", "xr", "top"]
+    floors = slabs.select(*at, F.lit(0).alias("layer"), (F.col("j") * tile).alias("y"), *turns)
+    spans = pieces.join(slabs.select(*at), TILE).where("xl >= lo AND xr <= hi").select(
+        *at, F.lit(1).alias("layer"), _height((F.col("xl") + F.col("xr")) / 2).alias("y"), *by_tag)
+    up = Window.partitionBy(*TILE, "xl").orderBy("layer", "y")
+    so_far = up.rowsBetween(Window.unboundedPreceding, 0)
+    stacked = floors.unionByName(spans).withColumns(
+        {"h": F.coalesce(F.lead("y").over(up), "top") - F.col("y"), **{f"w{k}": F.sum(v).over(so_far) for k, v in enumerate(turns)}})
+    part = (F.col("xr") - F.col("xl")) * F.col("h")
+    return stacked.where(F.col("h").isNotNull()).groupBy("of").agg(*(
+        F.sum(F.when(holds, part).otherwise(0.0)).alias(name) for name, holds in measures.items())).select("of.*", *measures)
