@@ -7,10 +7,11 @@ belongs to, however old.  That state is bounded by the calendar (schemes
 times days), not by the number of visits.
 
 Counts per visit come from the stored samples and observations: they are
-reduced to one row per visit before the join, so each micro-batch joins its
-visits to a per-visit table instead of to the observations.  Every
-micro-batch rewrites the full totals table (it holds one row per scheme and
-day), which makes a replayed batch after a restart harmless.
+reduced to one row per visit and stored when the stream starts, so each
+micro-batch joins its visits to that table and never reads the observations.
+Every micro-batch commits the full totals (one row per scheme and day) as a
+new version: readers always find a whole table, and a batch replayed after a
+restart commits the same totals again.
 """
 
 from __future__ import annotations
@@ -20,7 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sightline.functions import codes
+from sightline.plans.storage import commit_version, current_version
 
+DAILY_SCHEMA = "scheme_id bigint, date date, n_visits bigint, individuals bigint"
 DAILY_COLUMNS = ["scheme_id", "date", "n_visits", "individuals"]
 
 
@@ -47,12 +50,12 @@ def daily_totals(visits: DataFrame, per_visit: DataFrame) -> DataFrame:
 
 def start_daily_totals(visits: DataFrame, per_visit: DataFrame, out: str, checkpoint: str,
                        available_now: bool = True) -> StreamingQuery:
-    """Start the running totals over a stream of visits; ``out`` always
-    holds the latest full totals table."""
-    totals = daily_totals(visits, per_visit)
+    """Start the running totals over a stream of visits; ``read_totals`` gives
+    the latest ones stored in ``out``.  Counts are those known at the start."""
+    totals = daily_totals(visits, per_visit.checkpoint())
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.select(*DAILY_COLUMNS).write.mode("overwrite").parquet(out)
+        commit_version(batch.select(*DAILY_COLUMNS), out)
 
     writer = (totals.writeStream.outputMode("complete").foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint))
@@ -61,4 +64,6 @@ def start_daily_totals(visits: DataFrame, per_visit: DataFrame, out: str, checkp
 
 
 def read_totals(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(out).select(*DAILY_COLUMNS)
+    """The latest totals in ``out``; no rows before the first batch is committed."""
+    totals = current_version(spark, out)
+    return spark.createDataFrame([], DAILY_SCHEMA) if totals is None else totals.select(*DAILY_COLUMNS)

@@ -10,6 +10,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from sightline.sources.tables import SCHEMAS
+from sightline.plans.storage import latest_commit, read_version
 from sightline.streaming import daily, ingest
 
 # made-up delivery rows for the test
@@ -74,6 +75,9 @@ def test_late_visits_update_their_day(spark, tmp_path):
     per_visit = daily.individuals_per_visit(samples, obs)
     stream = spark.readStream.schema(vschema).option("maxFilesPerTrigger", 1).parquet(landing)
     out = str(tmp_path / "out")
+    assert daily.read_totals(spark, out).count() == 0
     daily.start_daily_totals(stream, per_visit, out, str(tmp_path / "ckpt")).awaitTermination()
     got = sorted(daily.read_totals(spark, out).collect())
     assert [tuple(r) for r in got] == [(1, d1, 2, 6), (1, d2, 1, 0)]
+    # each batch left a whole table of its own
+    assert read_version(spark, out, 1).count() > 0 and latest_commit(spark, out)["version"] >= 2
