@@ -28,11 +28,12 @@ def similar_names(left: DataFrame, right: DataFrame, max_edits: int = 2) -> Data
     ``left`` and ``right`` have a column ``name`` without repeats.  An edit
     inserts, removes or replaces a character; the order of words doesn't
     count.  Two texts that few edits apart become equal when each loses as
-    many characters, so names meet under their shortened forms and only those
-    that meet are compared.
+    many characters, so names meet under (hashes of) their shortened forms and
+    only those that meet are compared.
     """
-    forms = lambda rows, side: rows.select(F.col("name").alias(side), words_in_order(F.col("name")).alias(f"{side}_words")).select(
-        "*", F.explode(_shortened(F.col(f"{side}_words"), max_edits)).alias("form"))
-    met = forms(left, "left").join(forms(right, "right"), "form").drop("form").distinct()
-    edits = F.levenshtein("left_words", "right_words")
+    forms = lambda rows, side: rows.select(F.col("name").alias(side), F.explode(
+        _shortened(words_in_order(F.col("name")), max_edits)).alias("form")).select(side, F.xxhash64("form").alias("form"))
+    # a name has over a hundred forms, so neither side is ever small enough to broadcast
+    met = forms(left, "left").join(forms(right, "right").hint("merge"), "form").select("left", "right").distinct()
+    edits = F.levenshtein(words_in_order(F.col("left")), words_in_order(F.col("right")))
     return met.select("left", "right", edits.alias("edits")).where(F.col("edits") <= max_edits)

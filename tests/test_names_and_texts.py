@@ -57,3 +57,10 @@ def test_repairs_in_spark(spark, data_dir):
                     key = (f"{source}.{column}", text)
                     wanted[key] = (repaired(text), wanted.get(key, (None, 0))[1] + 1)
     assert found == wanted and found
+
+
+def test_shortened_names_are_never_broadcast(spark):
+    table = lambda names: spark.createDataFrame([(n,) for n in names], "name string")
+    met = similar_names(table(["an peeters", "jo maes"]), table(["peters an", "li claes"]))
+    assert [tuple(r) for r in met.collect()] == [("an peeters", "peters an", 1)]
+    assert "Broadcast" not in met._jdf.queryExecution().toString()
