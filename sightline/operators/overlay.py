@@ -14,7 +14,8 @@ A tile starts from the winding numbers that the edges below it leave, which
 are summed per tile and not per edge.  It reaches up to the next tile with
 edges, so the inside of a large shape costs nothing.  Every join is on one
 tile of one group: a large group spreads over the cluster, and the rows grow
-with the edges and their crossings.
+with the edges and their crossings.  The joins are merged where the tiles lie;
+none gathers rows on the driver to broadcast them.
 """
 
 from __future__ import annotations
@@ -142,7 +143,7 @@ def _crossings(pieces: DataFrame) -> DataFrame:
     line = ["x1", "y1", "slope", "lo", "hi"]
     a, b = (pieces.select(*TILE, *(F.col(c).alias(side + c) for c in line)) for side in ("a_", "b_"))
     left, right = F.greatest("a_lo", "b_lo"), F.least("a_hi", "b_hi")
-    pairs = (a.join(b, TILE).where((F.struct(*("a_" + c for c in line)) < F.struct(*("b_" + c for c in line))) & (left < right))
+    pairs = (a.join(b.hint("merge"), TILE).where((F.struct(*("a_" + c for c in line)) < F.struct(*("b_" + c for c in line))) & (left < right))
              .withColumns({"left": left, "right": right}))
     gap = {at: _height(F.col(at), "a_") - _height(F.col(at), "b_") for at in ("left", "right")}
     crossed = pairs.withColumns({"before": gap["left"], "after": gap["right"]}).where(
@@ -160,11 +161,11 @@ def _carried(ends: DataFrame, tiles: DataFrame, turns: list[str]) -> DataFrame:
     """
     upwards = Window.partitionBy("of", "i", "x").orderBy("n")
     some = F.greatest(*(F.abs(v) for v in turns), F.lit(0)) > 0
-    sums = ends.where(some).join(tiles.select(*TILE, "n"), TILE).withColumns(
+    sums = ends.where(some).join(tiles.select(*TILE, "n").hint("merge"), TILE).withColumns(
         {"until": F.lead("n").over(upwards), **{v: F.sum(v).over(upwards) for v in turns}})
     reached = sums.where(some & F.col("until").isNotNull()).select(
         "of", "i", "x", *turns, F.explode(F.sequence(F.col("n") + 1, "until")).alias("n"))
-    return reached.join(tiles.select(*TILE, "n"), ["of", "i", "n"]).select(*TILE, "x", *turns)
+    return reached.join(tiles.select(*TILE, "n").hint("merge"), ["of", "i", "n"]).select(*TILE, "x", *turns)
 
 
 def covered_areas(edges: DataFrame, keys: list[str], measures: dict[str, Column], n_tags: int,
@@ -200,11 +201,11 @@ def covered_areas(edges: DataFrame, keys: list[str], measures: dict[str, Column]
     breaks = (ends.select(*TILE, "x", *none).unionByName(_crossings(pieces).select("*", *none))
               .unionByName(_carried(ends, tiles, turns)).groupBy(*TILE, "x").agg(*(F.sum(v).alias(v) for v in turns)))
     slabs = (breaks.withColumns({"xr": F.lead("x").over(along), **{v: F.sum(v).over(along) for v in turns}})
-             .where(F.col("xr").isNotNull()).withColumnRenamed("x", "xl").join(tiles.select(*TILE, "top"), TILE))
+             .where(F.col("xr").isNotNull()).withColumnRenamed("x", "xl").join(tiles.select(*TILE, "top").hint("merge"), TILE).checkpoint())
 
     at = [*TILE, "xl", "xr", "top"]
     floors = slabs.select(*at, F.lit(0).alias("layer"), (F.col("j") * tile).alias("y"), *turns)
-    spans = pieces.join(slabs.select(*at), TILE).where("xl >= lo AND xr <= hi").select(
+    spans = pieces.join(slabs.select(*at).hint("merge"), TILE).where("xl >= lo AND xr <= hi").select(
         *at, F.lit(1).alias("layer"), _height((F.col("xl") + F.col("xr")) / 2).alias("y"), *by_tag)
     up = Window.partitionBy(*TILE, "xl").orderBy("layer", "y")
     so_far = up.rowsBetween(Window.unboundedPreceding, 0)

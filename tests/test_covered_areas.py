@@ -44,3 +44,10 @@ def test_shared_area_within_a_range(spark):
     both = (F.col("w0") > 0) & (F.col("w1") > 0)
     got = overlay.covered_areas(edges(spark, rows), ["site"], {"one": F.col("w0") > 0, "both": both}, 2, clip, tile=70.0).first()
     assert (got.one, got.both) == (pytest.approx(600 * 1000), pytest.approx(430 * 400))
+
+
+def test_no_rows_are_gathered_for_a_broadcast(spark):
+    rows = [(site, 0, f"POLYGON ({box(0, 0, 90, 40)})") for site in "abc"]
+    areas = overlay.covered_areas(edges(spark, rows), ["site"], {"area": F.col("w0") > 0}, 1)
+    assert areas.count() == 3
+    assert "Broadcast" not in areas._jdf.queryExecution().toString()
