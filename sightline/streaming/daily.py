@@ -9,6 +9,8 @@ times days), not by the number of visits.
 Counts per visit come from the stored samples and observations: they are
 reduced to one row per visit and stored when the stream starts, so each
 micro-batch joins its visits to that table and never reads the observations.
+The table is stored in the partitions and order of that join, which so moves
+only the visits of the batch.
 Every micro-batch commits the full totals (one row per scheme and day) as a
 new version: readers always find a whole table, and a batch replayed after a
 restart commits the same totals again.
@@ -23,6 +25,9 @@ from pyspark.sql.streaming import StreamingQuery
 from sightline.functions import codes
 from sightline.plans.storage import commit_version, current_version
 
+#: Parts of the streaming state.  Every micro-batch writes each part anew, however
+#: few rows it holds, and the state never outgrows the calendar.
+STATE_PARTITIONS = 12
 DAILY_SCHEMA = "scheme_id bigint, date date, n_visits bigint, individuals bigint"
 DAILY_COLUMNS = ["scheme_id", "date", "n_visits", "individuals"]
 
@@ -52,7 +57,8 @@ def start_daily_totals(visits: DataFrame, per_visit: DataFrame, out: str, checkp
                        available_now: bool = True) -> StreamingQuery:
     """Start the running totals over a stream of visits; ``read_totals`` gives
     the latest ones stored in ``out``.  Counts are those known at the start."""
-    totals = daily_totals(visits, per_visit.checkpoint())
+    counts = per_visit.repartition(STATE_PARTITIONS, "visit_id").sortWithinPartitions("visit_id").checkpoint()
+    totals = daily_totals(visits, counts)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         commit_version(batch.select(*DAILY_COLUMNS), out)
@@ -60,7 +66,13 @@ def start_daily_totals(visits: DataFrame, per_visit: DataFrame, out: str, checkp
     writer = (totals.writeStream.outputMode("complete").foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    conf = visits.sparkSession.conf
+    usual = conf.get("spark.sql.shuffle.partitions")
+    conf.set("spark.sql.shuffle.partitions", STATE_PARTITIONS)  # a stream keeps the settings it starts with
+    try:
+        return writer.start()
+    finally:
+        conf.set("spark.sql.shuffle.partitions", usual)
 
 
 def read_totals(spark: SparkSession, out: str) -> DataFrame:

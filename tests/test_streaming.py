@@ -81,3 +81,19 @@ def test_late_visits_update_their_day(spark, tmp_path):
     assert [tuple(r) for r in got] == [(1, d1, 2, 6), (1, d2, 1, 0)]
     # each batch left a whole table of its own
     assert read_version(spark, out, 1).count() > 0 and latest_commit(spark, out)["version"] >= 2
+
+
+def test_state_has_few_parts_whatever_the_session_shuffles_into(spark, tmp_path):
+    visits = spark.createDataFrame([], SCHEMAS["visits"])
+    landing, ckpt = str(tmp_path / "visits"), tmp_path / "ckpt"
+    visits.write.parquet(landing)
+    per_visit = spark.createDataFrame([(1, 5)], "visit_id bigint, individuals bigint")
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        stream = spark.readStream.schema(SCHEMAS["visits"]).parquet(landing)
+        daily.start_daily_totals(stream, per_visit, str(tmp_path / "out"), str(ckpt)).awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    assert sum(part.name.isdigit() for part in (ckpt / "state" / "0").iterdir()) == daily.STATE_PARTITIONS
