@@ -34,8 +34,9 @@ def _unseen(batch: DataFrame, batch_id: int, seen: str) -> DataFrame:
     that an interrupted run of the same batch stored do not count.
     """
     keys = SCHEMAS["sightings"].fieldNames()
-    rows = batch.select(*keys).distinct().withColumn("month", F.trunc("delivered", "month"))
-    months = [row["month"] for row in rows.select("month").distinct().collect()]
+    month = F.trunc("delivered", "month").alias("month")
+    rows = batch.select(*keys).distinct().select("*", month)
+    months = [row["month"] for row in batch.select(month).distinct().collect()]
     schema = StructType([*rows.schema.fields, StructField("batch", LongType())])
     try:
         stored = batch.sparkSession.read.schema(schema).parquet(seen)
@@ -62,11 +63,14 @@ def start_sightings_ingest(raw: DataFrame, schemes: DataFrame, out: str, quarant
     seen = f"{out.rstrip('/')}-raw"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        _unseen(batch, batch_id, seen).write.mode("overwrite").partitionBy("month").parquet(f"{seen}/batch={batch_id}")
-        fresh = batch.sparkSession.read.schema(batch.schema).parquet(f"{seen}/batch={batch_id}")
-        typed = typed_sightings(fresh, schemes, distinct=False, keep_raw=True)
-        good = typed.where(F.col("problem").isNull()).select(*STREAM_COLUMNS)
-        bad = typed.where(F.col("problem").isNotNull()).select("raw.*", "problem")
+        # typed once and stored beside the raw text; both sinks then copy their rows from there
+        fresh = _unseen(batch, batch_id, seen).drop("month")
+        typed = typed_sightings(fresh, schemes, distinct=False, keep_raw=True).select(
+            "raw.*", F.struct(*STREAM_COLUMNS).alias("typed"), "problem", F.trunc("delivered", "month").alias("month"))
+        typed.write.mode("overwrite").partitionBy("month").parquet(f"{seen}/batch={batch_id}")
+        stored = batch.sparkSession.read.schema(typed.schema).parquet(f"{seen}/batch={batch_id}")
+        good = stored.where(F.col("problem").isNull()).select("typed.*")
+        bad = stored.where(F.col("problem").isNotNull()).select(*fresh.columns, "problem")
         good.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
         bad.write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
 
