@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from sightline.operators.ranking import sequence_numbers
+from sightline.plans import extracts
 from sightline.plans.storage import latest_commit
 from sightline.sources.sinks import text_field
-from sightline.sources.tables import SCHEMAS
+from sightline.sources.tables import SCHEMAS, load_tables
 from sightline.streaming.ingest import _unseen
 
 
@@ -54,3 +56,19 @@ def test_repeats_are_dropped_in_any_order_of_delivery(spark, tmp_path):
             fresh.write.mode("overwrite").partitionBy("month").parquet(f"{seen}/batch={number}")
         kept += rows
     assert sorted(kept) == [1, 3, 6, 7]
+
+
+@pytest.mark.parametrize("extract", [extracts.plant_counts_extract, extracts.egg_counts, extracts.nest_tube_counts])
+def test_visits_are_found_without_shuffling_observations_or_tracks(spark, tmp_path, capsys, extract):
+    for name in ("schemes", "species", "scheme_species", "persons", "sites", "visits", "samples", "observations", "field_values"):
+        spark.createDataFrame([(None,) * len(SCHEMAS[name])], SCHEMAS[name]).write.parquet(f"{tmp_path}/{name}.parquet")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        extract(load_tables(spark, str(tmp_path))).explain("formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    shuffled = re.findall(r"\) Exchange\s*\nInput \[\d+\]: \[(.*)\]\nArguments: hashpartitioning\((\w+)", capsys.readouterr().out)
+    assert "visit_id" in {key for _, key in shuffled}
+    assert not any("number_min" in columns for columns, key in shuffled if key == "visit_id")
+    assert not any("track_wkt" in columns for columns, _ in shuffled)
