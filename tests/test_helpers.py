@@ -79,3 +79,11 @@ def test_searched_area_per_season(spark):
     assert set(got) == {2023, 2024}
     assert got[2023][:2] == (2, 2) and got[2023][2:] == pytest.approx((1.6, 1.5))
     assert got[2024][:2] == (1, 1) and got[2024][2:] == pytest.approx((0.5, 0.5))
+
+
+def test_numbered_rows_store_only_the_columns_asked_for(spark):
+    from sightline.operators.ranking import sequence_numbers
+
+    rows = spark.createDataFrame([(2, "b"), (1, "a"), (3, "c")], "k int, line string")
+    got = sequence_numbers(rows, [rows["k"]], "n", keep=("line",))
+    assert got.columns == ["line", "n"] and sorted(map(tuple, got.collect())) == [("a", 1), ("b", 2), ("c", 3)]
