@@ -4,6 +4,8 @@ nearest-site table computed by the plain-Python brute force."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pandas as pd
 import pytest
 
@@ -12,7 +14,7 @@ from compare import differences, duck
 from pyspark.sql import functions as F
 from sightline import jobs
 from sightline.plans import deliveries, reference_sql
-from sightline.sources.tables import load_tables
+from sightline.sources.tables import SCHEMAS, load_tables
 from test_names_and_texts import edits
 
 SQL = reference_sql()
@@ -272,3 +274,13 @@ def test_trap_counts(spark, folder, con):
     rows = jobs.trap_counts(spark, str(folder))
     problems = differences(rows.select("visit_id", "sample_id", "observation_id", "trap_number", "species_id", "count"), con, sql)
     assert not problems, "\n".join(problems)
+
+
+def test_chosen_columns_keep_one_row_per_distinct_delivered_row(spark, data_dir):
+    base = dict.fromkeys(SCHEMAS["sightings"].fieldNames()) | {  # made-up deliveries
+        "record_id": "r", "x_text": "1", "y_text": "2", "date_text": "2024-05-01", "delivered": dt.datetime(2024, 6, 1)}
+    changes = [{}, {}, {"common_name": "a"}, {"scientific_name": "a"}, {"observer": ""}, {"delivered": dt.datetime(2024, 6, 1, 0, 0, 0, 1)}]
+    rows = spark.createDataFrame([tuple((base | change).values()) for change in changes], SCHEMAS["sightings"])
+    t = load_tables(spark, str(data_dir / "sf0.001")).with_table("sightings", rows)
+    got = deliveries.harmonised_columns(t, "record_id", "x")
+    assert [tuple(r) for r in got.collect()] == [("r", 1.0)] * 5
