@@ -4,6 +4,7 @@ snapshots, global numbering and NULL-aware expressions."""
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 import pytest
 
@@ -13,7 +14,7 @@ from pyspark.sql import types as T
 from sightline.functions import codes
 from sightline.functions.expressions import average_rank
 from sightline.operators.merge import apply_corrections
-from sightline.operators.ranking import sequence_numbers
+from sightline.operators.ranking import dense_ids, sequence_numbers
 from sightline.sources.readers import read_tsv_snapshot
 
 
@@ -82,8 +83,15 @@ def test_searched_area_per_season(spark):
 
 
 def test_numbered_rows_store_only_the_columns_asked_for(spark):
-    from sightline.operators.ranking import sequence_numbers
+    from sightline.operators.ranking import dense_ids, sequence_numbers
 
     rows = spark.createDataFrame([(2, "b"), (1, "a"), (3, "c")], "k int, line string")
     got = sequence_numbers(rows, [rows["k"]], "n", keep=("line",))
     assert got.columns == ["line", "n"] and sorted(map(tuple, got.collect())) == [("a", 1), ("b", 2), ("c", 3)]
+
+
+def test_dense_ids_work_out_their_rows_once(spark):
+    fresh = F.udf(lambda: uuid.uuid4().hex).asNondeterministic()  # another key each time the rows are worked out
+    got = dense_ids(spark.range(5).withColumn("key", fresh()), ["key"], name="n").collect()
+    assert sorted(r.n for r in got) == [1, 2, 3, 4, 5]
+    assert [r.key for r in sorted(got, key=lambda r: r.n)] == sorted(r.key for r in got)
