@@ -15,16 +15,18 @@ def _between_cells(points: DataFrame, groups: DataFrame, max_gap: float) -> Data
     """Pairs ``(src, dst)`` of cell groups with a point each at most ``max_gap`` apart.
 
     ``points`` may be a few of the cells' points; ``groups`` gives each cell's
-    group so far, and cells of one group are not compared again.
+    group so far, and cells of one group are not compared again.  Each cell asks
+    half of its neighbours, and is asked by the others.  The pairs are stored.
     """
     known = points.join(groups, "cell")
-    steps = F.array(*(F.struct(F.lit(i).alias("x"), F.lit(j).alias("y")) for i in range(-2, 3) for j in range(-2, 3)))
+    steps = F.array(*(F.struct(F.lit(i).alias("x"), F.lit(j).alias("y")) for i in range(3) for j in range(-2, 3) if (i, j) > (0, 0)))
     asked = known.select("scheme_id", "group", "x", "y", F.explode(steps).alias("step"), "cell_x", "cell_y").select(
         "scheme_id", F.col("group").alias("src"), F.col("x").alias("ax"), F.col("y").alias("ay"),
         (F.col("cell_x") + F.col("step.x")).alias("cell_x"), (F.col("cell_y") + F.col("step.y")).alias("cell_y"))
     near = F.hypot(F.col("ax") - F.col("x"), F.col("ay") - F.col("y")) <= max_gap
     return (asked.join(known.withColumnRenamed("group", "dst"), ["scheme_id", "cell_x", "cell_y"])
-            .where((F.col("src") < F.col("dst")) & near).select("src", "dst").distinct())
+            .where((F.col("src") != F.col("dst")) & near)
+            .select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct().checkpoint())
 
 
 def close_groups(points: DataFrame, max_gap: float) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from sightline import jobs
 from sightline.functions import geometry as G
-from sightline.plans.proposals import close_groups
+from sightline.plans.proposals import _between_cells, close_groups
 from sightline.plans.routes import track_squares
 
 
@@ -93,6 +93,16 @@ def test_close_groups_equal_all_pairs_compared(spark):
     assert {frozenset(g) for g in found.values()} == grouped(points, 100.0)
 
 
+@pytest.mark.parametrize("smaller", [1, 9])
+def test_neighbouring_cells_are_paired_once_and_stored(spark, smaller):
+    rows = [(10 * k + c, 7, 5 * k + dx, dy, float(dx), float(dy)) for k, (dx, dy) in enumerate([(1, -2), (2, 2), (0, 1), (2, -1)])
+            for c, (dx, dy) in ((smaller, (0, 0)), (10 - smaller, (dx, dy)))]
+    points = spark.createDataFrame(rows, "cell long, scheme_id long, cell_x long, cell_y long, x double, y double")
+    pairs = _between_cells(points, points.select("cell", F.col("cell").alias("group")), 3.0)
+    assert {(10 * k + 1, 10 * k + 9) for k in range(4)} <= {tuple(r) for r in pairs.collect()}
+    assert "Exchange" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
 def test_proposals_hold_the_outside_sightings(spark, data_dir):
     folder = str(data_dir / "odd")
     typed = spark.read.parquet(f"{folder}/sightings.parquet")
